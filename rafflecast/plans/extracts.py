@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rafflecast.operators import extracts as X
 from rafflecast.session import shared_path
-from rafflecast.sources.csv_io import write_csv
+from rafflecast.schemas import CATALOG_EXTRACT
+from rafflecast.sources.csv_io import read_csv, write_csv
 from rafflecast.sources.tables import Tables
 
 
@@ -51,6 +52,13 @@ def catalog_extract(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return out
 
 
+def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog extract written as a CSV folder (replacing it) and read back under its schema."""
+    path = _output_dir(spark, "catalog_csv", out_dir)
+    write_csv(X.catalog_extract(_selected(Tables(spark, tables_dir))), path)
+    return read_csv(spark, path, CATALOG_EXTRACT)
+
+
 def campaign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sold ledger tickets paired with the selected editions they belong to."""
     return X.campaign_tickets(_matched(Tables(spark, tables_dir))[0])
@@ -212,6 +220,8 @@ CATALOG_EXTRACT_SQL = EXTRACT_ROWS_SQL + """
 SELECT product_id, edition, campaign, capacity, unit_price, start_date, draw_date FROM selected
 """
 
+CATALOG_CSV_ROUNDTRIP_SQL = CATALOG_EXTRACT_SQL
+
 CAMPAIGN_TICKETS_SQL = EXTRACT_ROWS_SQL + """
 SELECT ledger, ticket_no, draw_no, medium_id, product_id, edition, campaign, unit_price FROM matched
 """
