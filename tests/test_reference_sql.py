@@ -1,0 +1,70 @@
+"""Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
+
+import os
+
+import pytest
+
+from rafflecast.plans import curves, extracts
+from tests.compare import diff, duck
+
+CURVE_JOBS = ["conform_feeds", "days_to_close", "channel_split", "daily_sales", "fold_late_sales",
+              "cumulative_sales", "progress_ratio", "time_fraction", "progress_curves",
+              "late_sales_report", "campaign_day_gaps", "campaign_progress_snapshot",
+              "membership_share", "day_key_consistency", "feed_validation"]
+EXTRACT_JOBS = ["edition_filter", "catalog_extract", "catalog_csv_roundtrip", "campaign_tickets",
+                "dated_tickets", "physical_sales_extract", "medium_daily_sales",
+                "physical_daily_feed", "ticket_revenue_by_ledger", "tickets_receipt_coverage",
+                "exact_distinct_tickets", "sold_status_summary", "shared_edition_conflicts",
+                "orphan_receipts", "tag_prefix_filter", "digital_sales_extract",
+                "office_membership_sales", "purchase_late_arrivals", "purchase_dedup",
+                "digital_daily_feed", "revenue_by_campaign", "catalog_validation"]
+CASES = [(curves, n) for n in CURVE_JOBS] + [(extracts, n) for n in EXTRACT_JOBS]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request):
+    from tests.conftest import DATA_ROOT
+    path = os.path.join(DATA_ROOT, request.param)
+    return path, duck(path)
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_matches_reference_sql(spark, tables, module, name, scratch):
+    path, con = tables
+    job = getattr(module, name)
+    kwargs = {}
+    if name in ("feed_validation",):
+        kwargs["quarantine_dir"] = os.path.join(scratch, "quarantine")
+    if name in ("catalog_extract", "catalog_csv_roundtrip", "physical_sales_extract",
+                "digital_sales_extract"):
+        kwargs["out_dir"] = os.path.join(scratch, "out")
+    df = job(spark, path, **kwargs)
+    sql = getattr(module, name.upper() + "_SQL")
+    assert diff(df, con, sql) is None
+
+
+def test_approx_distinct_within_error(spark, sf001):
+    exact = {r.campaign: r.tickets for r in extracts.exact_distinct_tickets(spark, sf001).collect()}
+    approx = {r.campaign: r.tickets for r in extracts.approx_distinct_tickets(spark, sf001).collect()}
+    assert set(exact) == set(approx)
+    errors = [abs(approx[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_approx_quantiles_are_member_values(spark, sf001):
+    import math
+
+    curve_rows = curves.progress_curves(spark, sf001).select("campaign", "quantity").collect()
+    values = {}
+    for r in curve_rows:
+        values.setdefault(r.campaign, []).append(r.quantity)
+    for r in curves.approx_daily_quantiles(spark, sf001).collect():
+        vals = sorted(values[r.campaign])
+        assert r.days == len(vals)
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            assert got in vals
+            exact_rank = math.ceil(q * len(vals))
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            tol = max(1, math.ceil(0.01 * len(vals)))
+            assert any(abs(k - exact_rank) <= tol for k in ranks)
