@@ -25,9 +25,13 @@ from rafflecast.functions.polynomials import chebyshev_term, theta
 MAX_DEGREE = 49
 
 
-def moment_columns(max_degree: int, x: str = "x", y: str = "y") -> list:
-    """Aggregate expressions for n, sum y, sum y^2, y range, m_0..m_2D and b_0..b_D."""
-    th = theta(x)
+def moment_columns(max_degree: int, x: str = "x", y: str = "y", theta_col: str | None = None) -> list:
+    """Aggregate expressions for n, sum y, sum y^2, y range, m_0..m_2D and b_0..b_D.
+
+    Pass ``theta_col`` when acos(2x - 1) is already a column, so it is not
+    recomputed for every term.
+    """
+    th = F.col(theta_col) if theta_col else theta(x)
     yc = F.col(y)
     aggs = [F.count("*").alias("n"), F.sum(yc).alias("sy"), F.sum(yc * yc).alias("syy"),
             F.min(yc).alias("ymin"), F.max(yc).alias("ymax")]
@@ -51,7 +55,9 @@ def pack_moments(df: DataFrame, max_degree: int, prefix: str = "") -> DataFrame:
 
 def moments(df: DataFrame, keys: Sequence[str], max_degree: int, prefix: str = "") -> DataFrame:
     """Grouped moments of (x, y) points per ``keys``."""
-    return pack_moments(df.groupBy(*keys).agg(*moment_columns(max_degree)), max_degree, prefix)
+    with_theta = df.select(*keys, "y", theta("x").alias("_theta"))
+    aggs = moment_columns(max_degree, theta_col="_theta")
+    return pack_moments(with_theta.groupBy(*keys).agg(*aggs), max_degree, prefix)
 
 
 # ---- executor-side solves ------------------------------------------------------------------

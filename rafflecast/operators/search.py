@@ -58,44 +58,59 @@ def ranked_pool(pool: DataFrame, seeds: Sequence[int]) -> DataFrame:
                          F.count("*").over(per).alias("n"))
 
 
-def _rounds(shares: Sequence[float]):
-    return F.array(*[F.struct(F.lit(i).alias("round"), F.lit(float(s)).alias("share"))
-                     for i, s in enumerate(shares, 1)])
-
-
 def test_size(share, n):
     """ceil(share * n) with the share as a double."""
     return F.ceil(share * n.cast("double"))
 
 
+def _share_order(shares: Sequence[float]) -> list[int]:
+    """Round indexes (1-based) sorted by share, smallest first."""
+    return [i for _, i in sorted((float(s), i) for i, s in enumerate(shares, 1))]
+
+
+def _band(shares: Sequence[float]):
+    """Band of a ranked point: position of the smallest share whose test set holds it.
+
+    Test sets are nested, so the test set of the k-th smallest share is the
+    union of bands 1..k; each point is aggregated once, in its own band.
+    """
+    order = _share_order(shares)
+    expr = None
+    for pos in range(len(order), 0, -1):
+        share = float(shares[order[pos - 1] - 1])
+        cond = F.col("rank") <= test_size(F.lit(share), F.col("n"))
+        expr = F.when(cond, F.lit(pos)) if expr is None else F.when(cond, F.lit(pos)).otherwise(expr)
+    return expr
+
+
 def candidate_systems(pool: DataFrame, ranked: DataFrame, grid: SearchGrid) -> DataFrame:
-    """One row per (spec_id, seed, round): test moments, pool totals and distinct training x."""
+    """One row per (spec_id, seed): moments of every test band, pool totals and distinct x.
+
+    Bands hold at most one entry per share, so the per-row list is small
+    whatever the pool size.
+    """
     d = grid.max_degree
-    in_test = ranked.select(
-        "spec_id", "seed", "x", "y",
-        F.explode(F.filter(_rounds(grid.shares),
-                           lambda r: F.col("rank") <= test_size(r["share"], F.col("n")))).alias("r"))
-    test = moments(in_test.select("spec_id", "seed", "x", "y", "r.round", "r.share"),
-                   ["spec_id", "seed", "round", "share"], d)
-    test = test.select("spec_id", "seed", "round", "share", F.col("n").alias("test_rows"),
-                       F.col("sy").alias("t_sy"), F.col("syy").alias("t_syy"),
-                       F.col("ymin").alias("t_ymin"), F.col("ymax").alias("t_ymax"),
-                       F.col("m").alias("t_m"), F.col("b").alias("t_b"))
-    totals = moments(pool, ["spec_id"], d).select("spec_id", "n", "m", "b")
+    banded = ranked.withColumn("band", _band(grid.shares)).where(F.col("band").isNotNull())
+    bands = moments(banded.select("spec_id", "seed", "band", "x", "y"),
+                    ["spec_id", "seed", "band"], d)
+    bands = bands.groupBy("spec_id", "seed").agg(F.collect_list(F.struct(
+        "band", "n", "sy", "syy", "ymin", "ymax", "m", "b")).alias("bands"))
+    totals = moments(pool, ["spec_id"], d).select("spec_id", F.col("n").alias("pool_rows"),
+                                                  "m", "b")
     # A distinct x leaves the training set when all its points are test points,
     # i.e. when its largest rank is within the test size.
     xs = ranked.groupBy("spec_id", "seed", "x").agg(F.max("rank").alias("top_rank"),
                                                     F.max("n").alias("n"))
-    lost = xs.groupBy("spec_id", "seed").agg(
+    distinct = xs.groupBy("spec_id", "seed").agg(
         F.count("*").alias("distinct_total"),
-        *[F.count(F.when(F.col("top_rank") <= test_size(F.lit(float(s)), F.col("n")), F.lit(1)))
-          .alias(f"lost_{i}") for i, s in enumerate(grid.shares, 1)])
-    distinct = lost.select("spec_id", "seed", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("round"),
-                 (F.col("distinct_total") - F.col(f"lost_{i}")).alias("distinct_train"))
-        for i in range(1, len(grid.shares) + 1)])).alias("t")) \
-        .select("spec_id", "seed", "t.round", "t.distinct_train")
-    return test.join(totals, "spec_id").join(distinct, ["spec_id", "seed", "round"])
+        F.array(*[F.count(F.when(F.col("top_rank") <= test_size(F.lit(float(s)), F.col("n")),
+                                 F.lit(1)))
+                  for s in grid.shares]).alias("lost_x"))
+    systems = bands.join(distinct, ["spec_id", "seed"]).join(totals, "spec_id")
+    parts = max(2 * systems.sparkSession.sparkContext.defaultParallelism, 1)
+    # The solves are CPU-bound: spread the systems over all cores rather than
+    # letting small inputs be coalesced into a few tasks.
+    return systems.repartition(parts, "spec_id", "seed")
 
 
 CANDIDATE_SCHEMA = StructType([
@@ -107,47 +122,66 @@ CANDIDATE_SCHEMA = StructType([
 
 
 def score_candidates(systems: DataFrame, grid: SearchGrid) -> DataFrame:
-    """Holdout R^2 of every degree for every (spec_id, seed, round) system.
+    """Holdout R^2 of every share, seed and degree for every request.
 
     R^2 is null when the degree reaches the number of distinct training x or
     when the test set has fewer than two points.
     """
     degrees = sorted(grid.degrees)
     decimals = grid.r2_decimals
+    shares = [float(s) for s in grid.shares]
+    order = _share_order(shares)
+    width_m, width_b = 2 * grid.max_degree + 1, grid.max_degree + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                tm, tb = np.asarray(r.t_m, dtype=float), np.asarray(r.t_b, dtype=float)
-                m, b = np.asarray(r.m, dtype=float) - tm, np.asarray(r.b, dtype=float) - tb
-                ok = [d for d in degrees if d < r.distinct_train]
-                betas = solve_degrees(m, b, ok)
-                sse = {}
-                if ok:
-                    top = max(ok)
-                    coef = np.zeros((len(ok), top + 1))
-                    for i, d in enumerate(ok):
-                        coef[i, :d + 1] = betas[d]
-                    g = gram(tm, top)
-                    vals = r.t_syy - 2.0 * coef @ tb[:top + 1] + np.einsum(
-                        "ij,jk,ik->i", coef, g, coef)
-                    sse = {d: max(float(v), 0.0) for d, v in zip(ok, vals)}
-                constant = r.t_ymin == r.t_ymax
-                for d in degrees:
-                    r2 = None
-                    if d in sse:
-                        r2 = r2_value(sse[d], int(r.test_rows), r.t_sy, r.t_syy, constant)
-                        if r2 is not None and math.isfinite(r2):
-                            r2 = round(r2, decimals)
-                        elif r2 is not None:
-                            r2 = None
-                    out.append((r.spec_id, r.round, r.share, r.seed, d, r.test_rows, r2))
+                per_band = {int(b["band"]): b for b in r.bands}
+                tm, tb = np.zeros(width_m), np.zeros(width_b)
+                tn, tsy, tsyy = 0, 0.0, 0.0
+                lo, hi = math.inf, -math.inf
+                total_m, total_b = np.asarray(r.m, dtype=float), np.asarray(r.b, dtype=float)
+                for pos, rnd in enumerate(order, 1):
+                    band = per_band.get(pos)
+                    if band is not None:
+                        tm = tm + np.asarray(band["m"], dtype=float)
+                        tb = tb + np.asarray(band["b"], dtype=float)
+                        tn += int(band["n"])
+                        tsy += float(band["sy"])
+                        tsyy += float(band["syy"])
+                        lo, hi = min(lo, band["ymin"]), max(hi, band["ymax"])
+                    distinct_train = int(r.distinct_total) - int(r.lost_x[rnd - 1])
+                    out.extend(_score_round(r.spec_id, rnd, shares[rnd - 1], r.seed, degrees,
+                                            total_m - tm, total_b - tb, tm, tb, tn, tsy, tsyy,
+                                            lo == hi, distinct_train, decimals))
             yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA.fieldNames())
 
     return systems.mapInPandas(run, CANDIDATE_SCHEMA)
 
 
+def _score_round(spec_id, rnd, share, seed, degrees, m, b, tm, tb, tn, tsy, tsyy, constant,
+                 distinct_train, decimals):
+    ok = [d for d in degrees if d < distinct_train]
+    betas = solve_degrees(m, b, ok)
+    sse = {}
+    if ok:
+        top = max(ok)
+        coef = np.zeros((len(ok), top + 1))
+        for i, d in enumerate(ok):
+            coef[i, :d + 1] = betas[d]
+        vals = tsyy - 2.0 * coef @ tb[:top + 1] + np.einsum("ij,jk,ik->i", coef, gram(tm, top), coef)
+        sse = {d: max(float(v), 0.0) for d, v in zip(ok, vals)}
+    rows = []
+    for d in degrees:
+        r2 = None
+        if d in sse:
+            r2 = r2_value(sse[d], tn, tsy, tsyy, constant)
+            r2 = round(r2, decimals) if r2 is not None and math.isfinite(r2) else None
+        rows.append((spec_id, rnd, share, seed, d, tn, r2))
+    return rows
+
+
 def rounds_run(candidates: DataFrame, grid: SearchGrid) -> DataFrame:
     """Per request, the rounds the search runs: up to the first reaching the threshold."""
     stop = F.min(F.when(F.col("r2") >= F.lit(grid.threshold), F.col("round")))
