@@ -364,3 +364,158 @@ def edition_pace_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
                        F.col("r.days_left").alias("days_left"),
                        F.col("r.total_progress").alias("total_progress"), "target_progress",
                        (F.col("target_progress") - F.col("r.total_progress")).alias("gap"))
+
+
+# ---- reference SQL ------------------------------------------------------------------------
+
+CURVE_SETS_SQL = """
+WITH stacked AS (
+  SELECT 'physical' AS feed, campaign_id, sale_date AS sale_text, quantity, trad_channel AS channel
+  FROM physical_daily_sales
+  UNION ALL
+  SELECT 'digital', campaign_id, sale_date, quantity, dig_channel FROM digital_daily_sales
+), counted AS (
+  SELECT s.curve_set, c.campaign,
+         CAST(date_diff('day', CAST(try_strptime(p.sale_text, '%Y-%m-%d') AS DATE), c.close_date)
+              AS INTEGER) AS days_left,
+         coalesce(p.quantity, 0) AS qty,
+         CASE WHEN p.channel = 'Membresias' THEN coalesce(p.quantity, 0) ELSE 0 END AS member
+  FROM stacked p JOIN raffle_editions c ON p.campaign_id = c.campaign_id
+  JOIN (VALUES ('national'), ('digital')) s(curve_set)
+    ON s.curve_set = 'national' OR p.feed = 'digital'
+  WHERE c.close_date IS NOT NULL AND try_strptime(p.sale_text, '%Y-%m-%d') IS NOT NULL
+), daily AS (
+  SELECT curve_set, campaign, days_left, sum(qty) AS quantity, sum(qty - member) AS regular_qty,
+         sum(member) AS member_qty
+  FROM counted GROUP BY curve_set, campaign, days_left
+), late AS (
+  SELECT *,
+    coalesce(sum(CASE WHEN days_left <= 0 THEN quantity END)
+             OVER (PARTITION BY curve_set, campaign), 0) AS lq,
+    coalesce(sum(CASE WHEN days_left <= 0 THEN regular_qty END)
+             OVER (PARTITION BY curve_set, campaign), 0) AS lr,
+    coalesce(sum(CASE WHEN days_left <= 0 THEN member_qty END)
+             OVER (PARTITION BY curve_set, campaign), 0) AS lm
+  FROM daily
+), folded AS (
+  SELECT curve_set, campaign, days_left,
+    CAST(quantity + CASE WHEN days_left = 1 THEN lq ELSE 0 END AS BIGINT) AS quantity,
+    CAST(regular_qty + CASE WHEN days_left = 1 THEN lr ELSE 0 END AS BIGINT) AS regular_qty,
+    CAST(member_qty + CASE WHEN days_left = 1 THEN lm ELSE 0 END AS BIGINT) AS member_qty
+  FROM late WHERE days_left > 0
+), cum AS (
+  SELECT *,
+    sum(regular_qty) OVER (PARTITION BY curve_set, campaign ORDER BY days_left DESC
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS regular_cum,
+    sum(quantity) OVER (PARTITION BY curve_set, campaign ORDER BY days_left DESC
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_cum,
+    max(days_left) OVER (PARTITION BY curve_set, campaign) AS n_days
+  FROM folded
+), names AS (
+  SELECT campaign, max(campaign_id) AS campaign_id, arg_max(capacity, campaign_id) AS capacity
+  FROM raffle_editions GROUP BY campaign
+), curves AS (
+  SELECT k.curve_set, k.campaign, k.days_left, k.member_qty, k.total_cum,
+         CAST(k.regular_cum AS DOUBLE) / CAST(nullif(n.capacity, 0) AS DOUBLE) AS regular_progress,
+         CAST(k.total_cum AS DOUBLE) / CAST(nullif(n.capacity, 0) AS DOUBLE) AS total_progress,
+         CAST(k.n_days - k.days_left AS DOUBLE) / CAST(nullif(k.n_days - 1, 0) AS DOUBLE) AS time_frac
+  FROM cum k LEFT JOIN names n ON k.campaign = n.campaign
+), req AS (
+  SELECT spec_id, target, capacity, draw_date, training, feed AS curve_set FROM forecast_requests
+), stats AS (
+  SELECT r.spec_id, count(k.days_left) AS target_rows, max(k.days_left) AS max_day,
+         min(k.days_left) AS latest_day, coalesce(bool_or(k.member_qty <> 0), false) AS has_members
+  FROM req r LEFT JOIN curves k ON k.curve_set = r.curve_set AND k.campaign = r.target
+  GROUP BY r.spec_id
+), horizon AS (
+  SELECT r.spec_id, r.target, n.campaign_id, s.target_rows,
+         CAST(CASE WHEN s.target_rows >= 2 THEN s.max_day END AS INTEGER) AS horizon
+  FROM req r LEFT JOIN stats s ON s.spec_id = r.spec_id LEFT JOIN names n ON n.campaign = r.target
+), members AS (
+  SELECT DISTINCT spec_id, unnest(training) AS campaign FROM forecast_requests
+), pool AS (
+  SELECT m.spec_id, k.campaign, k.days_left, k.time_frac AS x, k.regular_progress AS y
+  FROM members m JOIN req r ON r.spec_id = m.spec_id JOIN stats s ON s.spec_id = m.spec_id
+  JOIN curves k ON k.curve_set = r.curve_set AND k.campaign = m.campaign
+  WHERE NOT (k.campaign = r.target AND k.days_left = s.latest_day)
+    AND k.time_frac IS NOT NULL AND k.regular_progress IS NOT NULL
+), grid AS (
+  SELECT spec_id, CAST(d AS INTEGER) AS days_left,
+         CASE WHEN horizon = 1 THEN 0.0 ELSE CAST(horizon - d AS DOUBLE) / (horizon - 1) END AS x
+  FROM (SELECT spec_id, horizon, unnest(generate_series(horizon, 1, -1)) AS d
+        FROM horizon WHERE horizon >= 1)
+), dates AS (
+  SELECT g.spec_id, g.days_left, r.draw_date - (g.days_left - 1) AS forecast_date
+  FROM grid g JOIN req r ON r.spec_id = g.spec_id
+)
+"""
+
+TARGET_HORIZON_SQL = CURVE_SETS_SQL + "SELECT * FROM horizon"
+
+TARGET_FLAGS_SQL = CURVE_SETS_SQL + """
+SELECT spec_id, target_rows > 0 AS has_rows, has_members FROM stats
+"""
+
+TRAINING_SET_SQL = CURVE_SETS_SQL + "SELECT * FROM pool"
+
+HORIZON_GRID_SQL = CURVE_SETS_SQL + "SELECT * FROM grid"
+
+CALENDAR_DATES_SQL = CURVE_SETS_SQL + "SELECT * FROM dates"
+
+DAY_KEY_SQL = CURVE_SETS_SQL + """
+SELECT d.spec_id, d.days_left,
+       CAST(date_diff('day', DATE '1899-12-30', d.forecast_date) AS INTEGER) AS serial, h.campaign_id,
+       CAST(CAST(date_diff('day', DATE '1899-12-30', d.forecast_date) AS VARCHAR)
+            || CAST(h.campaign_id AS VARCHAR) AS BIGINT) AS day_key
+FROM dates d JOIN horizon h ON h.spec_id = d.spec_id WHERE h.campaign_id IS NOT NULL
+"""
+
+POLY_FEATURES_SQL = CURVE_SETS_SQL + """
+SELECT spec_id, campaign, days_left, list_transform(range(0, 4), lambda k: pow(x, k)) AS powers, y
+FROM pool
+"""
+
+MEMBERSHIP_PROFILE_SQL = CURVE_SETS_SQL + """
+SELECT r.spec_id, k.campaign AS donor, k.days_left, k.member_qty
+FROM req r JOIN stats s ON s.spec_id = r.spec_id
+JOIN curves k ON k.curve_set = r.curve_set
+ AND k.campaign = CASE WHEN s.has_members THEN r.target ELSE r.training[-2] END
+WHERE len(r.training) >= 2
+"""
+
+SPEC_VALIDATION_SQL = CURVE_SETS_SQL + """
+, checked AS (
+  SELECT r.spec_id, r.target, CAST(coalesce(s.target_rows, 0) AS BIGINT) AS target_rows,
+         CAST(coalesce((SELECT count(*) FROM members m WHERE m.spec_id = r.spec_id
+                          AND m.campaign IN (SELECT campaign FROM raffle_editions)), 0) AS BIGINT)
+           AS known_training,
+         list_sort(list_filter([
+           CASE WHEN coalesce(s.target_rows, 0) < 2 THEN 'few_target_rows' END,
+           CASE WHEN r.target NOT IN (SELECT campaign FROM raffle_editions)
+                THEN 'target_not_in_catalog' END,
+           CASE WHEN len(r.training) < 2 THEN 'short_training' END,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM pool p WHERE p.spec_id = r.spec_id)
+                THEN 'no_training_rows' END,
+           CASE WHEN r.capacity <= 0 THEN 'bad_capacity' END], lambda v: v IS NOT NULL)) AS reasons
+  FROM req r LEFT JOIN stats s ON s.spec_id = r.spec_id
+)
+SELECT spec_id, target, target_rows, known_training, reasons, len(reasons) = 0 AS valid FROM checked
+"""
+
+EDITION_PACE_COMPARISON_SQL = CURVE_SETS_SQL + """
+, now AS (
+  SELECT r.spec_id, min(k.days_left) AS d0, arg_min(k.total_progress, k.days_left) AS target_progress
+  FROM req r JOIN curves k ON k.curve_set = r.curve_set AND k.campaign = r.target
+  GROUP BY r.spec_id
+), listed AS (
+  SELECT spec_id, campaign, min(pos) AS pos FROM (
+    SELECT spec_id, unnest(training) AS campaign, unnest(range(0, len(training))) AS pos
+    FROM forecast_requests) GROUP BY spec_id, campaign
+)
+SELECT l.spec_id, l.campaign, CAST(l.pos AS INTEGER) AS pos, k.days_left, k.total_progress,
+       n.target_progress, n.target_progress - k.total_progress AS gap
+FROM listed l JOIN req r ON r.spec_id = l.spec_id JOIN now n ON n.spec_id = l.spec_id
+JOIN curves k ON k.curve_set = r.curve_set AND k.campaign = l.campaign AND k.days_left >= n.d0
+WHERE l.campaign <> r.target
+QUALIFY row_number() OVER (PARTITION BY l.spec_id, l.campaign ORDER BY k.days_left) = 1
+"""

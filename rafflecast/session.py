@@ -40,20 +40,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the SparkContext (``setCheckpointDir``) or the
-    ``spark.checkpoint.dir`` setting. The library never invents one: a
-    machine-local folder would not survive the loss of an executor.
+    ``spark.checkpoint.dir`` setting. Only when neither is set, a folder under
+    the session's warehouse directory (the cluster's configured table store)
+    is used; never a machine-local temporary folder.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir() or path
-    if not path:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder shared by the cluster")
+        if not path:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            path = f"{warehouse}/_rafflecast_checkpoints"
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     return path
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rafflecast.plans import curves, extracts
+from rafflecast.plans import curves, extracts, forecast
 from tests.compare import diff, duck
 
 CURVE_JOBS = ["conform_feeds", "days_to_close", "channel_split", "daily_sales", "fold_late_sales",
@@ -18,7 +18,11 @@ EXTRACT_JOBS = ["edition_filter", "catalog_extract", "catalog_csv_roundtrip", "c
                 "orphan_receipts", "tag_prefix_filter", "digital_sales_extract",
                 "office_membership_sales", "purchase_late_arrivals", "purchase_dedup",
                 "digital_daily_feed", "revenue_by_campaign", "catalog_validation"]
-CASES = [(curves, n) for n in CURVE_JOBS] + [(extracts, n) for n in EXTRACT_JOBS]
+REQUEST_JOBS = ["target_horizon", "target_flags", "spec_validation", "training_set", "horizon_grid",
+                "membership_profile", "calendar_dates", "day_key", "poly_features",
+                "edition_pace_comparison"]
+CASES = ([(curves, n) for n in CURVE_JOBS] + [(extracts, n) for n in EXTRACT_JOBS]
+         + [(forecast, n) for n in REQUEST_JOBS])
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
