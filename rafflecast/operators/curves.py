@@ -244,6 +244,30 @@ def day_key_consistency(stacked: DataFrame) -> DataFrame:
     return out.withColumn("mismatching", F.col("checked") - F.col("matching") - F.col("null_key"))
 
 
+# Accented letters folded to plain ones when grouping channel labels.
+ACCENTED = "áéíóúüÁÉÍÓÚÜ"
+PLAIN = "aeiouuAEIOUU"
+
+
+def channel_key(channel) -> "F.Column":
+    """Channel label folded for grouping: accents removed, trimmed, lower case; null -> 'unknown'."""
+    folded = F.lower(F.trim(F.translate(channel, ACCENTED, PLAIN)))
+    return F.coalesce(folded, F.lit("unknown"))
+
+
+def channel_daily_mix(counted: DataFrame, label: str = MEMBER_LABEL) -> DataFrame:
+    """Counted tickets per campaign, sale day and folded channel label.
+
+    ``variants`` counts the raw spellings folded together; ``member_qty`` is
+    what the exact membership rule counts, so a label such as 'MEMBRESIAS'
+    shows up with tickets but no membership tickets.
+    """
+    return counted.groupBy("campaign", "sale_date", channel_key(F.col("channel")).alias(
+        "channel_key")).agg(
+        F.count_distinct("channel").alias("variants"), F.sum("qty").alias("quantity"),
+        F.sum("member").alias("member_qty"))
+
+
 # Reasons that make a feed row unusable for curves; the others are only reported.
 BLOCKING_REASONS = ("null_campaign", "unknown_campaign", "no_close_date", "bad_date",
                     "null_quantity")

@@ -209,6 +209,20 @@ def early_stop_search(candidates: DataFrame, grid: SearchGrid) -> DataFrame:
             .select("spec_id", "rounds_run", "round", "share", "seed", "degree", "r2"))
 
 
+def search_summary(candidates: DataFrame, grid: SearchGrid) -> DataFrame:
+    """How each request's search went: candidates scored and skipped, and the winner's margin."""
+    runs = rounds_run(candidates, grid)
+    ran = candidates.join(runs, "spec_id").where(F.col("round") <= F.col("rounds_run"))
+    counts = ran.groupBy("spec_id", "rounds_run").agg(
+        F.count("r2").alias("scored"), F.count(F.when(F.col("r2").isNull(), F.lit(1)))
+        .alias("skipped"))
+    top = ranked_candidates(candidates, grid).where(F.col("rank") <= 2).groupBy("spec_id").agg(
+        F.max(F.when(F.col("rank") == 1, F.col("r2"))).alias("best_r2"),
+        F.max(F.when(F.col("rank") == 2, F.col("r2"))).alias("runner_up_r2"))
+    return counts.join(top, "spec_id", "left").withColumn(
+        "margin", F.col("best_r2") - F.col("runner_up_r2"))
+
+
 REFIT_SCHEMA = StructType([
     StructField("spec_id", LongType()), StructField("seed", IntegerType()),
     StructField("degree", IntegerType()), StructField("n_fit", LongType()),

@@ -100,6 +100,11 @@ def membership_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.membership_share(counted_rows(Tables(spark, tables_dir)))
 
 
+def channel_daily_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counted tickets per campaign, day and folded channel label."""
+    return C.channel_daily_mix(counted_rows(Tables(spark, tables_dir)))
+
+
 def day_key_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored campaign-day keys checked against campaign id and sale date."""
     return C.day_key_consistency(stacked_feeds(Tables(spark, tables_dir)))
@@ -239,6 +244,17 @@ SELECT campaign, feed, CAST(sum(qty) AS BIGINT) AS quantity, CAST(sum(member) AS
 FROM counted GROUP BY campaign, feed
 """
 
+CHANNEL_DAILY_MIX_SQL = FEED_ROWS_SQL.replace(
+    "coalesce(p.quantity, 0) AS qty,",
+    "p.sale_date, p.channel, coalesce(p.quantity, 0) AS qty,") + """
+SELECT campaign, sale_date,
+       coalesce(lower(trim(translate(channel, 'áéíóúüÁÉÍÓÚÜ', 'aeiouuAEIOUU'))), 'unknown')
+         AS channel_key,
+       count(DISTINCT channel) AS variants, CAST(sum(qty) AS BIGINT) AS quantity,
+       CAST(sum(member) AS BIGINT) AS member_qty
+FROM counted GROUP BY ALL
+"""
+
 DAY_KEY_CONSISTENCY_SQL = FEED_ROWS_SQL + """
 SELECT feed, count(*) AS checked,
        count(CASE WHEN day_key = CAST(CAST(date_diff('day', DATE '1899-12-30', sale_date) AS VARCHAR)

@@ -260,6 +260,12 @@ def top_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.top_candidates(run.candidates, run.grid)
 
 
+def search_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: rounds run, candidates scored and skipped, best and runner-up R^2."""
+    run = ForecastRun(spark, tables_dir)
+    return S.search_summary(run.candidates, run.grid)
+
+
 def refit_best(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The winning model refit on all pooled points but one."""
     return ForecastRun(spark, tables_dir).models.drop("cheb")

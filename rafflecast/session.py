@@ -100,18 +100,20 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_CONF, "false") == "true":
         return
+    import io
     import zipfile
 
+    from rafflecast.sources.storage import write_bytes
+
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = shared_path(spark, "packages", unique=True)
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "rafflecast.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(root, name)
-                    arc = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, arc)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = shared_path(spark, "packages", unique=True) + "/rafflecast.zip"
+    write_bytes(spark, archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_CONF, "true")

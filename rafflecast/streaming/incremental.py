@@ -9,7 +9,6 @@ table as it was, and rerunning a committed batch or day is a no-op.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,23 +16,20 @@ from pyspark.sql import functions as F
 from rafflecast.operators import curves as C
 from rafflecast.operators import extracts as X
 from rafflecast.schemas import MONEY_SUM
+from rafflecast.sources import storage
 
 
 class CommitLog:
     """Committed runs of one table, as small JSON files written after each version."""
 
-    def __init__(self, table_path: str):
-        self.table_path = table_path
-        self.dir = os.path.join(table_path, "_commits")
+    def __init__(self, spark: SparkSession, table_path: str):
+        self.spark = spark
+        self.table_path = table_path.rstrip("/")
+        self.dir = f"{self.table_path}/_commits"
 
     def entries(self) -> list[dict]:
-        if not os.path.isdir(self.dir):
-            return []
-        out = []
-        for name in sorted(os.listdir(self.dir)):
-            if name.endswith(".json"):
-                with open(os.path.join(self.dir, name), encoding="utf-8") as fh:
-                    out.append(json.load(fh))
+        out = [json.loads(storage.read_bytes(self.spark, f"{self.dir}/{name}").decode("utf-8"))
+               for name in storage.list_names(self.spark, self.dir) if name.endswith(".json")]
         return sorted(out, key=lambda e: e["seq"])
 
     def last(self) -> dict | None:
@@ -41,16 +37,16 @@ class CommitLog:
         return entries[-1] if entries else None
 
     def version_path(self, version: str) -> str:
-        return os.path.join(self.table_path, f"v={version}")
+        return f"{self.table_path}/v={version}"
 
     def commit(self, entry: dict) -> None:
-        os.makedirs(self.dir, exist_ok=True)
+        """Record a run: written under a hidden name, then renamed into place."""
+        storage.make_dirs(self.spark, self.dir)
         seq = len(self.entries()) + 1
-        entry = dict(entry, seq=seq)
-        tmp = os.path.join(self.dir, f".{seq:08d}.json.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            json.dump(entry, fh)
-        os.replace(tmp, os.path.join(self.dir, f"{seq:08d}.json"))
+        body = json.dumps(dict(entry, seq=seq)).encode("utf-8")
+        tmp = f"{self.dir}/.{seq:08d}.json.tmp"
+        storage.write_bytes(self.spark, tmp, body)
+        storage.rename(self.spark, tmp, f"{self.dir}/{seq:08d}.json")
 
 
 # ---- curves refreshed per batch of feed rows ----------------------------------------------
@@ -64,11 +60,11 @@ def refresh_curves(spark: SparkSession, batch: DataFrame, batch_id: str, catalog
     other campaigns are untouched. Returns the new curves, or None when the
     batch was already committed.
     """
-    log = CommitLog(table_path)
+    log = CommitLog(spark, table_path)
     done = {e["batch"] for e in log.entries()}
     if batch_id in done:
         return None
-    history_path = os.path.join(table_path, "history")
+    history_path = f"{table_path.rstrip('/')}/history"
     # Overwriting this batch's own partition keeps a replay from duplicating rows.
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
@@ -92,9 +88,9 @@ def refresh_curves(spark: SparkSession, batch: DataFrame, batch_id: str, catalog
 
 
 def stored_curves(spark: SparkSession, table_path: str) -> DataFrame | None:
-    last = CommitLog(table_path).last()
-    return None if last is None else spark.read.parquet(
-        CommitLog(table_path).version_path(last["version"]))
+    log = CommitLog(spark, table_path)
+    last = log.last()
+    return None if last is None else spark.read.parquet(log.version_path(last["version"]))
 
 
 # ---- the digital extract merged day by day ------------------------------------------------
@@ -110,7 +106,7 @@ def merge_loaded_days(spark: SparkSession, purchases: DataFrame, products: DataF
     inserted; member_qty stays null until a qualifying line arrives. The run
     scheduled each day passes that day; a rerun of a merged day changes nothing.
     """
-    log = CommitLog(table_path)
+    log = CommitLog(spark, table_path)
     last = log.last()
     last_day = last["through_day"] if last else None
     current = spark.read.parquet(log.version_path(last["version"])) if last else None

@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rafflecast.session import materialize
-
-
-def table_exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
+from rafflecast.sources.storage import has_data
 
 
 def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partition: str) -> None:
@@ -25,7 +21,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     spark = batch.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged = batch
-    if table_exists(path):
+    if has_data(spark, path):
         days = batch.select(partition).distinct()
         current = spark.read.parquet(path).join(F.broadcast(days), partition, "left_semi")
         kept = current.join(batch.select(*keys), list(keys), "left_anti")

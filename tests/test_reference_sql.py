@@ -10,7 +10,7 @@ from tests.compare import diff, duck
 CURVE_JOBS = ["conform_feeds", "days_to_close", "channel_split", "daily_sales", "fold_late_sales",
               "cumulative_sales", "progress_ratio", "time_fraction", "progress_curves",
               "late_sales_report", "campaign_day_gaps", "campaign_progress_snapshot",
-              "membership_share", "day_key_consistency", "feed_validation"]
+              "membership_share", "day_key_consistency", "channel_daily_mix", "feed_validation"]
 EXTRACT_JOBS = ["edition_filter", "catalog_extract", "catalog_csv_roundtrip", "campaign_tickets",
                 "dated_tickets", "physical_sales_extract", "medium_daily_sales",
                 "physical_daily_feed", "ticket_revenue_by_ledger", "tickets_receipt_coverage",
