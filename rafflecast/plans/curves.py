@@ -120,7 +120,7 @@ def feed_validation(spark: SparkSession, tables_dir: str,
     return counts
 
 
-# ---- reference SQL ------------------------------------------------------------------------
+# ---- the same results in SQL---------------------------------------------------------------------
 
 FEED_ROWS_SQL = """
 WITH stacked AS (

@@ -173,7 +173,7 @@ def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.catalog_validation(Tables(spark, tables_dir).raffle_editions)
 
 
-# ---- reference SQL ------------------------------------------------------------------------
+# ---- the same results in SQL---------------------------------------------------------------------
 
 EXTRACT_ROWS_SQL = """
 WITH selected AS (

@@ -372,7 +372,7 @@ def edition_pace_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
                        (F.col("target_progress") - F.col("r.total_progress")).alias("gap"))
 
 
-# ---- reference SQL ------------------------------------------------------------------------
+# ---- the same results in SQL---------------------------------------------------------------------
 
 CURVE_SETS_SQL = """
 WITH stacked AS (

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run in DuckDB over the same parquet tables."""
+"""Compare a Spark result with an SQL statement of the same result, run in DuckDB on the same tables."""
 
 from __future__ import annotations
 

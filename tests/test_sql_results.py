@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL run in DuckDB."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB running it."""
 
 import os
 
@@ -33,7 +33,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, tables, module, name, scratch):
+def test_matches_sql_statement(spark, tables, module, name, scratch):
     path, con = tables
     job = getattr(module, name)
     kwargs = {}
