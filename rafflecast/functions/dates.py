@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Year-month-day text with one- or two-digit month and day ("2025-3-7", "2025-03-07").
 YMD_PATTERN = "yyyy-M-d"
+# Day-first text ("21/06/2025"), as typed in hand-written request lists.
+DMY_PATTERN = "d/M/yyyy"
 # Day zero of spreadsheet date serials.
 SERIAL_EPOCH = "1899-12-30"
 
@@ -20,6 +22,16 @@ def parse_ymd(c) -> Column:
     return F.try_to_date(_col(c), YMD_PATTERN)
 
 
+def parse_dmy(c) -> Column:
+    """Parse day-first text such as '21/06/2025'; null when not parseable."""
+    return F.try_to_date(_col(c), DMY_PATTERN)
+
+
+def parse_date(c, pattern: str | None = None) -> Column:
+    """Parse text with an explicit pattern, or with Spark's default ISO rules."""
+    return F.try_to_date(_col(c), pattern) if pattern else F.try_to_date(_col(c))
+
+
 def days_between(later, earlier) -> Column:
     """Whole calendar days from ``earlier`` to ``later`` (0 on the same day)."""
     return F.datediff(_col(later), _col(earlier))

@@ -157,6 +157,16 @@ def progress_curves(counted: DataFrame, catalog: DataFrame, by: Sequence[str] =
     return progress_ratio(curves, catalog).select(*by, *CURVE_COLUMNS)
 
 
+def campaigns_with_sales(counted: DataFrame) -> DataFrame:
+    """Campaign names with at least one counted sale."""
+    return counted.select("campaign").distinct()
+
+
+def ordered_curves(curves: DataFrame) -> DataFrame:
+    """Curves sorted for display: by campaign, then days_left, both descending."""
+    return curves.orderBy(F.desc("campaign"), F.desc("days_left"))
+
+
 def tag_curve_sets(counted: DataFrame) -> DataFrame:
     """Give each counted row the curve sets it belongs to.
 

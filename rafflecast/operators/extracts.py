@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rafflecast.operators.curves import MEMBER_LABEL, catalog_by_name
@@ -259,8 +259,14 @@ def revenue_by_campaign(selected: DataFrame, physical: DataFrame, digital: DataF
 
 
 def catalog_validation(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with problems as join keys or denominators, with sorted reasons."""
-    dup = F.count("*").over(Window.partitionBy("campaign")) > 1
+    """Catalog rows with problems as join keys or denominators, with sorted reasons.
+
+    Duplicate names are found with a partially aggregated count per name joined
+    back, so even a name shared by a large share of rows is counted map-side.
+    """
+    per_name = catalog.groupBy("campaign").agg(F.count("*").alias("_rows"))
+    catalog = catalog.join(per_name, "campaign", "left")
+    dup = F.col("_rows") > 1
     reasons = F.array_sort(F.array_compact(F.array(
         F.when(dup, F.lit("duplicate_name")),
         F.when(F.col("campaign").rlike(r"^\s|\s$"), F.lit("untrimmed_name")),

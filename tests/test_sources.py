@@ -74,3 +74,20 @@ def test_publish_creates_then_replaces(spark, scratch):
     again = publish_table(df.union(df), name, PUBLISHED_FORECAST, path=path)
     assert again.count() == 2
     assert again.schema == PUBLISHED_FORECAST
+
+
+def test_warehouse_scan_reads_tables_and_parameterised_sql(spark):
+    from rafflecast.sources.warehouse import warehouse_scan
+
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string").createOrReplaceTempView("wh_t")
+    assert warehouse_scan(spark, "wh_t").count() == 2
+    got = warehouse_scan(spark, "SELECT v FROM wh_t WHERE id = :id", args={"id": 2}).collect()
+    assert [r.v for r in got] == ["b"]
+
+
+def test_day_first_dates(spark):
+    from rafflecast.functions.dates import parse_dmy, parse_ymd
+
+    row = spark.createDataFrame([("21/06/2025", "2025-6-21", "21-06-2025")], "a string, b string, c string") \
+        .select(parse_dmy("a").alias("a"), parse_ymd("b").alias("b"), parse_ymd("c").alias("c")).first()
+    assert row.a == row.b == dt.date(2025, 6, 21) and row.c is None
