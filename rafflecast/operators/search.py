@@ -121,11 +121,15 @@ CANDIDATE_SCHEMA = StructType([
 ])
 
 
-def score_candidates(systems: DataFrame, grid: SearchGrid) -> DataFrame:
+def score_candidates(systems: DataFrame, grid: SearchGrid, keep_top: int | None = None) -> DataFrame:
     """Holdout R^2 of every share, seed and degree for every request.
 
     R^2 is null when the degree reaches the number of distinct training x or
-    when the test set has fewer than two points.
+    when the test set has fewer than two points. With ``keep_top`` only the
+    best ``keep_top`` scored degrees of each (request, seed, round) are kept:
+    within one seed and round the search's tie-break reduces to the degree,
+    so every candidate that can reach a request's overall top ``keep_top``
+    is among them.
     """
     degrees = sorted(grid.degrees)
     decimals = grid.r2_decimals
@@ -152,9 +156,13 @@ def score_candidates(systems: DataFrame, grid: SearchGrid) -> DataFrame:
                         tsyy += float(band["syy"])
                         lo, hi = min(lo, band["ymin"]), max(hi, band["ymax"])
                     distinct_train = int(r.distinct_total) - int(r.lost_x[rnd - 1])
-                    out.extend(_score_round(r.spec_id, rnd, shares[rnd - 1], r.seed, degrees,
-                                            total_m - tm, total_b - tb, tm, tb, tn, tsy, tsyy,
-                                            lo == hi, distinct_train, decimals))
+                    scored = _score_round(r.spec_id, rnd, shares[rnd - 1], r.seed, degrees,
+                                          total_m - tm, total_b - tb, tm, tb, tn, tsy, tsyy,
+                                          lo == hi, distinct_train, decimals)
+                    if keep_top is not None:
+                        scored = sorted((c for c in scored if c[6] is not None),
+                                        key=lambda c: (-c[6], c[4]))[:keep_top]
+                    out.extend(scored)
             yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA.fieldNames())
 
     return systems.mapInPandas(run, CANDIDATE_SCHEMA)
@@ -231,11 +239,18 @@ REFIT_SCHEMA = StructType([
 ])
 
 
-def refit_best(pool: DataFrame, ranked: DataFrame, winners: DataFrame, grid: SearchGrid) -> DataFrame:
+def winner_ranks(pool: DataFrame, winners: DataFrame) -> DataFrame:
+    """The pool ranked for each request's winning seed only (same ranks as ``ranked_pool``)."""
+    order = Window.partitionBy("spec_id", "seed").orderBy(
+        F.xxhash64("seed", "campaign", "days_left"), "campaign", "days_left")
+    seeded = pool.join(winners.select("spec_id", "seed", "degree"), "spec_id")
+    return seeded.withColumn("rank", F.row_number().over(order))
+
+
+def refit_best(pool: DataFrame, winners: DataFrame, grid: SearchGrid) -> DataFrame:
     """Refit the winning degree with the winning seed on all pooled points but the rank-1 one."""
     d = grid.max_degree
-    left = (ranked.join(winners.select("spec_id", "seed", "degree"), ["spec_id", "seed"])
-            .where(F.col("rank") == 1))
+    left = winner_ranks(pool, winners).where(F.col("rank") == 1)
     left_m = moments(left, ["spec_id", "seed", "degree", "campaign", "days_left", "x"], d) \
         .select("spec_id", "seed", "degree", F.col("campaign").alias("left_campaign"),
                 F.col("days_left").alias("left_days_left"), "x",

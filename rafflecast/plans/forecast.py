@@ -67,20 +67,30 @@ class ForecastRun:
 
     @cached_property
     def ranked(self) -> DataFrame:
-        return materialize(S.ranked_pool(self.pool, self.grid.seeds))
+        """Every pooled point once per seed with its rank (recomputed where used)."""
+        return S.ranked_pool(self.pool, self.grid.seeds)
+
+    @cached_property
+    def systems(self) -> DataFrame:
+        return S.candidate_systems(self.pool, self.ranked, self.grid)
 
     @cached_property
     def candidates(self) -> DataFrame:
-        systems = S.candidate_systems(self.pool, self.ranked, self.grid)
-        return materialize(S.score_candidates(systems, self.grid))
+        """Every scored candidate (all shares, seeds and degrees)."""
+        return materialize(S.score_candidates(self.systems, self.grid))
+
+    @cached_property
+    def finalists(self) -> DataFrame:
+        """The candidates that can still reach a request's top k: enough for the search."""
+        return materialize(S.score_candidates(self.systems, self.grid, keep_top=self.grid.top_k))
 
     @cached_property
     def winners(self) -> DataFrame:
-        return S.early_stop_search(self.candidates, self.grid)
+        return S.early_stop_search(self.finalists, self.grid)
 
     @cached_property
     def models(self) -> DataFrame:
-        return materialize(S.refit_best(self.pool, self.ranked, self.winners, self.grid))
+        return materialize(S.refit_best(self.pool, self.winners, self.grid))
 
     @cached_property
     def grid_days(self) -> DataFrame:
@@ -257,7 +267,7 @@ def early_stop_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best three candidates of each request's search."""
     run = ForecastRun(spark, tables_dir)
-    return S.top_candidates(run.candidates, run.grid)
+    return S.top_candidates(run.finalists, run.grid)
 
 
 def search_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

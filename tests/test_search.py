@@ -90,3 +90,16 @@ def test_r2_guards():
     assert PF.r2_value(0.0, 1, 0.5, 0.25, False) is None
     assert PF.r2_value(0.0, 3, 1.5, 0.75, True) == 1.0
     assert PF.r2_value(0.1, 3, 1.5, 0.75, True) == 0.0
+
+
+def test_finalists_give_the_same_winner_and_top_three(spark):
+    grid = S.SearchGrid(shares=(0.2, 0.17, 0.14), seeds=(1, 2, 3, 4), degrees=tuple(range(1, 9)))
+    pool = make_pool(spark, n_per=(14, 11), noise=0.05)
+    systems = S.candidate_systems(pool, S.ranked_pool(pool, grid.seeds), grid)
+    full = S.score_candidates(systems, grid)
+    kept = S.score_candidates(systems, grid, keep_top=grid.top_k)
+    assert kept.count() < full.count()
+    assert sorted(S.early_stop_search(full, grid).collect()) == sorted(
+        S.early_stop_search(kept, grid).collect())
+    assert sorted(S.top_candidates(full, grid).collect()) == sorted(
+        S.top_candidates(kept, grid).collect())
