@@ -21,6 +21,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
                                StructType)
 
 from rafflecast.functions.polynomials import chebyshev_term, theta
+from rafflecast.session import ship_package
 
 MAX_DEGREE = 49
 
@@ -150,4 +151,5 @@ def fit_pools(moments_df: DataFrame, degrees: Sequence[int]) -> DataFrame:
                                  cheb_to_monomial(beta).tolist()))
             yield pd.DataFrame(rows, columns=FIT_SCHEMA.fieldNames())
 
+    ship_package(moments_df.sparkSession)
     return moments_df.mapInPandas(run, FIT_SCHEMA)

@@ -27,6 +27,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, Str
 
 from rafflecast.operators.polyfit import (MAX_DEGREE, cheb_to_monomial, gram, moments,
                                           r2_value, solve_degrees)
+from rafflecast.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -165,6 +166,7 @@ def score_candidates(systems: DataFrame, grid: SearchGrid, keep_top: int | None
                     out.extend(scored)
             yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA.fieldNames())
 
+    ship_package(systems.sparkSession)
     return systems.mapInPandas(run, CANDIDATE_SCHEMA)
 
 
@@ -269,4 +271,5 @@ def refit_best(pool: DataFrame, winners: DataFrame, grid: SearchGrid) -> DataFra
                             r.left_days_left, cheb_to_monomial(beta).tolist(), beta.tolist()))
             yield pd.DataFrame(out, columns=REFIT_SCHEMA.fieldNames())
 
+    ship_package(systems.sparkSession)
     return systems.mapInPandas(run, REFIT_SCHEMA)

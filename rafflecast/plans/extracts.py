@@ -1,8 +1,9 @@
 """Extract jobs over the catalog, the ticket ledgers, receipts and online purchases.
 
 Every function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
-The three extracts of record (catalog, physical sales, digital sales) also
-write a CSV folder with header, replacing any earlier output. The ``*_SQL``
+The three extracts of record (catalog, physical sales, digital sales) are
+checkpointed once, written as a CSV folder with header (replacing any earlier
+output) and returned from the checkpoint, so they are never computed twice. The ``*_SQL``
 constants state the results in plain SQL over the input tables.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rafflecast.operators import extracts as X
-from rafflecast.session import shared_path
+from rafflecast.session import materialize, shared_path
 from rafflecast.schemas import CATALOG_EXTRACT
 from rafflecast.sources.csv_io import read_csv, write_csv
 from rafflecast.sources.tables import Tables
@@ -47,7 +48,7 @@ def edition_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalog editions of the listed products; also written as a CSV folder."""
-    out = X.catalog_extract(_selected(Tables(spark, tables_dir)))
+    out = materialize(X.catalog_extract(_selected(Tables(spark, tables_dir))))
     write_csv(out, _output_dir(spark, "catalog_extract", out_dir))
     return out
 
@@ -72,7 +73,7 @@ def dated_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def physical_sales_extract(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Sold physical tickets and revenue per campaign, medium and receipt time."""
-    out = X.physical_sales_extract(_pairs(Tables(spark, tables_dir)))
+    out = materialize(X.physical_sales_extract(_pairs(Tables(spark, tables_dir))))
     write_csv(out, _output_dir(spark, "physical_sales_extract", out_dir))
     return out
 
@@ -135,7 +136,7 @@ def tag_prefix_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digital_sales_extract(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Daily online tickets, revenue and membership tickets."""
-    out = X.digital_sales_extract(_tagged(Tables(spark, tables_dir)))
+    out = materialize(X.digital_sales_extract(_tagged(Tables(spark, tables_dir))))
     write_csv(out, _output_dir(spark, "digital_sales_extract", out_dir))
     return out
 
