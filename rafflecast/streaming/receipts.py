@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rafflecast.operators.curves import catalog_by_name
 from rafflecast.schemas import TICKET_RECEIPTS
-from rafflecast.session import broadcast_if_small
+from rafflecast.session import broadcast_if_small, materialize
 from rafflecast.streaming.upsert import read_partitioned, upsert_partitions
 
 FEED_COLUMNS = ("campaign_id", "campaign", "sale_date", "quantity")
@@ -35,9 +35,14 @@ def streaming_daily_tickets(lines: DataFrame, matched: DataFrame) -> DataFrame:
 def run_daily_tickets(spark: SparkSession, source: str, matched: DataFrame, catalog: DataFrame,
                       table_path: str, checkpoint_location: str,
                       files_per_trigger: int = 1) -> DataFrame:
-    """Process every available receipt file and upsert daily tickets into ``table_path``."""
+    """Process every available receipt file and upsert daily tickets into ``table_path``.
+
+    The ticket lookup is stored once before the stream starts: the static side
+    of a stream-static join is otherwise re-evaluated in every micro-batch.
+    """
     ids = catalog_by_name(catalog).select("campaign", "campaign_id")
-    counts = streaming_daily_tickets(receipt_stream(spark, source, files_per_trigger), matched)
+    lookup = materialize(matched.select("ledger", "ticket_no", "draw_no", "campaign"))
+    counts = streaming_daily_tickets(receipt_stream(spark, source, files_per_trigger), lookup)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
         rows = batch.join(broadcast_if_small(ids), "campaign", "left")
