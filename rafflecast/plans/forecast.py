@@ -32,12 +32,18 @@ class ForecastRun:
     """Shared intermediates of the forecast jobs for one folder of tables."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, feed: str | None = None,
-                 grid: S.SearchGrid | None = None):
+                 grid: S.SearchGrid | None = None, requests: DataFrame | None = None,
+                 curves: DataFrame | None = None, exclude: DataFrame | None = None):
         self.spark = spark
+        # Extra (spec_id, campaign, days_left) points to leave out of the pools.
+        self.exclude = exclude
+        if curves is not None:
+            self.__dict__["curves"] = curves
         ship_package(spark)
         self.tables = Tables(spark, tables_dir)
         self.grid = grid or S.SearchGrid()
-        requests = self.tables.forecast_requests
+        if requests is None:
+            requests = self.tables.forecast_requests
         if feed is not None:
             requests = requests.where(F.col("feed") == feed)
         self.requests = requests
@@ -59,7 +65,10 @@ class ForecastRun:
 
     @cached_property
     def pool(self) -> DataFrame:
-        return materialize(R.training_set(self.requests, self.stats, self.curves))
+        pool = R.training_set(self.requests, self.stats, self.curves)
+        if self.exclude is not None:
+            pool = pool.join(self.exclude, ["spec_id", "campaign", "days_left"], "left_anti")
+        return materialize(pool)
 
     @cached_property
     def validation(self) -> DataFrame:
@@ -357,6 +366,70 @@ def daily_actual_vs_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day_key", "campaign_id", "forecast_date", "est_daily", "actual_qty")
 
 
+# Listed positions per request stay below this bound, so held-out request ids never collide.
+MAX_LISTED = 1000
+
+
+def holdout_requests(requests: DataFrame, curves: DataFrame) -> DataFrame:
+    """One request per (request, listed campaign other than the target with curve rows).
+
+    The held-out campaign becomes the target and is removed from the training
+    list; the rest of the list (the original target included) trains the model.
+    Capacity is 1, since only shares are compared.
+    """
+    listed = (R.request_members(requests).join(
+        R.with_curve_set(requests).select("spec_id", "target", "curve_set", "training", "draw_date",
+                                          "feed"), "spec_id")
+        .where((F.col("campaign") != F.col("target")) & (F.col("pos") < MAX_LISTED)))
+    has_curve = curves.select("curve_set", "campaign").distinct()
+    listed = listed.join(has_curve, ["curve_set", "campaign"], "left_semi")
+    first = listed.groupBy("spec_id", "campaign").agg(F.min("pos").alias("pos"))
+    listed = listed.join(first, ["spec_id", "campaign", "pos"])
+    return listed.select(
+        (F.col("spec_id") * MAX_LISTED + F.col("pos")).alias("spec_id"),
+        F.col("campaign").alias("target"), F.lit(1).cast("long").alias("capacity"), "draw_date",
+        F.filter("training", lambda name: name != F.col("campaign")).alias("training"), "feed",
+        F.col("spec_id").alias("request_id"))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each request's method fits its listed campaigns when each is held out.
+
+    Every listed campaign with a curve (other than the target) is forecast as
+    if it were the target, from a model searched and refit on the rest of the
+    list (the on-sale target without its latest day, as in a forecast); the
+    model's shares are compared with the campaign's actual regular progress at
+    its own curve days. One row per request and held-out campaign.
+    """
+    base = ForecastRun(spark, tables_dir)
+    held = materialize(holdout_requests(base.requests, base.curves))
+    # The on-sale target stays in training, without its incomplete latest day, as in a forecast.
+    partial = (held.select("spec_id", "request_id")
+               .join(base.requests.select(F.col("spec_id").alias("request_id"),
+                                          F.col("target").alias("campaign")), "request_id")
+               .join(base.stats.select(F.col("spec_id").alias("request_id"),
+                                       F.col("latest_day").alias("days_left")), "request_id")
+               .drop("request_id"))
+    run = ForecastRun(spark, tables_dir, requests=held.drop("request_id"), curves=base.curves,
+                      exclude=partial)
+    models = run.models.join(run.valid_ids(), "spec_id", "left_semi")
+    actual = (held.select("spec_id", "request_id", F.col("target").alias("campaign"),
+                          F.col("feed").alias("curve_set"))
+              .join(base.curves.select("curve_set", "campaign", "days_left", "time_frac",
+                                       "regular_progress"), ["curve_set", "campaign"])
+              .where(F.col("time_frac").isNotNull() & F.col("regular_progress").isNotNull()))
+    fitted = FC.predict(actual, models, x="time_frac", out="y_hat")
+    err = F.col("y_hat") - F.col("regular_progress")
+    last = F.min_by(err, "days_left")
+    out = fitted.groupBy("request_id", "spec_id", "campaign").agg(
+        F.count("*").alias("points"), F.avg(F.abs(err)).alias("mae"),
+        F.max(F.abs(err)).alias("max_abs_error"), last.alias("final_error"))
+    chosen = run.winners.select("spec_id", "degree", F.col("r2").alias("selection_r2"))
+    return out.join(chosen, "spec_id").select(
+        F.col("request_id").alias("spec_id"), "campaign", "points", "degree", "selection_r2",
+        "mae", "max_abs_error", "final_error")
+
+
 def edition_pace_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's target against its listed editions at the same days before close."""
     run = ForecastRun(spark, tables_dir)

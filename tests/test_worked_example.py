@@ -81,3 +81,16 @@ def test_invalid_requests_are_rejected(spark, tmp_path):
     assert {r.campaign for r in published.collect()} == {"A 2"}
     rejects = spark.read.parquet(str(tmp_path / "job" / "rejects")).collect()
     assert sorted(r.spec_id for r in rejects) == [2, 3]
+
+
+def test_backtest_holds_out_each_listed_campaign(spark, tmp_path):
+    catalog = CATALOG + [edition(3, "A 0", "2023-12-05", 100)]
+    # Made-up sales: "A 0" sells exactly like "A 1", a month earlier.
+    sales = SALES + [sale(3, f"2023-12-0{d}", q) for d, q in ((1, 10), (2, 10), (3, 10), (4, 10))]
+    reqs = [request(1, "A 2", 200, "2024-02-05", ["A 0", "A 1", "A 2"])]
+    folder = write_tables(spark, str(tmp_path), raffle_editions=catalog,
+                          physical_daily_sales=sales, forecast_requests=reqs)
+    rows = {r.campaign: r for r in forecast.forecast_backtest(spark, folder).collect()}
+    assert set(rows) == {"A 0", "A 1"}
+    assert rows["A 0"].points == 4 and rows["A 0"].spec_id == 1
+    assert rows["A 0"].mae == pytest.approx(0.0, abs=1e-9)
