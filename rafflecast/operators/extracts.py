@@ -134,8 +134,12 @@ def exact_distinct_tickets(matched: DataFrame) -> DataFrame:
                       "tickets_a", "tickets_b")
 
 
-def approx_distinct_tickets(matched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct (ledger, ticket_no, draw_no) per campaign."""
+def approx_distinct_tickets(matched: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog estimate of distinct (ledger, ticket_no, draw_no) per campaign.
+
+    A relative standard deviation of 2% keeps each group's sketch at about 3 KB,
+    so partial aggregation stays small even with many campaigns per task.
+    """
     key = F.xxhash64("ledger", "ticket_no", "draw_no")
     return matched.groupBy("campaign").agg(F.approx_count_distinct(key, rsd).alias("tickets"))
 
