@@ -26,25 +26,39 @@ from rafflecast.session import ship_package
 MAX_DEGREE = 49
 
 
+def _term_sql(k: int, theta_col: str) -> str:
+    """T_k(u) as SQL text, the same expression as ``chebyshev_term(k, theta)``."""
+    return "1.0D" if k == 0 else f"cos({float(k)!r}D * `{theta_col}`)"
+
+
 def moment_columns(max_degree: int, x: str = "x", y: str = "y", theta_col: str | None = None) -> list:
     """Aggregate expressions for n, sum y, sum y^2, y range, m_0..m_2D and b_0..b_D.
 
     Pass ``theta_col`` when acos(2x - 1) is already a column, so it is not
-    recomputed for every term.
+    recomputed for every term. The per-term sums are written as SQL text: one
+    call into the JVM per column instead of several, which matters with ~150
+    columns per aggregation.
     """
-    th = F.col(theta_col) if theta_col else theta(x)
     yc = F.col(y)
     aggs = [F.count("*").alias("n"), F.sum(yc).alias("sy"), F.sum(yc * yc).alias("syy"),
             F.min(yc).alias("ymin"), F.max(yc).alias("ymax")]
-    aggs += [F.sum(chebyshev_term(k, th)).alias(f"_m{k}") for k in range(2 * max_degree + 1)]
-    aggs += [F.sum(yc * chebyshev_term(k, th)).alias(f"_b{k}") for k in range(max_degree + 1)]
+    if theta_col is None:
+        th = theta(x)
+        aggs += [F.sum(chebyshev_term(k, th)).alias(f"_m{k}") for k in range(2 * max_degree + 1)]
+        aggs += [F.sum(yc * chebyshev_term(k, th)).alias(f"_b{k}")
+                 for k in range(max_degree + 1)]
+        return aggs
+    aggs += [F.expr(f"sum({_term_sql(k, theta_col)}) AS _m{k}")
+             for k in range(2 * max_degree + 1)]
+    aggs += [F.expr(f"sum(`{y}` * {_term_sql(k, theta_col)}) AS _b{k}")
+             for k in range(max_degree + 1)]
     return aggs
 
 
 def pack_moments(df: DataFrame, max_degree: int, prefix: str = "") -> DataFrame:
     """Fold the per-term sums into two arrays ``m`` and ``b`` (optionally prefixed)."""
-    m = F.array(*[F.col(f"_m{k}") for k in range(2 * max_degree + 1)])
-    b = F.array(*[F.col(f"_b{k}") for k in range(max_degree + 1)])
+    m = F.expr("array(" + ", ".join(f"_m{k}" for k in range(2 * max_degree + 1)) + ")")
+    b = F.expr("array(" + ", ".join(f"_b{k}" for k in range(max_degree + 1)) + ")")
     keep = [c for c in df.columns if not c.startswith("_m") and not c.startswith("_b")]
     out = df.select(*keep, m.alias("m"), b.alias("b"))
     if prefix:
