@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import ValueFilter, stored, summed
+from rafflecast.llm.storage import ValueFilter, small_batches, stored, summed
 from rafflecast.llm.text_tasks import WordTable, text_chunks
 from rafflecast.session import materialize, ship_package
 
@@ -167,6 +167,11 @@ def components(edges: DataFrame) -> DataFrame:
 def linked_documents(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links."""
     ship_package(docs.sparkSession)
+    with small_batches(docs.sparkSession):
+        return _linked_documents(docs)
+
+
+def _linked_documents(docs: DataFrame) -> DataFrame:
     sets = stored(prefixes(docs))
     same_set = ["n_shingles", "set_a", "set_b"]
     # One class per distinct set, named by its smallest document; groups share size and prefix.

@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rafflecast.llm import bpe, languages, ngram_join, pseudonyms, quality_rules, secret_scan
+from rafflecast.llm import (
+    bpe,
+    decontamination,
+    languages,
+    ngram_join,
+    perplexity,
+    pseudonyms,
+    quality_rules,
+    quality_votes,
+    secret_scan,
+    warc,
+)
+from rafflecast.llm.storage import ValueFilter
+from rafflecast.session import ship_package
 
 #: Key of the pseudonyms where the caller names none; pass a secret one for data that leaves.
 DEFAULT_KEY = "rafflecast"
@@ -79,3 +92,36 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return ngram_join.linked_documents(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as a record of deduplicated web archives, read back from them."""
+    return warc.archive_pages(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the two folds of labels not held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _fold(3) == 1
+    model = quality_votes.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"),
+        quality_votes.score_column(model, docs, F.col("text")).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer every document is to those labelled good than to all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    ship_package(spark)
+    # The filter keeps most other texts out of the shuffle of the join.
+    chosen = docs.where(ValueFilter(good, 24).column(F.col("doc_id"))).join(good, "doc_id", "left_semi")
+    return perplexity.score_documents(docs, chosen)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, word for word or nearly so."""
+    return decontamination.leaks(read_table(spark, tables_dir, "documents"),
+                                 read_table(spark, tables_dir, "benchmark"))

@@ -166,3 +166,24 @@ def secrets_column(docs: DataFrame, text: Column) -> Column:
             yield pa.array([[dict(zip(("kind", "start", "end"), span, strict=True))
                              for span in find_secrets(value.as_py())] for value in batch], kind)
     return scan(text)
+
+
+def redact(text: str | None, mark: str) -> str | None:
+    """The text with ``mark`` in place of every secret; overlapping ones become one mark."""
+    parts, at = [], 0
+    for _, start, end in find_secrets(text):
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*parts, text[at:]]) if parts else text
+
+
+def redacted_column(docs: DataFrame, text: Column, mark: str) -> Column:
+    """A text column of ``docs`` without its secrets (null stays null)."""
+    ship_package(docs.sparkSession)
+
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([redact(value.as_py(), mark) for value in batch], pa.string())
+    return clean(text)
