@@ -28,6 +28,7 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 #: The endings that the pattern lists first.
 ENDINGS = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
+_NO_IDS = np.empty(0, np.int32)
 _NO_RANK = np.int32(2**31 - 1)
 
 
@@ -112,7 +113,7 @@ class Codec:
                 buckets.setdefault((len(piece) - 1).bit_length(), []).append(i)
         for rows in buckets.values():
             width = max(len(pieces[i]) for i in rows)
-            step = max(1, 2_000_000 // width)
+            step = max(1, 200_000 // width)
             for at in range(0, len(rows), step):
                 self._merge_rows(pieces, rows[at:at + step], width, out)
         return out
@@ -177,7 +178,7 @@ class Codec:
             i = end[i]
         return np.array(ids, np.int32).tobytes()
 
-    def encode(self, texts, max_pieces: int = 400_000) -> Iterator[np.ndarray]:
+    def encode(self, texts, max_pieces: int = 120_000) -> Iterator[np.ndarray]:
         """The ids of every text. Known pieces are kept until there are ``max_pieces``."""
         known: dict[str, bytes] = {}
         for chunk in text_chunks(texts):
@@ -200,16 +201,17 @@ def load_codec(spark: SparkSession, ranks_file: str):
     return spark.sparkContext.broadcast(Codec.from_file(ranks_file))
 
 
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, _NO_IDS])))
+
+
 def encode_column(codec, text: Column) -> Column:
     """Token ids of a text column, as an array of integers (null text: no ids)."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        def texts(batch):
-            return (value.as_py() for value in batch)
         for batch in batches:
-            ids = list(codec.value.encode(texts(batch)))
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, []]).astype(np.int32)))
+            yield _id_lists(list(codec.value.encode(value.as_py() for value in batch)))
     return encode(text)
 
 
@@ -224,8 +226,20 @@ def decode_column(codec, ids: Column) -> Column:
     return decode(ids)
 
 
+def coded_column(codec, text: Column) -> Column:
+    """A struct of the ``ids`` of a text column and the bytes ``decoded`` from them."""
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            ids = list(codec.value.encode(value.as_py() for value in batch))
+            yield pa.StructArray.from_arrays(
+                [_id_lists(ids), pa.array(map(codec.value.decode, ids), pa.binary())],
+                ["ids", "decoded"])
+    return code(text)
+
+
 def encode_and_decode(docs: DataFrame, ranks_file: str) -> DataFrame:
     """Per document: its token ids, and the bytes that they decode to."""
     codec = load_codec(docs.sparkSession, ranks_file)
-    encoded = docs.select("doc_id", encode_column(codec, F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", decode_column(codec, F.col("ids")))
+    return docs.select("doc_id", coded_column(codec, F.col("text")).alias("coded")).select(
+        "doc_id", "coded.*")

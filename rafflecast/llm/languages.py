@@ -91,7 +91,7 @@ class LanguageModel:
         order = sorted(range(len(words)), key=lambda i: len(words[i]))
         for width, group in groupby(order, key=lambda i: (len(words[i]) + 3) // 4 * 4):
             rows = list(group)
-            step = max(1, 1_000_000 // (width + 8))
+            step = max(1, 200_000 // (width + 8))
             for at in range(0, len(rows), step):
                 part = rows[at:at + step]
                 out[part, -1] = [len(words[i]) for i in part]

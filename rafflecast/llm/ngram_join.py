@@ -47,7 +47,7 @@ def _hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_sets(texts, max_words: int = 300_000) -> Iterator[np.ndarray]:
+def shingle_sets(texts, max_words: int = 120_000) -> Iterator[np.ndarray]:
     """Sorted 64-bit hashes of the distinct shingles of every text."""
     factors = [np.uint64(pow(_FACTOR, k, 1 << 64)) for k in range(WORDS)]
     table = WordTable(_hash_words, max_words)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 
 
-def text_chunks(texts: Iterable[str | None], max_chars: int = 1_000_000) -> Iterator[list[str]]:
+def text_chunks(texts: Iterable[str | None], max_chars: int = 300_000) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``max_chars`` characters; null becomes the empty text.
 
     A longer text forms a list of its own, so working memory follows the longest
@@ -40,7 +40,7 @@ class WordTable:
     a result.
     """
 
-    def __init__(self, features: Callable[[list[str]], np.ndarray], max_words: int = 300_000):
+    def __init__(self, features: Callable[[list[str]], np.ndarray], max_words: int = 120_000):
         self._features, self._max_words = features, max_words
         self._slots, self._rows = _Slots(), None
         self._filled = 0
