@@ -37,7 +37,7 @@ SIMILARITY = 75
 
 #: Cells of the table of shingle frequencies, as a power of two. Shingles that share a cell
 #: share a rank, which costs time but no link.
-FREQUENCY_BITS = 21
+FREQUENCY_BITS = 20
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _FACTOR = 0x9FB21C651E98DF25

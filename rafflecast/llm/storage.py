@@ -64,11 +64,11 @@ class ValueFilter:
         name = members.columns[0]
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = np.zeros(1 << bits, bool)
+            seen = np.zeros(1 << bits - 3, np.uint8)
             for batch in batches:
                 for at in _places(batch.column(0).to_numpy(), bits):
-                    seen[at] = True
-            yield pa.record_batch([pa.array([np.packbits(seen).tobytes()], pa.binary())], ["seen"])
+                    np.bitwise_or.at(seen, at >> 3, (128 >> (at & 7)).astype(np.uint8))
+            yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["seen"])
 
         marks = members.where(F.col(name).isNotNull()).select(name).mapInArrow(mark, "seen binary")
         seen = marks.rdd.map(lambda row: np.frombuffer(row[0], np.uint8)).treeReduce(
