@@ -127,7 +127,7 @@ class LanguageModel:
         for chunk in text_chunks(texts):
             numbers, rows = table.lookup([_WORDS(text) for text in chunk])
             for words in numbers:
-                if not len(words):
+                if not len(words) or not self.languages:
                     yield UNKNOWN, 0.0, None
                     continue
                 total = rows[words].sum(axis=0, dtype=np.float64)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rafflecast.llm.storage import summed
+from rafflecast.llm.storage import combined
 
 
 def latent_directions(rows: DataFrame, size: int, rank: int, rounds: int = 3,
@@ -33,8 +33,8 @@ def latent_directions(rows: DataFrame, size: int, rank: int, rounds: int = 3,
                     total[at] += np.outer(w, w @ shared.value[at])  # terms of a row are distinct
             yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-        product = summed(rows.select("terms", "weights").mapInArrow(multiply, "total binary"),
-                         np.float64).reshape(size, width)
+        product = combined(rows.select("terms", "weights").mapInArrow(multiply, "total binary"),
+                           size * width, np.float64).reshape(size, width)
         values, turn = np.linalg.eigh(basis.T @ product)
         leading = basis @ turn[:, ::-1][:, :rank]
         basis = np.linalg.qr(product)[0]

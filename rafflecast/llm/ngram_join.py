@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import ValueFilter, small_batches, stored, summed
+from rafflecast.llm.storage import ValueFilter, combined, small_batches, stored
 from rafflecast.llm.text_tasks import WordTable, text_chunks
 from rafflecast.session import materialize, ship_package
 
@@ -84,7 +84,7 @@ def shingle_frequencies(docs: DataFrame, bits: int = FREQUENCY_BITS) -> np.ndarr
         if pending:
             cells += np.bincount(np.concatenate(pending).astype(np.int64), minlength=1 << bits)
         yield pa.record_batch([pa.array([cells.astype(np.float32).tobytes()], pa.binary())], ["n"])
-    return summed(docs.select("text").mapInArrow(count, "n binary"), np.float32)
+    return combined(docs.select("text").mapInArrow(count, "n binary"), 1 << bits, np.float32)
 
 
 _PREFIXES = """doc_id long, n_shingles long, set_a long, set_b long, prefix_key long,

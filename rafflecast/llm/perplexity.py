@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import summed
+from rafflecast.llm.storage import combined
 from rafflecast.llm.text_tasks import WordTable, text_chunks
 from rafflecast.session import ship_package
 
@@ -66,7 +66,8 @@ def count_words(docs: DataFrame) -> np.ndarray:
             total += np.bincount(np.concatenate(pending), minlength=2 * size)
         yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["n"])
     ship_package(docs.sparkSession)
-    return summed(docs.select("text").mapInArrow(count, "n binary"), np.float32).reshape(2, size)
+    counts = docs.select("text").mapInArrow(count, "n binary")
+    return combined(counts, 2 * size, np.float32).reshape(2, size)
 
 
 class BigramModel:

@@ -75,11 +75,8 @@ def default_rules(text: Column, m: Column) -> dict[str, Column]:
     }
 
 
-def plan_cascade(docs: DataFrame, rules: dict[str, Column],
-                 sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of the rules, those with the most rejections per second on a sample first."""
-    share = min(1.0, sample_rows / max(1, docs.count()))
-    sample = materialize(docs.sample(share, seed=1))
+def plan_cascade(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+    """Names of the rules, those with the most rejections per second on the sample first."""
     gain = {}
     for name, rejects in rules.items():
         started = time.perf_counter()
@@ -98,9 +95,11 @@ def passes(rules: dict[str, Column], order: list[str]) -> Column:
 
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Per document: its measures, ``base_failed``, and whether the whole cascade keeps it."""
-    measured = docs.select("doc_id", "text", text_measures(F.col("text")).alias("m"))
+    def measured(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "text", text_measures(F.col("text")).alias("m"))
     rules = default_rules(F.col("text"), F.col("m"))
-    order = plan_cascade(measured, rules)
+    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    order = plan_cascade(materialize(measured(docs.sample(share, seed=1))), rules)
     failed = base_failed(F.col("m"))
-    return measured.select("doc_id", "m.*", failed.alias("base_failed"),
+    return measured(docs).select("doc_id", "m.*", failed.alias("base_failed"),
                            (~failed & passes(rules, order)).alias("kept"))

@@ -36,14 +36,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def summed(partials: DataFrame, dtype: type) -> np.ndarray:
-    """Element-wise sum of equally long arrays, one per row in the only (binary) column.
+def combined(partials: DataFrame, size: int, dtype: type, combine: np.ufunc = np.add) -> np.ndarray:
+    """Element-wise sum, or other ufunc, of the arrays in the only (binary) column.
 
-    The arrays have a fixed size and are added in a tree of tasks, so neither a task nor
-    the driver ever holds more than a few of them.
+    The arrays have a fixed size and meet in a tree of tasks, so neither a task nor the
+    driver ever holds more than a few of them. Without rows the result is all zeros.
     """
     arrays = partials.rdd.map(lambda row: np.frombuffer(row[0], dtype))
-    return arrays.treeReduce(np.add, depth=3)
+    zeros = partials.sparkSession.sparkContext.parallelize([size], 1).map(lambda n: np.zeros(n, dtype))
+    return arrays.union(zeros).treeReduce(combine, depth=3)
 
 
 def _places(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +72,7 @@ class ValueFilter:
             yield pa.record_batch([pa.array([seen.tobytes()], pa.binary())], ["seen"])
 
         marks = members.where(F.col(name).isNotNull()).select(name).mapInArrow(mark, "seen binary")
-        seen = marks.rdd.map(lambda row: np.frombuffer(row[0], np.uint8)).treeReduce(
-            np.bitwise_or, depth=3)
+        seen = combined(marks, 1 << bits - 3, np.uint8, np.bitwise_or)
         self._bits = bits
         self._seen = members.sparkSession.sparkContext.broadcast(seen)
 
