@@ -19,7 +19,8 @@ def _col(c) -> Column:
 
 def parse_ymd(c) -> Column:
     """Parse year-month-day text; null when null or not parseable (never raises)."""
-    return F.try_to_date(_col(c), YMD_PATTERN)
+    text = _col(c).cast("string")
+    return F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(text, YMD_PATTERN))
 
 
 def parse_dmy(c) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rafflecast.functions.dates import days_between, parse_ymd
-from rafflecast.session import broadcast_if_small
 
 # Channel text that marks subscription ("membership") sales, compared exactly.
 MEMBER_LABEL = "Membresias"
@@ -34,7 +33,8 @@ CURVE_COLUMNS = ("campaign", "days_left", "quantity", "regular_qty", "member_qty
 def conform_feed(df: DataFrame, feed: str, channel_column: str | None = None) -> DataFrame:
     """Keep the five feed columns and give the channel column one name."""
     channel_column = channel_column or FEED_CHANNEL[feed]
-    return df.select(F.lit(feed).alias("feed"), "campaign_id", "day_key",
+    day_key = F.col("day_key") if "day_key" in df.columns else F.lit(None)
+    return df.select(F.lit(feed).alias("feed"), "campaign_id", day_key.cast("long").alias("day_key"),
                      F.col("sale_date").alias("sale_text"), "quantity",
                      F.col(channel_column).alias("channel"))
 
@@ -61,7 +61,7 @@ def conform_feeds(stacked: DataFrame) -> DataFrame:
 
 def days_to_close(stacked: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach campaign name and close date; days_left = close_date - sale_date."""
-    cat = broadcast_if_small(catalog.select("campaign_id", "campaign", "close_date"))
+    cat = catalog.select("campaign_id", "campaign", "close_date")
     return (stacked.join(cat, "campaign_id", "left")
             .select("feed", "campaign_id", "campaign", "close_date", "sale_date",
                     days_between("close_date", "sale_date").cast("int").alias("days_left"),
@@ -87,7 +87,7 @@ def counted_rows(stacked: DataFrame, catalog: DataFrame, label: str = MEMBER_LAB
     A row counts when its campaign is in the catalog with a close date and its
     date parses; a null quantity counts as 0.
     """
-    cat = broadcast_if_small(catalog.where(F.col("close_date").isNotNull())
+    cat = (catalog.where(F.col("close_date").isNotNull())
                              .select("campaign_id", "campaign", "close_date"))
     q = F.coalesce(F.col("quantity"), F.lit(0).cast("long"))
     member, regular = _split(q, F.col("channel"), label)
@@ -135,7 +135,7 @@ def catalog_by_name(catalog: DataFrame) -> DataFrame:
 
 def progress_ratio(cumulative: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cumulative tickets over capacity, with and without memberships (null for 0 or null)."""
-    names = broadcast_if_small(catalog_by_name(catalog))
+    names = catalog_by_name(catalog)
     cap = F.col("capacity").cast("double")
     return (cumulative.join(names, "campaign", "left")
             .withColumn("regular_progress", F.try_divide(F.col("regular_cum").cast("double"), cap))
@@ -285,7 +285,7 @@ BLOCKING_REASONS = ("null_campaign", "unknown_campaign", "no_close_date", "bad_d
 
 def feed_row_reasons(stacked: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every feed row with the list of problems found in it (empty when clean)."""
-    cat = broadcast_if_small(catalog.select("campaign_id", "close_date",
+    cat = (catalog.select("campaign_id", "close_date",
                                             F.lit(True).alias("_known")))
     rows = stacked.join(cat, "campaign_id", "left")
     known = F.col("_known").isNotNull()

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rafflecast.operators.curves import MEMBER_LABEL, catalog_by_name
 from rafflecast.schemas import MONEY_SUM
-from rafflecast.session import broadcast_if_small
 
 # Ticket states that count as sold.
 SOLD_STATUSES = (1, 2, 3, 6)
@@ -29,7 +28,7 @@ LEDGER_KEYS = {"A": "alt_edition", "B": "edition"}
 
 def edition_filter(catalog: DataFrame, products: DataFrame) -> DataFrame:
     """Catalog editions of listed products from each product's minimum edition on."""
-    cut = broadcast_if_small(products.select(
+    cut = (products.select(
         F.col("product_id").cast("long").alias("_pid"), F.col("min_edition").alias("_min")))
     cond = (F.col("product_id").cast("long") == F.col("_pid")) & (F.col("edition") >= F.col("_min"))
     return catalog.join(cut, cond, "left_semi")
@@ -56,7 +55,7 @@ def match_tickets(tickets: DataFrame, numbers: DataFrame,
     """Pair each ticket with every selected edition its ledger and draw number point to."""
     if statuses is not None:
         tickets = tickets.where(F.col("status").isin(list(statuses)))
-    return tickets.join(broadcast_if_small(numbers), ["ledger", "draw_no"], "inner")
+    return tickets.join(numbers, ["ledger", "draw_no"], "inner")
 
 
 def campaign_tickets(matched: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def campaign_tickets(matched: DataFrame) -> DataFrame:
 
 def receipts_for(receipts: DataFrame, numbers: DataFrame) -> DataFrame:
     """Receipt lines of selected draw numbers only, pruned before any shuffle."""
-    keys = broadcast_if_small(numbers.select("ledger", "draw_no").distinct())
+    keys = numbers.select("ledger", "draw_no").distinct()
     return receipts.join(keys, ["ledger", "draw_no"], "left_semi")
 
 
@@ -98,7 +97,7 @@ def physical_daily_feed(extract: DataFrame, catalog: DataFrame) -> DataFrame:
     daily = (extract.where(F.col("sale_date").isNotNull())
              .groupBy("campaign", F.to_date("sale_date").alias("sale_date"))
              .agg(F.sum("quantity").alias("quantity")))
-    ids = broadcast_if_small(catalog_by_name(catalog).select("campaign", "campaign_id"))
+    ids = catalog_by_name(catalog).select("campaign", "campaign_id")
     return daily.join(ids, "campaign", "left").select("campaign_id", "campaign", "sale_date",
                                                       "quantity")
 
@@ -182,7 +181,7 @@ def tag_prefix_filter(purchases: DataFrame, products: DataFrame) -> DataFrame:
     marks = []
     for n in lengths:
         mark = f"_code_len_{n}"
-        these = broadcast_if_small(codes.where(F.length("tag_code") == n)
+        these = (codes.where(F.length("tag_code") == n)
                                    .select(F.col("tag_code").alias(mark)))
         flagged = flagged.join(these, F.substring(F.col("tag"), 1, n) == F.col(mark), "left")
         marks.append(mark)
@@ -235,7 +234,7 @@ def purchase_dedup(purchases: DataFrame) -> DataFrame:
 
 def digital_daily_feed(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """A digital daily feed (campaign id, ISO day, channel) built from purchase lines."""
-    cat = broadcast_if_small(catalog.select(F.col("product_id").alias("product_type"),
+    cat = (catalog.select(F.col("product_id").alias("product_type"),
                                             F.col("edition").alias("draw_no"), "campaign_id"))
     return (purchases.join(cat, ["product_type", "draw_no"], "inner")
             .groupBy("campaign_id",

@@ -1,123 +1,60 @@
-"""Least-squares polynomial fits for many pools at once, from grouped moments.
-
-For a pool of (x, y) points, the normal equations of a degree-d fit in the
-Chebyshev basis need only the sums m_k = sum T_k(u) for k <= 2d, b_k = sum
-y T_k(u) for k <= d and sum y^2: the Gram matrix is
-G_ij = (m_{i+j} + m_{|i-j|}) / 2 because T_i T_j = (T_{i+j} + T_{|i-j|}) / 2.
-Spark computes these sums with ordinary (map-side combined) aggregations, so
-the work over points is distributed however large the pools are; only the
-small (d+1)x(d+1) solves run in Python, one input row per system.
+"""Least-squares polynomial fits for many pools at once, by orthogonal factorisation.
+
+Each group of rows is one request's pool: its size follows the listed campaigns and their
+selling days. The Chebyshev terms of its points are factorised once (QR), which serves
+every degree: the fit of degree d uses the leading d + 1 columns. Working on the points
+keeps the accuracy that sums of products lose at high degrees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StructField,
                                StructType)
 
-from rafflecast.functions.polynomials import chebyshev_term, theta
 from rafflecast.session import ship_package
 
 MAX_DEGREE = 49
 
 
-def _term_sql(k: int, theta_col: str) -> str:
-    """T_k(u) as SQL text, the same expression as ``chebyshev_term(k, theta)``."""
-    return "1.0D" if k == 0 else f"cos({float(k)!r}D * `{theta_col}`)"
-
-
-def moment_columns(max_degree: int, x: str = "x", y: str = "y", theta_col: str | None = None) -> list:
-    """Aggregate expressions for n, sum y, sum y^2, y range, m_0..m_2D and b_0..b_D.
-
-    Pass ``theta_col`` when acos(2x - 1) is already a column, so it is not
-    recomputed for every term. The per-term sums are written as SQL text: one
-    call into the JVM per column instead of several, which matters with ~150
-    columns per aggregation.
-    """
-    yc = F.col(y)
-    aggs = [F.count("*").alias("n"), F.sum(yc).alias("sy"), F.sum(yc * yc).alias("syy"),
-            F.min(yc).alias("ymin"), F.max(yc).alias("ymax")]
-    if theta_col is None:
-        th = theta(x)
-        aggs += [F.sum(chebyshev_term(k, th)).alias(f"_m{k}") for k in range(2 * max_degree + 1)]
-        aggs += [F.sum(yc * chebyshev_term(k, th)).alias(f"_b{k}")
-                 for k in range(max_degree + 1)]
-        return aggs
-    aggs += [F.expr(f"sum({_term_sql(k, theta_col)}) AS _m{k}")
-             for k in range(2 * max_degree + 1)]
-    aggs += [F.expr(f"sum(`{y}` * {_term_sql(k, theta_col)}) AS _b{k}")
-             for k in range(max_degree + 1)]
-    return aggs
-
-
-def pack_moments(df: DataFrame, max_degree: int, prefix: str = "") -> DataFrame:
-    """Fold the per-term sums into two arrays ``m`` and ``b`` (optionally prefixed)."""
-    m = F.expr("array(" + ", ".join(f"_m{k}" for k in range(2 * max_degree + 1)) + ")")
-    b = F.expr("array(" + ", ".join(f"_b{k}" for k in range(max_degree + 1)) + ")")
-    keep = [c for c in df.columns if not c.startswith("_m") and not c.startswith("_b")]
-    out = df.select(*keep, m.alias("m"), b.alias("b"))
-    if prefix:
-        out = out.select(*[F.col(c).alias(prefix + c) if c in ("n", "sy", "syy", "ymin", "ymax",
-                                                              "m", "b") else F.col(c)
-                           for c in out.columns])
-    return out
-
-
-def moments(df: DataFrame, keys: Sequence[str], max_degree: int, prefix: str = "") -> DataFrame:
-    """Grouped moments of (x, y) points per ``keys``."""
-    with_theta = df.select(*keys, "y", theta("x").alias("_theta"))
-    aggs = moment_columns(max_degree, theta_col="_theta")
-    return pack_moments(with_theta.groupBy(*keys).agg(*aggs), max_degree, prefix)
-
+def terms(x: np.ndarray, degree: int) -> np.ndarray:
+    """Chebyshev terms T_0..T_degree of 2x - 1, one row per point; x must lie in 0..1."""
+    if len(x) and not (-1e-9 <= x.min() and x.max() <= 1 + 1e-9):
+        raise ValueError("model inputs must lie between 0 and 1")
+    return np.polynomial.chebyshev.chebvander(2 * np.clip(x, 0, 1) - 1, degree)
 
-# ---- executor-side solves ------------------------------------------------------------------
 
-def gram(m: np.ndarray, d: int) -> np.ndarray:
-    i = np.arange(d + 1)
-    return 0.5 * (m[i[:, None] + i[None, :]] + m[np.abs(i[:, None] - i[None, :])])
+class Fits:
+    """Fits of every degree up to ``top`` (at most the distinct x less one) to points."""
 
+    def __init__(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray, top: int):
+        self.top = min(top, len(np.unique(x)) - 1)
+        if self.top >= 0:
+            q, self._r = np.linalg.qr(rows[:, :self.top + 1])
+            self._c = q.T @ y
 
-def solve_degrees(m: np.ndarray, b: np.ndarray, degrees: Sequence[int]) -> dict[int, np.ndarray]:
-    """Least-squares Chebyshev coefficients for each degree from one set of moments.
+    def coefficients(self, degree: int) -> np.ndarray:
+        return np.linalg.solve(self._r[:degree + 1, :degree + 1], self._c[:degree + 1])
 
-    One Cholesky factor of the largest Gram matrix serves every degree: the
-    Gram matrix of degree d is its leading block, and so is the factor's.
-    Falls back to a per-degree least-squares solve if the factorisation fails.
-    """
-    if not degrees:
-        return {}
-    top = max(degrees)
-    try:
-        lower = np.linalg.cholesky(gram(m, top))
-        inv = np.linalg.inv(lower)
-        z = inv @ b[:top + 1]
-        return {d: inv[:d + 1, :d + 1].T @ z[:d + 1] for d in degrees}
-    except np.linalg.LinAlgError:
-        out = {}
-        for d in degrees:
-            out[d] = np.linalg.lstsq(gram(m, d), b[:d + 1], rcond=None)[0]
-        return out
+    def squared_errors(self, rows: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Sum of squared errors on other points, for degrees 0 to ``top``."""
+        if self.top < 0:
+            return np.empty(0)
+        parts = np.linalg.solve(self._r.T, rows[:, :self.top + 1].T).T * self._c
+        return ((np.cumsum(parts, axis=1) - y[:, None]) ** 2).sum(axis=0)
 
 
-def residual_ss(beta: np.ndarray, m: np.ndarray, b: np.ndarray, syy: float) -> float:
-    """sum (y - p(x))^2 of a model over points summarised by their moments (floored at 0)."""
-    d = len(beta) - 1
-    value = syy - 2.0 * float(beta @ b[:d + 1]) + float(beta @ gram(m, d) @ beta)
-    return max(value, 0.0)
-
-
-def r2_value(sse: float, n: int, sy: float, syy: float, constant: bool) -> float | None:
+def r2_value(sse: float, y: np.ndarray) -> float | None:
     """1 - SSE/SST; SST = 0 gives 1 for an exact fit else 0; fewer than two points give null."""
-    if n < 2:
+    if len(y) < 2:
         return None
-    sst = 0.0 if constant else max(syy - sy * sy / n, 0.0)
+    sst = 0.0 if y.min() == y.max() else float(((y - y.mean()) ** 2).sum())
     if sst <= 0.0:
-        return 1.0 if sse <= 1e-12 * max(1.0, syy) else 0.0
+        return 1.0 if sse <= 1e-12 * max(1.0, float(y @ y)) else 0.0
     return 1.0 - sse / sst
 
 
@@ -132,38 +69,34 @@ def cheb_to_monomial(coef: np.ndarray) -> np.ndarray:
 
 FIT_SCHEMA = StructType([
     StructField("spec_id", LongType()), StructField("degree", IntegerType()),
-    StructField("n", LongType()), StructField("sse", DoubleType()),
-    StructField("r2_fit", DoubleType()), StructField("cheb", ArrayType(DoubleType())),
-    StructField("coef", ArrayType(DoubleType())),
+    StructField("n", LongType()), StructField("distinct_x", LongType()),
+    StructField("sse", DoubleType()), StructField("r2_fit", DoubleType()),
+    StructField("cheb", ArrayType(DoubleType())), StructField("coef", ArrayType(DoubleType())),
 ])
 
 
-def fit_pools(moments_df: DataFrame, degrees: Sequence[int]) -> DataFrame:
-    """Fit every degree to each row's moments (columns spec_id, n, sy, syy, ymin, ymax, m, b, distinct_x).
+def fit_pools(pool: DataFrame, degrees: Sequence[int]) -> DataFrame:
+    """Fit every degree to each request's pool (spec_id, x, y).
 
     Degrees that reach the number of distinct x values have no unique fit and
     give null sse, r2_fit and coefficients.
     """
     degrees = sorted(set(int(d) for d in degrees))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            for r in pdf.itertuples(index=False):
-                m, b = np.asarray(r.m, dtype=float), np.asarray(r.b, dtype=float)
-                ok = [d for d in degrees if d < r.distinct_x]
-                betas = solve_degrees(m, b, ok)
-                for d in degrees:
-                    beta = betas.get(d)
-                    if beta is None:
-                        rows.append((r.spec_id, d, r.n, None, None, None, None))
-                        continue
-                    sse = residual_ss(beta, m, b, r.syy)
-                    sst = max(r.syy - r.sy * r.sy / r.n, 0.0) if r.ymin != r.ymax else 0.0
-                    r2 = 1.0 - sse / sst if sst > 0 else None
-                    rows.append((r.spec_id, d, r.n, sse, r2, beta.tolist(),
-                                 cheb_to_monomial(beta).tolist()))
-            yield pd.DataFrame(rows, columns=FIT_SCHEMA.fieldNames())
-
-    ship_package(moments_df.sparkSession)
-    return moments_df.mapInPandas(run, FIT_SCHEMA)
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
+        rows = terms(x, degrees[-1])
+        fits = Fits(rows, x, y, degrees[-1])
+        errors = fits.squared_errors(rows, y)
+        head, out = (pdf["spec_id"].iloc[0], len(x), len(np.unique(x))), []
+        for d in degrees:
+            fit = [None] * 4
+            if d <= fits.top:
+                beta = fits.coefficients(d)
+                r2 = r2_value(errors[d], y) if y.min() != y.max() else None
+                fit = [float(errors[d]), r2, beta.tolist(), cheb_to_monomial(beta).tolist()]
+            out.append((head[0], d, *head[1:], *fit))
+        return pd.DataFrame(out, columns=FIT_SCHEMA.fieldNames())
+
+    ship_package(pool.sparkSession)
+    return pool.select("spec_id", "x", "y").groupBy("spec_id").applyInPandas(run, FIT_SCHEMA)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rafflecast.operators.curves import catalog_by_name
-from rafflecast.session import broadcast_if_small
 
 # Curve columns used as model input (x) and output (y) unless a caller says otherwise.
 DEFAULT_X = "time_frac"
@@ -42,7 +41,7 @@ def target_stats(requests: DataFrame, curves: DataFrame) -> DataFrame:
 
 def target_horizon(requests: DataFrame, stats: DataFrame, catalog: DataFrame) -> DataFrame:
     """Horizon N (largest days_left once the latest target day is dropped) and target id."""
-    ids = broadcast_if_small(catalog_by_name(catalog).select(
+    ids = (catalog_by_name(catalog).select(
         F.col("campaign").alias("target"), "campaign_id"))
     out = requests.select("spec_id", "target").join(stats, "spec_id", "left") \
         .join(ids, "target", "left")

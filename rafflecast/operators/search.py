@@ -1,11 +1,9 @@
 """Model search: seeded holdout splits, grid scoring, early stopping and the refit.
 
-For every request the pooled points are ranked once per seed by a hash of
-(seed, campaign, days_left); the test set of share s is the ``ceil(s * n)``
-best-ranked points, so the test sets of all shares are nested and one
-ranking serves every round. Training moments are the pool's totals minus the
-test set's, so each (request, seed, round) needs one small aggregation and
-one Cholesky factorisation for all 49 degrees.
+For every request and seed the pooled points are ranked by a hash of (seed,
+campaign, days_left); the test set of share s is the ``ceil(s * n)``
+best-ranked points. Each point is sent once per block of seeds with its hashes,
+and a task fits all seeds, shares and degrees of one pool and block.
 
 Rounds try shares in order and stop after the first whole round in which
 some candidate reaches the R^2 threshold; all rounds are scored in one plan
@@ -15,7 +13,7 @@ and the stop is applied as a filter, which gives the same winner.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from rafflecast.operators.polyfit import (MAX_DEGREE, cheb_to_monomial, gram, moments,
-                                          r2_value, solve_degrees)
+from rafflecast.operators.polyfit import MAX_DEGREE, Fits, cheb_to_monomial, r2_value, terms
 from rafflecast.session import ship_package
 
 
@@ -59,61 +56,6 @@ def ranked_pool(pool: DataFrame, seeds: Sequence[int]) -> DataFrame:
                          F.count("*").over(per).alias("n"))
 
 
-def test_size(share, n):
-    """ceil(share * n) with the share as a double."""
-    return F.ceil(share * n.cast("double"))
-
-
-def _share_order(shares: Sequence[float]) -> list[int]:
-    """Round indexes (1-based) sorted by share, smallest first."""
-    return [i for _, i in sorted((float(s), i) for i, s in enumerate(shares, 1))]
-
-
-def _band(shares: Sequence[float]):
-    """Band of a ranked point: position of the smallest share whose test set holds it.
-
-    Test sets are nested, so the test set of the k-th smallest share is the
-    union of bands 1..k; each point is aggregated once, in its own band.
-    """
-    order = _share_order(shares)
-    expr = None
-    for pos in range(len(order), 0, -1):
-        share = float(shares[order[pos - 1] - 1])
-        cond = F.col("rank") <= test_size(F.lit(share), F.col("n"))
-        expr = F.when(cond, F.lit(pos)) if expr is None else F.when(cond, F.lit(pos)).otherwise(expr)
-    return expr
-
-
-def candidate_systems(pool: DataFrame, ranked: DataFrame, grid: SearchGrid) -> DataFrame:
-    """One row per (spec_id, seed): moments of every test band, pool totals and distinct x.
-
-    Bands hold at most one entry per share, so the per-row list is small
-    whatever the pool size.
-    """
-    d = grid.max_degree
-    banded = ranked.withColumn("band", _band(grid.shares)).where(F.col("band").isNotNull())
-    bands = moments(banded.select("spec_id", "seed", "band", "x", "y"),
-                    ["spec_id", "seed", "band"], d)
-    bands = bands.groupBy("spec_id", "seed").agg(F.collect_list(F.struct(
-        "band", "n", "sy", "syy", "ymin", "ymax", "m", "b")).alias("bands"))
-    totals = moments(pool, ["spec_id"], d).select("spec_id", F.col("n").alias("pool_rows"),
-                                                  "m", "b")
-    # A distinct x leaves the training set when all its points are test points,
-    # i.e. when its largest rank is within the test size.
-    xs = ranked.groupBy("spec_id", "seed", "x").agg(F.max("rank").alias("top_rank"),
-                                                    F.max("n").alias("n"))
-    distinct = xs.groupBy("spec_id", "seed").agg(
-        F.count("*").alias("distinct_total"),
-        F.array(*[F.count(F.when(F.col("top_rank") <= test_size(F.lit(float(s)), F.col("n")),
-                                 F.lit(1)))
-                  for s in grid.shares]).alias("lost_x"))
-    systems = bands.join(distinct, ["spec_id", "seed"]).join(totals, "spec_id")
-    parts = max(2 * systems.sparkSession.sparkContext.defaultParallelism, 1)
-    # The solves are CPU-bound: spread the systems over all cores rather than
-    # letting small inputs be coalesced into a few tasks.
-    return systems.repartition(parts, "spec_id", "seed")
-
-
 CANDIDATE_SCHEMA = StructType([
     StructField("spec_id", LongType()), StructField("round", IntegerType()),
     StructField("share", DoubleType()), StructField("seed", IntegerType()),
@@ -122,7 +64,11 @@ CANDIDATE_SCHEMA = StructType([
 ])
 
 
-def score_candidates(systems: DataFrame, grid: SearchGrid, keep_top: int | None = None) -> DataFrame:
+#: Seeds that one task scores for one pool.
+SEED_BLOCK = 7
+
+
+def score_candidates(pool: DataFrame, grid: SearchGrid, keep_top: int | None = None) -> DataFrame:
     """Holdout R^2 of every share, seed and degree for every request.
 
     R^2 is null when the degree reaches the number of distinct training x or
@@ -132,64 +78,42 @@ def score_candidates(systems: DataFrame, grid: SearchGrid, keep_top: int | None
     so every candidate that can reach a request's overall top ``keep_top``
     is among them.
     """
-    degrees = sorted(grid.degrees)
-    decimals = grid.r2_decimals
-    shares = [float(s) for s in grid.shares]
-    order = _share_order(shares)
-    width_m, width_b = 2 * grid.max_degree + 1, grid.max_degree + 1
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                per_band = {int(b["band"]): b for b in r.bands}
-                tm, tb = np.zeros(width_m), np.zeros(width_b)
-                tn, tsy, tsyy = 0, 0.0, 0.0
-                lo, hi = math.inf, -math.inf
-                total_m, total_b = np.asarray(r.m, dtype=float), np.asarray(r.b, dtype=float)
-                for pos, rnd in enumerate(order, 1):
-                    band = per_band.get(pos)
-                    if band is not None:
-                        tm = tm + np.asarray(band["m"], dtype=float)
-                        tb = tb + np.asarray(band["b"], dtype=float)
-                        tn += int(band["n"])
-                        tsy += float(band["sy"])
-                        tsyy += float(band["syy"])
-                        lo, hi = min(lo, band["ymin"]), max(hi, band["ymax"])
-                    distinct_train = int(r.distinct_total) - int(r.lost_x[rnd - 1])
-                    scored = _score_round(r.spec_id, rnd, shares[rnd - 1], r.seed, degrees,
-                                          total_m - tm, total_b - tb, tm, tb, tn, tsy, tsyy,
-                                          lo == hi, distinct_train, decimals)
-                    if keep_top is not None:
-                        scored = sorted((c for c in scored if c[6] is not None),
-                                        key=lambda c: (-c[6], c[4]))[:keep_top]
-                    out.extend(scored)
-            yield pd.DataFrame(out, columns=CANDIDATE_SCHEMA.fieldNames())
-
-    ship_package(systems.sparkSession)
-    return systems.mapInPandas(run, CANDIDATE_SCHEMA)
-
-
-def _score_round(spec_id, rnd, share, seed, degrees, m, b, tm, tb, tn, tsy, tsyy, constant,
-                 distinct_train, decimals):
-    ok = [d for d in degrees if d < distinct_train]
-    betas = solve_degrees(m, b, ok)
-    sse = {}
-    if ok:
-        top = max(ok)
-        coef = np.zeros((len(ok), top + 1))
-        for i, d in enumerate(ok):
-            coef[i, :d + 1] = betas[d]
-        vals = tsyy - 2.0 * coef @ tb[:top + 1] + np.einsum("ij,jk,ik->i", coef, gram(tm, top), coef)
-        sse = {d: max(float(v), 0.0) for d, v in zip(ok, vals)}
-    rows = []
-    for d in degrees:
-        r2 = None
-        if d in sse:
-            r2 = r2_value(sse[d], tn, tsy, tsyy, constant)
-            r2 = round(r2, decimals) if r2 is not None and math.isfinite(r2) else None
-        rows.append((spec_id, rnd, share, seed, d, tn, r2))
-    return rows
+    seeds = [int(s) for s in grid.seeds]
+    blocks = [seeds[i:i + SEED_BLOCK] for i in range(0, len(seeds), SEED_BLOCK)]
+    hashed = [F.struct(F.lit(i).alias("block"), F.array(
+        *[F.xxhash64(F.lit(s), "campaign", "days_left") for s in block]).alias("hashes"))
+        for i, block in enumerate(blocks)]
+    points = pool.select("spec_id", "x", "y", F.explode(F.array(*hashed)).alias("b")).select(
+        "spec_id", "x", "y", "b.*")
+    degrees, top = sorted(grid.degrees), grid.max_degree
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
+        rows, hashes = terms(x, top), np.stack(pdf["hashes"].to_numpy())
+        out = []
+        for k, seed in enumerate(blocks[pdf["block"].iloc[0]]):
+            order = np.lexsort((y, x, hashes[:, k]))
+            for round_, share in enumerate(grid.shares, 1):
+                n_test = math.ceil(float(share) * len(x))
+                test, train = order[:n_test], order[n_test:]
+                errors = Fits(rows[train], x[train], y[train], top).squared_errors(rows[test], y[test])
+                scored = []
+                for d in degrees:
+                    r2 = r2_value(errors[d], y[test]) if d < len(errors) else None
+                    r2 = round(r2, grid.r2_decimals) if r2 is not None and math.isfinite(r2) else None
+                    scored.append((pdf["spec_id"].iloc[0], round_, float(share), seed, d, n_test, r2))
+                if keep_top is not None:
+                    scored = sorted((c for c in scored if c[6] is not None),
+                                    key=lambda c: (-c[6], c[4]))[:keep_top]
+                out += scored
+        return pd.DataFrame(out, columns=CANDIDATE_SCHEMA.fieldNames())
+
+    spark = pool.sparkSession
+    ship_package(spark)
+    # Fits take far longer than their few bytes suggest, so tasks must not be merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (points.repartition(tasks, "spec_id", "block").groupBy("spec_id", "block")
+            .applyInPandas(run, CANDIDATE_SCHEMA))
 
 
 def rounds_run(candidates: DataFrame, grid: SearchGrid) -> DataFrame:
@@ -241,35 +165,22 @@ REFIT_SCHEMA = StructType([
 ])
 
 
-def winner_ranks(pool: DataFrame, winners: DataFrame) -> DataFrame:
-    """The pool ranked for each request's winning seed only (same ranks as ``ranked_pool``)."""
-    order = Window.partitionBy("spec_id", "seed").orderBy(
-        F.xxhash64("seed", "campaign", "days_left"), "campaign", "days_left")
-    seeded = pool.join(winners.select("spec_id", "seed", "degree"), "spec_id")
-    return seeded.withColumn("rank", F.row_number().over(order))
-
-
-def refit_best(pool: DataFrame, winners: DataFrame, grid: SearchGrid) -> DataFrame:
+def refit_best(pool: DataFrame, winners: DataFrame) -> DataFrame:
     """Refit the winning degree with the winning seed on all pooled points but the rank-1 one."""
-    d = grid.max_degree
-    left = winner_ranks(pool, winners).where(F.col("rank") == 1)
-    left_m = moments(left, ["spec_id", "seed", "degree", "campaign", "days_left", "x"], d) \
-        .select("spec_id", "seed", "degree", F.col("campaign").alias("left_campaign"),
-                F.col("days_left").alias("left_days_left"), "x",
-                F.col("m").alias("l_m"), F.col("b").alias("l_b"))
-    totals = moments(pool, ["spec_id"], d).select("spec_id", "n", "m", "b")
-    systems = left_m.join(totals, "spec_id")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                m = np.asarray(r.m, dtype=float) - np.asarray(r.l_m, dtype=float)
-                b = np.asarray(r.b, dtype=float) - np.asarray(r.l_b, dtype=float)
-                beta = solve_degrees(m, b, [int(r.degree)])[int(r.degree)]
-                out.append((r.spec_id, r.seed, r.degree, int(r.n) - 1, r.left_campaign,
-                            r.left_days_left, cheb_to_monomial(beta).tolist(), beta.tolist()))
-            yield pd.DataFrame(out, columns=REFIT_SCHEMA.fieldNames())
-
-    ship_package(systems.sparkSession)
-    return systems.mapInPandas(run, REFIT_SCHEMA)
+    seeded = pool.join(winners.select("spec_id", "seed", "degree"), "spec_id").withColumn(
+        "hash", F.xxhash64("seed", "campaign", "days_left"))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["hash", "x", "y"])
+        left, rest = pdf.iloc[0], pdf.iloc[1:]
+        x, y = rest["x"].to_numpy(float), rest["y"].to_numpy(float)
+        degree = int(left["degree"])
+        fits = Fits(terms(x, degree), x, y, degree)
+        beta = fits.coefficients(fits.top) if fits.top >= 0 else np.zeros(1)
+        beta = np.append(beta, np.zeros(degree + 1 - len(beta)))
+        return pd.DataFrame([(left["spec_id"], left["seed"], degree, len(rest), left["campaign"],
+                              left["days_left"], cheb_to_monomial(beta).tolist(), beta.tolist())],
+                            columns=REFIT_SCHEMA.fieldNames())
+
+    ship_package(pool.sparkSession)
+    return seeded.groupBy("spec_id").applyInPandas(run, REFIT_SCHEMA)

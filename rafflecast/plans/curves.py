@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rafflecast.operators import curves as C
-from rafflecast.session import shared_path
+from rafflecast.session import output_path
 from rafflecast.sources.tables import Tables
 
 
@@ -115,7 +115,7 @@ def feed_validation(spark: SparkSession, tables_dir: str,
     """Counts of feed rows per problem; unusable rows are written to a quarantine folder."""
     t = Tables(spark, tables_dir)
     counts, quarantine = C.feed_validation(stacked_feeds(t), t.raffle_editions)
-    target = quarantine_dir or shared_path(spark, "quarantine", "daily_feeds")
+    target = quarantine_dir or output_path(spark, "quarantine", "daily_feeds")
     quarantine.write.mode("overwrite").parquet(target)
     return counts
 

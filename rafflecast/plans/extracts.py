@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rafflecast.operators import extracts as X
-from rafflecast.session import materialize, shared_path
+from rafflecast.session import materialize, output_path
 from rafflecast.schemas import CATALOG_EXTRACT
 from rafflecast.sources.csv_io import read_csv, write_csv
 from rafflecast.sources.tables import Tables
@@ -37,7 +37,7 @@ def _tagged(t: Tables) -> DataFrame:
 
 
 def _output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or shared_path(spark, "extracts", name)
+    return out_dir or output_path(spark, "extracts", name)
 
 
 def edition_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from rafflecast.operators import requests as R
 from rafflecast.operators import search as S
 from rafflecast.plans.curves import stacked_feeds
 from rafflecast.schemas import PUBLISHED_FORECAST
-from rafflecast.session import materialize, shared_path, ship_package
+from rafflecast.session import materialize, output_path, ship_package
 from rafflecast.sources.csv_io import write_csv
 from rafflecast.sources.published import publish_table
 from rafflecast.sources.tables import Tables
@@ -33,8 +33,10 @@ class ForecastRun:
 
     def __init__(self, spark: SparkSession, tables_dir: str, feed: str | None = None,
                  grid: S.SearchGrid | None = None, requests: DataFrame | None = None,
-                 curves: DataFrame | None = None, exclude: DataFrame | None = None):
+                 curves: DataFrame | None = None, exclude: DataFrame | None = None,
+                 ignored_reasons: tuple[str, ...] = ()):
         self.spark = spark
+        self.ignored_reasons = ignored_reasons
         # Extra (spec_id, campaign, days_left) points to leave out of the pools.
         self.exclude = exclude
         if curves is not None:
@@ -74,24 +76,25 @@ class ForecastRun:
     def validation(self) -> DataFrame:
         return materialize(R.spec_validation(self.requests, self.stats, self.catalog, self.pool))
 
+    @cached_property
+    def searched(self) -> DataFrame:
+        """The pooled points of the requests that can be forecast."""
+        return self.pool.join(self.valid_ids(), "spec_id", "left_semi")
+
     @cached_property
     def ranked(self) -> DataFrame:
         """Every pooled point once per seed with its rank (recomputed where used)."""
         return S.ranked_pool(self.pool, self.grid.seeds)
 
-    @cached_property
-    def systems(self) -> DataFrame:
-        return S.candidate_systems(self.pool, self.ranked, self.grid)
-
     @cached_property
     def candidates(self) -> DataFrame:
         """Every scored candidate (all shares, seeds and degrees)."""
-        return materialize(S.score_candidates(self.systems, self.grid))
+        return materialize(S.score_candidates(self.searched, self.grid))
 
     @cached_property
     def finalists(self) -> DataFrame:
         """The candidates that can still reach a request's top k: enough for the search."""
-        return materialize(S.score_candidates(self.systems, self.grid, keep_top=self.grid.top_k))
+        return materialize(S.score_candidates(self.searched, self.grid, keep_top=self.grid.top_k))
 
     @cached_property
     def winners(self) -> DataFrame:
@@ -99,7 +102,7 @@ class ForecastRun:
 
     @cached_property
     def models(self) -> DataFrame:
-        return materialize(S.refit_best(self.pool, self.winners, self.grid))
+        return materialize(S.refit_best(self.searched, self.winners))
 
     @cached_property
     def grid_days(self) -> DataFrame:
@@ -107,19 +110,20 @@ class ForecastRun:
 
     def fixed_degree_fit(self, degree: int) -> DataFrame:
         """Least-squares fit of one degree to each whole pool (requests with enough distinct x)."""
-        return PF.fit_pools(self.pool_moments, [degree]).where(F.col("cheb").isNotNull())
-
-    @cached_property
-    def pool_moments(self) -> DataFrame:
-        distinct = self.pool.groupBy("spec_id").agg(F.count_distinct("x").alias("distinct_x"))
-        return PF.moments(self.pool, ["spec_id"], self.grid.max_degree).join(distinct, "spec_id")
+        return PF.fit_pools(self.pool, [degree]).where(F.col("cheb").isNotNull())
 
     def valid_ids(self) -> DataFrame:
-        return self.validation.where("valid").select("spec_id")
+        """Requests without a reason against them, apart from those this run ignores."""
+        ignored = F.array(*map(F.lit, self.ignored_reasons)).cast("array<string>")
+        return self.validation.where(F.size(F.array_except("reasons", ignored)) == 0).select("spec_id")
 
     def write_rejects(self, name: str, out_dir: str | None = None) -> None:
-        rejects = self.validation.where(~F.col("valid")).select("spec_id", "target", "reasons")
-        rejects.write.mode("overwrite").parquet(out_dir or shared_path(self.spark, "rejects", name))
+        """Write requests that give no forecast, with their reasons."""
+        columns = ("spec_id", "target", "reasons")
+        unscored = (self.validation.where("valid").join(self.models, "spec_id", "left_anti")
+                    .withColumn("reasons", F.array(F.lit("no_scored_model"))))
+        rejects = self.validation.where(~F.col("valid")).select(*columns).union(unscored.select(*columns))
+        rejects.write.mode("overwrite").parquet(out_dir or output_path(self.spark, "rejects", name))
 
     def forecast(self, memberships: bool) -> DataFrame:
         """Forecast rows of every valid request with a winning model."""
@@ -203,10 +207,8 @@ def poly_features(spark: SparkSession, tables_dir: str, degree: int = CUBIC) ->
 def poly_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares fit of every degree 1..49 to each whole pool."""
     run = ForecastRun(spark, tables_dir)
-    fits = PF.fit_pools(run.pool_moments, run.grid.degrees)
-    distinct = run.pool_moments.select("spec_id", "distinct_x")
-    return fits.join(distinct, "spec_id").select("spec_id", "degree", "n", "distinct_x", "sse",
-                                                 "r2_fit")
+    return PF.fit_pools(run.pool, run.grid.degrees).select("spec_id", "degree", "n", "distinct_x",
+                                                           "sse", "r2_fit")
 
 
 def _cubic_predictions(run: ForecastRun) -> DataFrame:
@@ -321,7 +323,7 @@ def run_forecast_job(spark: SparkSession, tables_dir: str, feed: str, table: str
     creates or replaces the published table; returns the published table.
     """
     run = ForecastRun(spark, tables_dir, feed=feed)
-    base = out_dir or shared_path(spark, "jobs", table)
+    base = out_dir or output_path(spark, "jobs", table)
     run.write_rejects(table, f"{base}/rejects")
     published = materialize(publishable(run.forecast(memberships=True)))
     write_csv(published, f"{base}/csv")
@@ -343,8 +345,8 @@ def digital_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National forecasts beside the target's actual cumulative sales on days already sold."""
-    forecasts = national_forecast_job(spark, tables_dir)
     run = ForecastRun(spark, tables_dir, feed="national")
+    forecasts = publishable(run.forecast(memberships=True))
     actual = run.curves.where(F.col("curve_set") == "national").select(
         "campaign", F.col("days_left").cast("long").alias("days_left"),
         F.col("total_cum").alias("actual_cum"))
@@ -357,7 +359,7 @@ def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_actual_vs_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each national forecast day beside the tickets recorded on that calendar day."""
-    forecasts = national_forecast_job(spark, tables_dir)
+    forecasts = publishable(ForecastRun(spark, tables_dir, feed="national").forecast(memberships=True))
     t = Tables(spark, tables_dir)
     counted = C.counted_rows(stacked_feeds(t), t.raffle_editions)
     actual = counted.groupBy("campaign_id", F.col("sale_date").alias("forecast_date")).agg(
@@ -366,10 +368,6 @@ def daily_actual_vs_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day_key", "campaign_id", "forecast_date", "est_daily", "actual_qty")
 
 
-# Listed positions per request stay below this bound, so held-out request ids never collide.
-MAX_LISTED = 1000
-
-
 def holdout_requests(requests: DataFrame, curves: DataFrame) -> DataFrame:
     """One request per (request, listed campaign other than the target with curve rows).
 
@@ -380,13 +378,13 @@ def holdout_requests(requests: DataFrame, curves: DataFrame) -> DataFrame:
     listed = (R.request_members(requests).join(
         R.with_curve_set(requests).select("spec_id", "target", "curve_set", "training", "draw_date",
                                           "feed"), "spec_id")
-        .where((F.col("campaign") != F.col("target")) & (F.col("pos") < MAX_LISTED)))
+        .where(F.col("campaign") != F.col("target")))
     has_curve = curves.select("curve_set", "campaign").distinct()
     listed = listed.join(has_curve, ["curve_set", "campaign"], "left_semi")
     first = listed.groupBy("spec_id", "campaign").agg(F.min("pos").alias("pos"))
     listed = listed.join(first, ["spec_id", "campaign", "pos"])
     return listed.select(
-        (F.col("spec_id") * MAX_LISTED + F.col("pos")).alias("spec_id"),
+        F.xxhash64("spec_id", "pos").alias("spec_id"),
         F.col("campaign").alias("target"), F.lit(1).cast("long").alias("capacity"), "draw_date",
         F.filter("training", lambda name: name != F.col("campaign")).alias("training"), "feed",
         F.col("spec_id").alias("request_id"))
@@ -411,7 +409,7 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        F.col("latest_day").alias("days_left")), "request_id")
                .drop("request_id"))
     run = ForecastRun(spark, tables_dir, requests=held.drop("request_id"), curves=base.curves,
-                      exclude=partial)
+                      exclude=partial, ignored_reasons=("short_training",))
     models = run.models.join(run.valid_ids(), "spec_id", "left_semi")
     actual = (held.select("spec_id", "request_id", F.col("target").alias("campaign"),
                           F.col("feed").alias("curve_set"))

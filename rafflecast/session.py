@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -19,17 +18,18 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "rafflecast",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     On a cluster pass ``master=None`` and let spark-submit decide; size
-    ``shuffle_partitions`` to the data (AQE coalesces small partitions).
+    ``shuffle_partitions`` to the data, or leave Spark's setting as it is.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
@@ -77,15 +77,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the plain
-    DataFrame is returned and Spark plans a shuffle join (with AQE's skew
-    handling) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """Where a job writes when the caller names no folder: the same one in every application."""
+    return "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), "_rafflecast_outputs", *parts])
 
 
 _SHIPPED_CONF = "spark.rafflecast.shipped"

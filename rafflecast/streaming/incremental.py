@@ -12,6 +12,7 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rafflecast.operators import curves as C
 from rafflecast.operators import extracts as X
@@ -66,12 +67,12 @@ def refresh_curves(spark: SparkSession, batch: DataFrame, batch_id: str, catalog
         return None
     history_path = f"{table_path.rstrip('/')}/history"
     # Overwriting this batch's own partition keeps a replay from duplicating rows.
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .partitionBy("batch").parquet(history_path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(history_path))
     committed = done | {batch_id}
-    history = (spark.read.parquet(history_path)
-               .where(F.col("batch").cast("string").isin(sorted(committed)))
+    # The schema keeps ids such as "01" as text; Spark would read them as numbers.
+    history = (spark.read.schema(StructType([*batch.schema.fields, StructField("batch", StringType())]))
+               .parquet(history_path).where(F.col("batch").isin(sorted(committed)))
                .drop("batch"))
     touched = (C.counted_rows(batch, catalog).select("campaign").distinct())
     rebuilt = C.progress_curves(

@@ -2,9 +2,8 @@
 
 Lines arrive in load order. The daily totals keep the digital extract
 current: they are grouped by purchase day (not arrival day), so a line
-loaded days late still lands in its purchase date's group. A watermark on
-purchase time, wider than the longest known arrival delay, lets Spark drop
-the state of days that can no longer change.
+loaded late, however long after, still lands in its purchase date's group. The
+state is one row per group, as in the extract itself.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from rafflecast.streaming.upsert import read_partitioned, upsert_partitions
 EXTRACT_KEYS = ("product_id", "edition", "campaign", "sale_date")
 EXTRACT_COLUMNS = ("product_id", "edition", "campaign", "quantity", "revenue", "member_qty",
                    "sale_date")
-# Longest arrival delay of a purchase line, plus a margin.
-MAX_ARRIVAL_DELAY = "21 days"
 
 
 def event_time():
@@ -39,14 +36,12 @@ def purchase_stream(spark: SparkSession, source: str, files_per_trigger: int = 1
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 
-def streaming_daily_totals(lines: DataFrame, products: DataFrame,
-                           lateness: str = MAX_ARRIVAL_DELAY) -> DataFrame:
+def streaming_daily_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Running daily totals of tagged lines, keyed as the digital extract."""
-    tagged = (tag_prefix_filter(lines, products).withColumn("event_time", event_time())
-              .withWatermark("event_time", lateness))
+    tagged = tag_prefix_filter(lines, products)
     member = (F.col("channel") == F.lit(MEMBER_LABEL)) & F.col("office_id").isNotNull() \
         & (F.col("office_id") != F.lit(EXCLUDED_OFFICE))
-    agg = tagged.groupBy(F.window("event_time", "1 day").alias("day"),
+    agg = tagged.groupBy(F.to_date("purchased_at").alias("sale_date"),
                          F.col("product_type").alias("product_id"),
                          F.col("draw_no").alias("edition"), "campaign").agg(
         F.sum("quantity").alias("quantity"),
@@ -54,7 +49,7 @@ def streaming_daily_totals(lines: DataFrame, products: DataFrame,
         F.sum(F.when(member, F.col("quantity"))).alias("member_qty"))
     return agg.select("product_id", "edition", "campaign", "quantity",
                       F.col("revenue").cast(MONEY_SUM).alias("revenue"), "member_qty",
-                      F.to_date(F.col("day.start")).alias("sale_date"))
+                      "sale_date")
 
 
 def run_daily_totals(spark: SparkSession, source: str, products: DataFrame, table_path: str,

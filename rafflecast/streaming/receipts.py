@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rafflecast.operators.curves import catalog_by_name
 from rafflecast.schemas import TICKET_RECEIPTS
-from rafflecast.session import broadcast_if_small, materialize
+from rafflecast.session import materialize
 from rafflecast.streaming.upsert import read_partitioned, upsert_partitions
 
 FEED_COLUMNS = ("campaign_id", "campaign", "sale_date", "quantity")
@@ -45,7 +45,7 @@ def run_daily_tickets(spark: SparkSession, source: str, matched: DataFrame, cata
     counts = streaming_daily_tickets(receipt_stream(spark, source, files_per_trigger), lookup)
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        rows = batch.join(broadcast_if_small(ids), "campaign", "left")
+        rows = batch.join(ids, "campaign", "left")
         upsert_partitions(rows, table_path, ("campaign", "sale_date"), "sale_date")
 
     query = (counts.writeStream.outputMode("update").foreachBatch(sink)

@@ -19,7 +19,6 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
     after a failure gives the same table.
     """
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged = batch
     if has_data(spark, path):
         days = batch.select(partition).distinct()
@@ -28,7 +27,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: Sequence[str], partitio
         merged = kept.unionByName(batch)
     # Cut the lineage to the table before overwriting its partitions.
     merged = materialize(merged)
-    merged.write.mode("overwrite").partitionBy(partition).parquet(path)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str],

@@ -27,6 +27,11 @@ def sf001():
     return os.path.join(DATA_ROOT, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def smallest():
+    return os.path.join(DATA_ROOT, "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(DATA_ROOT, "odd")

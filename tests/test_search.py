@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rafflecast.operators import polyfit as PF
 from rafflecast.operators import search as S
+from rafflecast.plans import forecast
 
 
 def make_pool(spark, n_per=(30, 25), noise=0.01, seed=7, cubic=False):
@@ -28,10 +29,10 @@ def vander(x, deg):
 
 
 def test_grid_scores_match_lstsq(spark):
-    grid = S.SearchGrid(shares=(0.2, 0.14), seeds=(1, 2, 3), degrees=(1, 2, 3, 5, 8))
+    grid = S.SearchGrid(shares=(0.2, 0.14), seeds=(1, 2, 3), degrees=(1, 2, 3, 5, 8, 20, 25))
     pool = make_pool(spark)
     ranked = S.ranked_pool(pool, grid.seeds)
-    cands = S.score_candidates(S.candidate_systems(pool, ranked, grid), grid).toPandas()
+    cands = S.score_candidates(pool, grid).toPandas()
     p = pool.toPandas()
     r = ranked.toPandas()
     for (spec, seed, rnd), _ in cands.groupby(["spec_id", "seed", "round"]):
@@ -46,14 +47,13 @@ def test_grid_scores_match_lstsq(spark):
             got = cands[(cands.spec_id == spec) & (cands.seed == seed) & (cands["round"] == rnd)
                         & (cands.degree == deg)]
             assert got.test_rows.iloc[0] == t
-            assert got.r2.iloc[0] == pytest.approx(r2, abs=1e-7)
+            assert got.r2.iloc[0] == pytest.approx(r2, rel=1e-6, abs=1e-8)
     assert len(p) == 110
 
 
 def test_exact_cubic_recovered_and_high_degree_skipped(spark):
     pool = make_pool(spark, n_per=(6,), cubic=True)
-    distinct = pool.groupBy("spec_id").agg(F.count_distinct("x").alias("distinct_x"))
-    fits = PF.fit_pools(PF.moments(pool, ["spec_id"], 8).join(distinct, "spec_id"), [3, 6]).collect()
+    fits = PF.fit_pools(pool, [3, 6]).collect()
     by = {(r.spec_id, r.degree): r for r in fits}
     assert by[(1, 3)].coef == pytest.approx([0.1, 0.5, -0.3, 0.6], abs=1e-9)
     assert by[(1, 3)].sse == pytest.approx(0.0, abs=1e-12)
@@ -87,19 +87,50 @@ def test_early_stop_ignores_later_rounds_and_breaks_ties(spark):
 
 
 def test_r2_guards():
-    assert PF.r2_value(0.0, 1, 0.5, 0.25, False) is None
-    assert PF.r2_value(0.0, 3, 1.5, 0.75, True) == 1.0
-    assert PF.r2_value(0.1, 3, 1.5, 0.75, True) == 0.0
+    half = np.full(3, 0.5)
+    assert PF.r2_value(0.0, half[:1]) is None
+    assert PF.r2_value(0.0, half) == 1.0
+    assert PF.r2_value(0.1, half) == 0.0
 
 
 def test_finalists_give_the_same_winner_and_top_three(spark):
     grid = S.SearchGrid(shares=(0.2, 0.17, 0.14), seeds=(1, 2, 3, 4), degrees=tuple(range(1, 9)))
     pool = make_pool(spark, n_per=(14, 11), noise=0.05)
-    systems = S.candidate_systems(pool, S.ranked_pool(pool, grid.seeds), grid)
-    full = S.score_candidates(systems, grid)
-    kept = S.score_candidates(systems, grid, keep_top=grid.top_k)
+    full = S.score_candidates(pool, grid)
+    kept = S.score_candidates(pool, grid, keep_top=grid.top_k)
     assert kept.count() < full.count()
     assert sorted(S.early_stop_search(full, grid).collect()) == sorted(
         S.early_stop_search(kept, grid).collect())
     assert sorted(S.top_candidates(full, grid).collect()) == sorted(
         S.top_candidates(kept, grid).collect())
+
+
+def test_search_and_refit_match_direct_least_squares_on_the_tables(spark, smallest):
+    """Winning scores and refits of all degrees and shares, on pools of the forecast requests."""
+    run = forecast.ForecastRun(spark, smallest)
+    pools = {k: g for k, g in run.pool.toPandas().groupby("spec_id")}
+    ranks = run.ranked.toPandas().set_index(["spec_id", "seed"]).sort_index()
+    cands = run.candidates.sample(0.02, seed=4).toPandas()
+    assert set(cands.degree) == set(run.grid.degrees) and set(cands["round"]) == set(range(1, 8))
+    for c in cands.dropna(subset="r2").itertuples():
+        rows = ranks.loc[(c.spec_id, c.seed)]
+        test = rows["rank"] <= c.test_rows
+        beta = np.linalg.lstsq(vander(rows.x[~test], c.degree), rows.y[~test], rcond=1e-15)[0]
+        y = rows.y[test]
+        sse = ((y - vander(rows.x[test], c.degree) @ beta) ** 2).sum()
+        r2 = 1 - sse / ((y - y.mean()) ** 2).sum()
+        if r2 > -1000:
+            assert c.r2 == pytest.approx(r2, rel=1e-5, abs=1e-6)
+        else:  # no solver has correct digits where a fit swings that far between its points
+            assert c.r2 < -100
+    for m in run.models.collect():
+        rows = pools[m.spec_id]
+        rows = rows[(rows.campaign != m.left_campaign) | (rows.days_left != m.left_days_left)]
+        beta = np.linalg.lstsq(vander(rows.x, m.degree), rows.y, rcond=1e-15)[0]
+        grid = vander(np.linspace(0, 1, 50), m.degree)
+        assert grid @ np.array(m.cheb) == pytest.approx(grid @ beta, abs=1e-6)
+
+
+def test_inputs_outside_the_unit_range_raise():
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        PF.terms(np.array([0.5, 30.0]), 3)

@@ -47,7 +47,9 @@ def test_feed_csv_loader_quarantines_bad_fields(spark, scratch):
     assert rows[(128, 46155128)].channel == "Membresías"
     assert rows[(128, 46156128)].quantity is None and rows[(128, 46156128)].channel == " web"
     assert rows[(129, None)].sale_date is None
-    assert spark.read.parquet(quarantine).count() == 2
+    kept = {r.sale_date: r for r in spark.read.parquet(quarantine).collect()}
+    assert set(kept) == {"2026-05-14", "13/05/2026"}
+    assert (kept["2026-05-14"].campaign_id, kept["2026-05-14"].quantity) == ("128", "abc")
 
 
 def test_jdbc_ranges_return_each_sold_row_once(spark):

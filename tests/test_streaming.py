@@ -6,9 +6,12 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from rafflecast.operators import curves as C
 from rafflecast.operators import extracts as X
+from rafflecast.plans.curves import stacked_feeds
 from rafflecast.schemas import EXTRACT_PRODUCTS, ONLINE_PURCHASES
-from rafflecast.streaming.incremental import merge_loaded_days
+from rafflecast.sources.tables import Tables
+from rafflecast.streaming.incremental import merge_loaded_days, refresh_curves
 from rafflecast.streaming.purchases import run_daily_totals
 from tests.compare import normalize
 
@@ -60,3 +63,29 @@ def test_daily_merge_equals_batch_and_rerun_is_noop(spark, scratch):
     expected = normalize(batch_extract(spark).collect())
     assert normalize(out.collect()) == expected
     assert normalize(again.collect()) == expected
+
+
+def test_zero_padded_batch_ids_keep_their_history(spark, sf001, scratch):
+    tables = Tables(spark, sf001)
+    rows = stacked_feeds(tables)
+    early = F.col("sale_date") < "2025-01-01"
+    refresh_curves(spark, rows.where(early), "01", tables.raffle_editions, scratch)
+    out = refresh_curves(spark, rows.where(~early | early.isNull()), "02", tables.raffle_editions, scratch)
+    want = C.progress_curves(C.counted_rows(rows, tables.raffle_editions), tables.raffle_editions)
+    total = F.sum("quantity")
+    assert out.agg(total).first() == want.agg(total).first()
+
+
+def test_daily_totals_keep_calendar_days_in_any_time_zone(spark, sf001, scratch):
+    tables = Tables(spark, sf001)
+    source = f"{scratch}/lines"
+    tables.online_purchases.repartition(3).write.parquet(source)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        out = run_daily_totals(spark, source, tables.extract_products, f"{scratch}/table", f"{scratch}/log")
+        want = X.digital_sales_extract(X.tag_prefix_filter(tables.online_purchases, tables.extract_products))
+        columns = ["product_id", "edition", "campaign", "quantity", "sale_date"]
+        assert sorted(out.select(columns).collect(), key=str) == sorted(want.select(columns).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
