@@ -18,8 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rafflecast.llm.storage import prepare
 from rafflecast.llm.text_tasks import PairTable, text_chunks
-from rafflecast.session import ship_package
 
 #: How the published rank files split a text into pieces.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -178,13 +178,14 @@ class Codec:
             i = end[i]
         return np.array(ids, np.int32).tobytes()
 
-    def encode(self, texts, max_pieces: int = 120_000) -> Iterator[np.ndarray]:
-        """The ids of every text. Known pieces are kept until there are ``max_pieces``."""
-        known: dict[str, bytes] = {}
+    def encode(self, texts, known: dict[str, bytes] | None = None,
+               max_pieces: int = 120_000) -> Iterator[np.ndarray]:
+        """The ids of every text; ``known`` keeps encoded pieces until there are ``max_pieces``."""
+        known = {} if known is None else known
         for chunk in text_chunks(texts):
             found = [self.splitter.split(text) for text in chunk]
             if len(known) > max_pieces:
-                known = {}
+                known.clear()
             new = list({piece for pieces in found for piece in pieces if piece not in known})
             known.update(zip(new, self.encode_pieces([p.encode() for p in new]), strict=True))
             for pieces in found:
@@ -197,7 +198,7 @@ class Codec:
 
 def load_codec(spark: SparkSession, ranks_file: str):
     """Read a rank file once and send the codec to the executors."""
-    ship_package(spark)
+    prepare(spark)
     return spark.sparkContext.broadcast(Codec.from_file(ranks_file))
 
 
@@ -210,8 +211,9 @@ def encode_column(codec, text: Column) -> Column:
     """Token ids of a text column, as an array of integers (null text: no ids)."""
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, bytes] = {}
         for batch in batches:
-            yield _id_lists(list(codec.value.encode(value.as_py() for value in batch)))
+            yield _id_lists(list(codec.value.encode((value.as_py() for value in batch), known)))
     return encode(text)
 
 
@@ -230,8 +232,9 @@ def coded_column(codec, text: Column) -> Column:
     """A struct of the ``ids`` of a text column and the bytes ``decoded`` from them."""
     @F.arrow_udf("ids array<int>, decoded binary")
     def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[str, bytes] = {}
         for batch in batches:
-            ids = list(codec.value.encode(value.as_py() for value in batch))
+            ids = list(codec.value.encode((value.as_py() for value in batch), known))
             yield pa.StructArray.from_arrays(
                 [_id_lists(ids), pa.array(map(codec.value.decode, ids), pa.binary())],
                 ["ids", "decoded"])

@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rafflecast.llm.latent import latent_directions
+from rafflecast.llm.storage import prepare
 from rafflecast.llm.text_tasks import text_chunks
-from rafflecast.session import ship_package
 
 MIN_WORDS = 8
 #: Words of a window and of a passage, and the distance between windows.
@@ -155,7 +155,7 @@ def build_indexes(benchmark: DataFrame, rank: int = 80) -> Iterator[PassageIndex
 
 def leak_column(index: PassageIndex, docs: DataFrame, text: Column) -> Column:
     """Benchmark items that a text of ``docs`` holds: an array of ``item_id, share``."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(index)
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
 

@@ -18,8 +18,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rafflecast.llm.storage import prepare
 from rafflecast.llm.text_tasks import PairTable, WordTable, text_chunks
-from rafflecast.session import ship_package
 
 UNKNOWN = "und"
 
@@ -121,9 +121,12 @@ class LanguageModel:
             state = np.where(on, to, state)
         return count
 
-    def predict(self, texts) -> Iterator[tuple[str, float, float | None]]:
-        """Language, confidence from 0 to 1 and phrases per character of every text."""
-        table = WordTable(self.phrases)
+    def predict(self, texts, table: WordTable | None = None) -> Iterator[tuple]:
+        """Language, confidence from 0 to 1 and phrases per character of every text.
+
+        ``table``, a ``WordTable(model.phrases)``, keeps words over several calls.
+        """
+        table = table or WordTable(self.phrases)
         for chunk in text_chunks(texts):
             numbers, rows = table.lookup([_WORDS(text) for text in chunk])
             for words in numbers:
@@ -162,15 +165,16 @@ def fit(labelled: DataFrame, docs_per_language: int = 150,
 def language_column(model: LanguageModel, docs: DataFrame, text: Column) -> Column:
     """A struct of ``lang_pred``, ``score`` and ``phrase_rate`` for a text column of ``docs``."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)
     fields = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()),
                         ("phrase_rate", pa.float64())])
 
     @F.arrow_udf("lang_pred string, score double, phrase_rate double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = WordTable(shared.value.phrases)
         for batch in batches:
-            found = shared.value.predict(value.as_py() for value in batch)
+            found = shared.value.predict((value.as_py() for value in batch), table)
             yield pa.array([dict(zip(("lang_pred", "score", "phrase_rate"), x, strict=True))
                             for x in found], fields)
     return predict(text)

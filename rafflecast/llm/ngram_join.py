@@ -27,9 +27,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import ValueFilter, combined, small_batches, stored
+from rafflecast.llm.storage import ValueFilter, combined, prepare, stored
 from rafflecast.llm.text_tasks import WordTable, text_chunks
-from rafflecast.session import materialize, ship_package
+from rafflecast.session import materialize
 
 WORDS = 5
 #: Documents link when 100 * shared shingles >= SIMILARITY * all shingles of both.
@@ -47,10 +47,13 @@ def _hash_words(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def shingle_sets(texts, max_words: int = 120_000) -> Iterator[np.ndarray]:
-    """Sorted 64-bit hashes of the distinct shingles of every text."""
+def shingle_sets(texts, table: WordTable | None = None) -> Iterator[np.ndarray]:
+    """Sorted 64-bit hashes of the distinct shingles of every text.
+
+    ``table``, a ``WordTable(_hash_words)``, keeps words over several calls.
+    """
     factors = [np.uint64(pow(_FACTOR, k, 1 << 64)) for k in range(WORDS)]
-    table = WordTable(_hash_words, max_words)
+    table = table or WordTable(_hash_words)
     for chunk in text_chunks(texts):
         numbers, hashes = table.lookup([text.encode().translate(_LOWER).split() for text in chunk])
         for words in numbers:
@@ -109,8 +112,10 @@ def prefixes(docs: DataFrame) -> DataFrame:
             yield n, *digest, xxhash.xxh64_intdigest(first.tobytes(), n), first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(_hash_words)
         for batch in batches:
-            n, a, b, key, first = zip(*describe(shingle_sets(_texts(batch.column(1)))), strict=True)
+            sets = shingle_sets(_texts(batch.column(1)), table)
+            n, a, b, key, first = zip(*describe(sets), strict=True)
             ends = pa.array(np.cumsum([0, *map(len, first)]).astype(np.int32))
             yield pa.record_batch(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()),
@@ -125,12 +130,12 @@ def _similar(left: Column, right: Column) -> Column:
     """Whether two texts link. Rows in order of ``right`` hash each of its texts once."""
     @F.arrow_udf("boolean")
     def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last, known = None, np.empty(0, np.uint64)
+        last, known, table = None, np.empty(0, np.uint64), WordTable(_hash_words)
         for one, other in batches:
             out = []
-            for mine, text in zip(shingle_sets(_texts(one)), _texts(other), strict=True):
+            for mine, text in zip(shingle_sets(_texts(one), table), _texts(other), strict=True):
                 if text != last:
-                    last, known = text, next(shingle_sets([text]))
+                    last, known = text, next(shingle_sets([text], table))
                 shared = len(np.intersect1d(mine, known, assume_unique=True))
                 out.append(100 * shared >= SIMILARITY * (len(mine) + len(known) - shared))
             yield pa.array(out, pa.bool_())
@@ -166,12 +171,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def linked_documents(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links."""
-    ship_package(docs.sparkSession)
-    with small_batches(docs.sparkSession):
-        return _linked_documents(docs)
-
-
-def _linked_documents(docs: DataFrame) -> DataFrame:
+    prepare(docs.sparkSession)
     sets = stored(prefixes(docs))
     same_set = ["n_shingles", "set_a", "set_b"]
     # One class per distinct set, named by its smallest document; groups share size and prefix.

@@ -21,9 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import combined
+from rafflecast.llm.storage import combined, prepare
 from rafflecast.llm.text_tasks import WordTable, text_chunks
-from rafflecast.session import ship_package
 
 WORD_BITS, PAIR_BITS = 17, 20
 #: Words' worth of single-word odds in every estimate of a word after another.
@@ -34,9 +33,9 @@ def _numbers(words: list[str]) -> np.ndarray:
     return np.fromiter((zlib.crc32(w.encode()) >> 32 - WORD_BITS for w in words), np.int64, len(words))
 
 
-def word_numbers(texts) -> Iterator[tuple[int, np.ndarray]]:
+def word_numbers(texts, table: WordTable | None = None) -> Iterator[tuple[int, np.ndarray]]:
     """The half that every text belongs to, and vocabulary numbers of its lower-case words."""
-    table = WordTable(_numbers)
+    table = table or WordTable(_numbers)
     for chunk in text_chunks(texts):
         found, numbers = table.lookup([text.lower().split() for text in chunk])
         for text, words in zip(chunk, found, strict=True):
@@ -65,7 +64,7 @@ def count_words(docs: DataFrame) -> np.ndarray:
         if pending:
             total += np.bincount(np.concatenate(pending), minlength=2 * size)
         yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["n"])
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     counts = docs.select("text").mapInArrow(count, "n binary")
     return combined(counts, 2 * size, np.float32).reshape(2, size)
 
@@ -93,9 +92,10 @@ def difference_column(target: np.ndarray, background: np.ndarray, docs: DataFram
 
     @F.arrow_udf("n_words long, target_loss double, background_loss double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = WordTable(_numbers)
         for batch in batches:
             out = []
-            for half, words in word_numbers(value.as_py() for value in batch):
+            for half, words in word_numbers((value.as_py() for value in batch), table):
                 pairs = _pairs(words)
                 losses = [m.loss(words, pairs) if len(words) else None
                           for m in models.value[1 - half]]

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rafflecast.llm.latent import latent_directions
+from rafflecast.llm.storage import prepare
 from rafflecast.llm.text_tasks import WordTable, text_chunks
-from rafflecast.session import materialize, ship_package
+from rafflecast.session import materialize
 
 #: Surface forms are numbered by hash below this; number 0 means a repeated word.
 FORMS = 4096
@@ -36,9 +37,13 @@ def _form_numbers(words: list[str]) -> np.ndarray:
     return np.fromiter(map(number, words), np.int32, len(words))
 
 
-def form_counts(texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def form_table() -> WordTable:
+    """Memo of words' forms, for several calls of what takes one."""
+    return WordTable(_form_numbers)
+
+
+def form_counts(texts, table: WordTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct forms of every text and their damped counts."""
-    table = WordTable(_form_numbers)
     for chunk in text_chunks(texts):
         numbers, forms = table.lookup([text.split() for text in chunk])
         for words in numbers:
@@ -58,14 +63,14 @@ class NeighbourVotes:
         self._vectors, self._labels = vectors.astype(np.float32), labels.astype(np.float32)
         self._neighbours = min(neighbours, len(labels))
 
-    def project(self, texts) -> Iterator[np.ndarray]:
-        for terms, counts in form_counts(texts):
+    def project(self, texts, table: WordTable) -> Iterator[np.ndarray]:
+        for terms, counts in form_counts(texts, table):
             vector = counts.astype(np.float32) @ self._weights[terms]
             yield vector / max(float(np.linalg.norm(vector)), 1e-12)
 
-    def scores(self, texts, block: int = 500) -> Iterator[float]:
+    def scores(self, texts, table: WordTable, block: int = 500) -> Iterator[float]:
         rows: list[np.ndarray] = []
-        for row in self.project(texts):
+        for row in self.project(texts, table):
             rows.append(row)
             if len(rows) == block:
                 yield from self._vote(np.array(rows))
@@ -88,7 +93,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, rank: int
         neighbours: int = 25) -> NeighbourVotes:
     """Learn from about ``sample_rows`` rows of ``labels`` (doc_id, quality), drawn by a hash."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
     share = min(1.0, sample_rows / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
@@ -96,9 +101,10 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, rank: int
 
     @F.arrow_udf("terms array<int>, weights array<double>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = form_table()
         for batch in batches:
             yield pa.array([{"terms": t, "weights": w} for t, w
-                            in form_counts(value.as_py() for value in batch)], kind)
+                            in form_counts((value.as_py() for value in batch), table)], kind)
 
     # The sample has a bounded number of short rows, so the texts need no shuffle.
     rows = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -125,6 +131,8 @@ def score_column(model: NeighbourVotes, docs: DataFrame, text: Column) -> Column
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = form_table()
         for batch in batches:
-            yield pa.array(list(shared.value.scores(value.as_py() for value in batch)), pa.float64())
+            found = shared.value.scores((value.as_py() for value in batch), table)
+            yield pa.array(list(found), pa.float64())
     return score(text)

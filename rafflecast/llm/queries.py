@@ -19,8 +19,7 @@ from rafflecast.llm import (
     secret_scan,
     warc,
 )
-from rafflecast.llm.storage import ValueFilter
-from rafflecast.session import ship_package
+from rafflecast.llm.storage import ValueFilter, prepare
 
 #: Key of the pseudonyms where the caller names none; pass a secret one for data that leaves.
 DEFAULT_KEY = "rafflecast"
@@ -115,7 +114,7 @@ def document_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much closer every document is to those labelled good than to all documents."""
     docs = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    ship_package(spark)
+    prepare(spark)
     # The filter keeps most other texts out of the shuffle of the join.
     chosen = docs.where(ValueFilter(good, 24).column(F.col("doc_id"))).join(good, "doc_id", "left_semi")
     return perplexity.score_documents(docs, chosen)

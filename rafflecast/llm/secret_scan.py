@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.session import ship_package
+from rafflecast.llm.storage import prepare
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "pem_key", "der_key", "ssh_key", "signed_token")
@@ -156,7 +156,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
 
 def secrets_column(docs: DataFrame, text: Column) -> Column:
     """Array of structs ``kind, start, end`` for a text column of ``docs``."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
                                ("end", pa.int64())]))
 
@@ -180,7 +180,7 @@ def redact(text: str | None, mark: str) -> str | None:
 
 def redacted_column(docs: DataFrame, text: Column, mark: str) -> Column:
     """A text column of ``docs`` without its secrets (null stays null)."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.arrow_udf("string")
     def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

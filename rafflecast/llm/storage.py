@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rafflecast.session import shared_path
+from rafflecast.session import shared_path, ship_package
 
 
-@contextmanager
-def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
-    """Send texts to Python in smaller batches for the jobs that run inside, to save memory."""
+#: Spark's default limit of bytes per Arrow batch, and the one for whole texts.
+_BATCH_BYTES, _TEXT_BATCH_BYTES = "67108864b", "4m"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for tasks on whole texts.
+
+    Ships this package to the executors. Unless the session has its own limit, texts go to
+    Python in small batches: several copies of a batch are in memory at once.
+    """
+    ship_package(spark)
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, size)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    if spark.conf.get(name) == _BATCH_BYTES:
+        spark.conf.set(name, _TEXT_BATCH_BYTES)
 
 
 def stored(df: DataFrame) -> DataFrame:

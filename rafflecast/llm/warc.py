@@ -22,8 +22,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import stored
-from rafflecast.session import shared_path, ship_package
+from rafflecast.llm.storage import prepare, stored
+from rafflecast.session import shared_path
 
 #: Compressed bytes after which a task begins another archive.
 ARCHIVE_BYTES = 64_000_000
@@ -93,7 +93,7 @@ class _Writer:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for each row (page_id, url, html); the manifest: archive, start, size."""
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _Writer(folder)
