@@ -1,9 +1,9 @@
-"""Least-squares polynomial fits for many pools at once, by orthogonal factorisation.
+"""Least-squares polynomial fits for many pools at once.
 
 Each group of rows is one request's pool: its size follows the listed campaigns and their
-selling days. The Chebyshev terms of its points are factorised once (QR), which serves
-every degree: the fit of degree d uses the leading d + 1 columns. Working on the points
-keeps the accuracy that sums of products lose at high degrees.
+selling days. A fit builds polynomials that are orthogonal on its points, one degree after
+the other, which serves every degree at once. Other points are evaluated by the same steps,
+so high degrees keep the digits that powers or fixed bases lose on evenly spaced points.
 """
 
 from __future__ import annotations
@@ -21,31 +21,54 @@ from rafflecast.session import ship_package
 MAX_DEGREE = 49
 
 
-def terms(x: np.ndarray, degree: int) -> np.ndarray:
-    """Chebyshev terms T_0..T_degree of 2x - 1, one row per point; x must lie in 0..1."""
+def centred(x: np.ndarray) -> np.ndarray:
+    """2x - 1 for model inputs, which must lie in 0..1."""
     if len(x) and not (-1e-9 <= x.min() and x.max() <= 1 + 1e-9):
         raise ValueError("model inputs must lie between 0 and 1")
-    return np.polynomial.chebyshev.chebvander(2 * np.clip(x, 0, 1) - 1, degree)
+    return 2 * np.clip(x, 0, 1) - 1
 
 
 class Fits:
     """Fits of every degree up to ``top`` (at most the distinct x less one) to points."""
 
-    def __init__(self, rows: np.ndarray, x: np.ndarray, y: np.ndarray, top: int):
+    def __init__(self, x: np.ndarray, y: np.ndarray, top: int):
         self.top = min(top, len(np.unique(x)) - 1)
-        if self.top >= 0:
-            q, self._r = np.linalg.qr(rows[:, :self.top + 1])
-            self._c = q.T @ y
+        if self.top < 0:
+            return
+        u = centred(x)
+        basis = np.empty((self.top + 1, len(u)))
+        basis[0] = self._level = 1 / np.sqrt(len(u))
+        self._steps = []
+        for k in range(self.top):
+            new, known = u * basis[k], basis[:k + 1]
+            overlap = known @ new
+            new -= overlap @ known
+            rest = known @ new  # what rounding left over
+            new -= rest @ known
+            length = np.sqrt(new @ new)
+            self._steps.append((overlap + rest, length))
+            basis[k + 1] = new / length
+        self._weights = basis @ y
+
+    def values(self, x: np.ndarray) -> np.ndarray:
+        """The fit of each degree 0 to ``top`` (rows) at points x."""
+        if self.top < 0:
+            return np.empty((0, len(x)))
+        u = centred(x)
+        basis = np.empty((self.top + 1, len(u)))
+        basis[0] = self._level
+        for k, (overlap, length) in enumerate(self._steps):
+            basis[k + 1] = (u * basis[k] - overlap @ basis[:k + 1]) / length
+        return np.cumsum(self._weights[:, None] * basis, axis=0)
 
     def coefficients(self, degree: int) -> np.ndarray:
-        return np.linalg.solve(self._r[:degree + 1, :degree + 1], self._c[:degree + 1])
+        """Chebyshev coefficients, on 2x - 1, of the fit of one degree."""
+        return np.polynomial.chebyshev.chebinterpolate(
+            lambda u: self.values((u + 1) / 2)[degree], degree)
 
-    def squared_errors(self, rows: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """Sum of squared errors on other points, for degrees 0 to ``top``."""
-        if self.top < 0:
-            return np.empty(0)
-        parts = np.linalg.solve(self._r.T, rows[:, :self.top + 1].T).T * self._c
-        return ((np.cumsum(parts, axis=1) - y[:, None]) ** 2).sum(axis=0)
+    def squared_errors(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Sum of squared errors on points, for degrees 0 to ``top``."""
+        return ((self.values(x) - y) ** 2).sum(axis=1)
 
 
 def r2_value(sse: float, y: np.ndarray) -> float | None:
@@ -85,9 +108,8 @@ def fit_pools(pool: DataFrame, degrees: Sequence[int]) -> DataFrame:
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
-        rows = terms(x, degrees[-1])
-        fits = Fits(rows, x, y, degrees[-1])
-        errors = fits.squared_errors(rows, y)
+        fits = Fits(x, y, degrees[-1])
+        errors = fits.squared_errors(x, y)
         head, out = (pdf["spec_id"].iloc[0], len(x), len(np.unique(x))), []
         for d in degrees:
             fit = [None] * 4

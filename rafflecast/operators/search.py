@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from rafflecast.operators.polyfit import MAX_DEGREE, Fits, cheb_to_monomial, r2_value, terms
+from rafflecast.operators.polyfit import MAX_DEGREE, Fits, cheb_to_monomial, r2_value
 from rafflecast.session import ship_package
 
 
@@ -89,14 +89,14 @@ def score_candidates(pool: DataFrame, grid: SearchGrid, keep_top: int | None = N
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         x, y = pdf["x"].to_numpy(float), pdf["y"].to_numpy(float)
-        rows, hashes = terms(x, top), np.stack(pdf["hashes"].to_numpy())
+        hashes = np.stack(pdf["hashes"].to_numpy())
         out = []
         for k, seed in enumerate(blocks[pdf["block"].iloc[0]]):
             order = np.lexsort((y, x, hashes[:, k]))
             for round_, share in enumerate(grid.shares, 1):
                 n_test = math.ceil(float(share) * len(x))
                 test, train = order[:n_test], order[n_test:]
-                errors = Fits(rows[train], x[train], y[train], top).squared_errors(rows[test], y[test])
+                errors = Fits(x[train], y[train], top).squared_errors(x[test], y[test])
                 scored = []
                 for d in degrees:
                     r2 = r2_value(errors[d], y[test]) if d < len(errors) else None
@@ -175,7 +175,7 @@ def refit_best(pool: DataFrame, winners: DataFrame) -> DataFrame:
         left, rest = pdf.iloc[0], pdf.iloc[1:]
         x, y = rest["x"].to_numpy(float), rest["y"].to_numpy(float)
         degree = int(left["degree"])
-        fits = Fits(terms(x, degree), x, y, degree)
+        fits = Fits(x, y, degree)
         beta = fits.coefficients(fits.top) if fits.top >= 0 else np.zeros(1)
         beta = np.append(beta, np.zeros(degree + 1 - len(beta)))
         return pd.DataFrame([(left["spec_id"], left["seed"], degree, len(rest), left["campaign"],

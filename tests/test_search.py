@@ -1,6 +1,7 @@
 """Model search against brute-force NumPy least squares on made-up pools."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -105,6 +106,22 @@ def test_finalists_give_the_same_winner_and_top_three(spark):
         S.top_candidates(kept, grid).collect())
 
 
+def extended_fit(x, y, degree, at):
+    """The least-squares fit at other points, solved in extended precision.
+
+    Points are followed by the places to evaluate; only the points (``n``) count in products.
+    """
+    n, u = len(x), 2 * np.concatenate([x, at]).astype(np.longdouble) - 1
+    q = np.ones((degree + 1, len(u)), np.longdouble)
+    for k in range(degree + 1):
+        if k:
+            q[k] = u * q[k - 1]
+        for done in [*q[:k], *q[:k]]:
+            q[k] -= (done[:n] @ q[k, :n]) * done
+        q[k] /= np.sqrt(q[k, :n] @ q[k, :n])
+    return ((q[:, :n] @ np.asarray(y, np.longdouble)) @ q[:, n:]).astype(float)
+
+
 def test_search_and_refit_match_direct_least_squares_on_the_tables(spark, smallest):
     """Winning scores and refits of all degrees and shares, on pools of the forecast requests."""
     run = forecast.ForecastRun(spark, smallest)
@@ -115,22 +132,41 @@ def test_search_and_refit_match_direct_least_squares_on_the_tables(spark, smalle
     for c in cands.dropna(subset="r2").itertuples():
         rows = ranks.loc[(c.spec_id, c.seed)]
         test = rows["rank"] <= c.test_rows
-        beta = np.linalg.lstsq(vander(rows.x[~test], c.degree), rows.y[~test], rcond=1e-15)[0]
         y = rows.y[test]
-        sse = ((y - vander(rows.x[test], c.degree) @ beta) ** 2).sum()
+        sse = ((y - extended_fit(rows.x[~test], rows.y[~test], c.degree, rows.x[test])) ** 2).sum()
         r2 = 1 - sse / ((y - y.mean()) ** 2).sum()
         if r2 > -1000:
-            assert c.r2 == pytest.approx(r2, rel=1e-5, abs=1e-6)
+            assert c.r2 == pytest.approx(r2, rel=1e-6, abs=1e-8)
         else:  # no solver has correct digits where a fit swings that far between its points
             assert c.r2 < -100
     for m in run.models.collect():
         rows = pools[m.spec_id]
         rows = rows[(rows.campaign != m.left_campaign) | (rows.days_left != m.left_days_left)]
-        beta = np.linalg.lstsq(vander(rows.x, m.degree), rows.y, rcond=1e-15)[0]
-        grid = vander(np.linspace(0, 1, 50), m.degree)
-        assert grid @ np.array(m.cheb) == pytest.approx(grid @ beta, abs=1e-6)
+        at = np.linspace(0, 1, 50)
+        assert vander(at, m.degree) @ np.array(m.cheb) == pytest.approx(
+            extended_fit(rows.x, rows.y, m.degree, at), abs=1e-8)
+
+
+def test_high_degree_fit_matches_rational_arithmetic():
+    """Normal equations solved without rounding, where fixed bases lose most digits."""
+    rng = np.random.default_rng(3)
+    x = np.delete(np.arange(65) / 64, rng.choice(65, 25, replace=False))
+    y = np.round(2 ** 12 * (np.sqrt(x) + 0.01 * rng.standard_normal(len(x)))) / 2 ** 12
+    at, degree = np.arange(17) / 16, 30
+    exact_x, exact_y = [Fraction(v) for v in x.tolist()], [Fraction(v) for v in y.tolist()]
+    sums = [sum(v ** k for v in exact_x) for k in range(2 * degree + 1)]
+    rows = [[*sums[i:i + degree + 1], sum(v ** i * w for v, w in zip(exact_x, exact_y, strict=True))]
+            for i in range(degree + 1)]
+    for i in range(degree + 1):
+        rows[i] = [v / rows[i][i] for v in rows[i]]
+        for j in range(degree + 1):
+            if j != i:
+                rows[j] = [a - rows[j][i] * b for a, b in zip(rows[j], rows[i], strict=True)]
+    expected = [float(sum(row[-1] * Fraction(v) ** k for k, row in enumerate(rows))) for v in at.tolist()]
+    assert PF.Fits(x, y, degree).values(at)[degree] == pytest.approx(expected, rel=1e-8, abs=1e-8)
+    assert extended_fit(x, y, degree, at) == pytest.approx(expected, rel=1e-11, abs=1e-11)
 
 
 def test_inputs_outside_the_unit_range_raise():
     with pytest.raises(ValueError, match="between 0 and 1"):
-        PF.terms(np.array([0.5, 30.0]), 3)
+        PF.Fits(np.array([0.5, 30.0]), np.array([0.1, 0.2]), 1)
