@@ -67,7 +67,7 @@ def training_set(requests: DataFrame, stats: DataFrame, curves: DataFrame,
         .join(stats.select("spec_id", "latest_day"), "spec_id", "left")
     pool = (members.join(req, "spec_id")
             .join(curves.select("curve_set", "campaign", "days_left",
-                                F.col(x).alias("x"), F.col(y).alias("y")),
+                                F.col(x).cast("double").alias("x"), F.col(y).alias("y")),
                   ["curve_set", "campaign"], "inner"))
     latest = (F.col("campaign") == F.col("target")) & (F.col("days_left") == F.col("latest_day"))
     return (pool.where(~F.coalesce(latest, F.lit(False)))

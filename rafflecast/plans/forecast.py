@@ -34,8 +34,12 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, tables_dir: str, feed: str | None = None,
                  grid: S.SearchGrid | None = None, requests: DataFrame | None = None,
                  curves: DataFrame | None = None, exclude: DataFrame | None = None,
-                 ignored_reasons: tuple[str, ...] = ()):
+                 ignored_reasons: tuple[str, ...] = (), x: str = R.DEFAULT_X, y: str = R.DEFAULT_Y):
+        if x not in (R.DEFAULT_X, "days_left"):
+            raise ValueError(f"{x} isn't known for days to come; use {R.DEFAULT_X} or days_left")
         self.spark = spark
+        # Curve columns that models take as input and estimate.
+        self.x, self.y = x, y
         self.ignored_reasons = ignored_reasons
         # Extra (spec_id, campaign, days_left) points to leave out of the pools.
         self.exclude = exclude
@@ -67,7 +71,7 @@ class ForecastRun:
 
     @cached_property
     def pool(self) -> DataFrame:
-        pool = R.training_set(self.requests, self.stats, self.curves)
+        pool = R.training_set(self.requests, self.stats, self.curves, self.x, self.y)
         if self.exclude is not None:
             pool = pool.join(self.exclude, ["spec_id", "campaign", "days_left"], "left_anti")
         return materialize(pool)
@@ -79,7 +83,23 @@ class ForecastRun:
     @cached_property
     def searched(self) -> DataFrame:
         """The pooled points of the requests that can be forecast."""
-        return self.pool.join(self.valid_ids(), "spec_id", "left_semi")
+        return self.scaled(self.pool.join(self.valid_ids(), "spec_id", "left_semi"))
+
+    def scaled(self, points: DataFrame) -> DataFrame:
+        """Points with x brought to the 0..1 that models work on; time shares are there already."""
+        if self.x == R.DEFAULT_X:
+            return points
+        longest = (self.pool.select("spec_id", "x").union(self.horizon.select("spec_id", "horizon"))
+                   .groupBy("spec_id").agg(F.max("x").alias("longest")))
+        return points.join(longest, "spec_id").withColumn("x", F.col("x") / F.col("longest")).drop("longest")
+
+    def estimated_progress(self) -> DataFrame:
+        """``x`` and the model's ``est_progress`` for each day ahead of the valid requests."""
+        days = self.grid_days.join(self.valid_ids(), "spec_id", "left_semi")
+        if self.x != R.DEFAULT_X:
+            days = days.withColumn("x", F.col(self.x).cast("double"))
+        shares = FC.predict(self.scaled(days), self.models, out="est_progress")
+        return days.join(shares.drop("x"), ["spec_id", "days_left"])
 
     @cached_property
     def ranked(self) -> DataFrame:
@@ -309,6 +329,20 @@ def forecast_membership(spark: SparkSession, tables_dir: str,
     return run.forecast(memberships=True)
 
 
+def forecast_chosen_columns(spark: SparkSession, tables_dir: str,
+                            grid: S.SearchGrid | None = None) -> DataFrame:
+    """Total progress, memberships included, forecast by elapsed time and by days left."""
+    elapsed = ForecastRun(spark, tables_dir, grid=grid, y="total_progress")
+    countdown = ForecastRun(spark, tables_dir, grid=grid, curves=elapsed.curves, x="days_left",
+                            y="total_progress")
+    rows = [run.estimated_progress().withColumn("run", F.lit(name))
+            for name, run in (("elapsed", elapsed), ("countdown", countdown))]
+    capacity = elapsed.requests.select("spec_id", "capacity")
+    return rows[0].unionByName(rows[1]).join(capacity, "spec_id").select(
+        "spec_id", "run", "days_left", "x", "est_progress",
+        (F.col("est_progress") * F.col("capacity")).alias("est_cum"))
+
+
 def publishable(forecasts: DataFrame) -> DataFrame:
     """Forecast rows in the published table's column order and types."""
     return forecasts.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
