@@ -1,8 +1,9 @@
 """Format-preserving pseudonyms for personal data in texts, as SQL expressions.
 
 Each value that passes its check is replaced by a keyed permutation of itself within its
-format: card numbers (Luhn digit valid before and after), social security numbers, phone
-numbers, IPv4 addresses, dates from 1900 to 2099, and the local part of mail addresses.
+format: card numbers (Luhn digit valid before and after), IBANs (check digits likewise),
+social security numbers, phone numbers, IPv4 addresses, dates from 1900 to 2099, and the
+local part of mail addresses. Dates are read day first, or month first where that fails.
 The permutations are Feistel networks with SHA-256 rounds, so equal values stay equal in
 all documents, different ones stay different, and only the key links them to the original.
 
@@ -21,13 +22,32 @@ ROUNDS = 8
 _START, _END = r"(?<![A-Za-z0-9_])", r"(?![A-Za-z0-9_])"
 MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
-ISO_DATE = r"\d{4}-\d{2}-\d{2}"
-DAY_DATE = r"\d{2}[/.]\d{2}[/.]\d{4}"
+ISO_DATE = r"\d{4}-\d{1,2}-\d{1,2}"
+DAY_DATE = r"\d{1,2}[/.]\d{1,2}[/.]\d{4}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}"
+CARD = r"(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})"
 PHONE = (r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}"
          r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}|\d{3}[ .-]\d{3}[ .-]\d{4}")
-_ANY = f"{_START}(?:{'|'.join((MAIL, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, CARD, PHONE))}){_END}"
+
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    last = f" [A-Z0-9]{{{rest}}}" if rest else ""
+    return (f"(?:{countries.replace(' ', '|')})\\d\\d"
+            f"(?:[A-Z0-9]{{{length - 4}}}|(?: [A-Z0-9]{{4}}){{{groups}}}{last})")
+
+
+IBAN = f"(?:{'|'.join(_iban_pattern(*x) for x in IBAN_COUNTRIES.items())})"
+_ANY = f"{_START}(?:{'|'.join((MAIL, IBAN, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, CARD, PHONE))}){_END}"
 
 #: Days from 1900-01-01 to 2099-12-31, as a product for the two halves of the network.
 _YEARS = (17, 4297)
@@ -116,12 +136,63 @@ def _address(value: Column, key: str) -> Column:
                                      for s in (24, 16, 8, 0)])))
 
 
-def _date(value: Column, form: str, key: str) -> Column:
-    first = F.lit("1900-01-01").cast("date")
-    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first)
-    return let(day, lambda d: F.when(d.between(0, _YEARS[0] * _YEARS[1] - 1), F.date_format(
-        F.date_add(first, permute_number(d, _YEARS, key, "date").cast("int")), form))
-        .otherwise(value))
+def _iban(value: Column, key: str) -> Column:
+    """The pseudonym of a valid IBAN in the same country, or the value if its check digits are wrong."""
+    def remainder(account: Column, check: Column) -> Column:
+        """What 97 leaves of the account, country and check digits, with letters as 10 to 35."""
+        signs = F.split(F.regexp_replace(F.concat(account, F.substring(value, 1, 2), check), " ", ""), "")
+        return F.aggregate(signs, F.lit(0), lambda total, c: F.when(
+            c.between("0", "9"), total * 10 + F.ascii(c) - ord("0"))
+            .otherwise(total * 100 + F.ascii(c) - ord("A") + 10) % 97)
+
+    account = F.substring(value, F.lit(5), F.length(value))
+    return F.when(remainder(account, F.substring(value, 3, 2)) == 1, let(
+        permute_characters(account, key, "iban"),
+        lambda a: F.concat(F.substring(value, 1, 2), F.lpad(
+            (98 - remainder(a, F.lit("00"))).cast("string"), 2, "0"), a))).otherwise(value)
+
+
+def _date(value: Column, key: str) -> Column:
+    """The pseudonym of a date, with its order, separators and padding, or the value if it is none."""
+    first, days = F.lit("1900-01-01").cast("date"), _YEARS[0] * _YEARS[1]
+
+    def number(year: Column, month: Column, day: Column) -> Column:
+        """Days since 1900, or null."""
+        text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
+        n = F.datediff(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"), first)
+        return F.when(n.between(0, days - 1), n)
+
+    def moved(n: Column) -> Column:
+        return permute_number(n, _YEARS, key, "date").cast("int")
+
+    def late(n: Column) -> Column:
+        return F.dayofmonth(F.date_add(first, n)) > 12
+
+    def moved_late(n: Column) -> Column:
+        """A permutation of the dates after the 12th, which alone are surely month first.
+
+        It moves on until it meets one; so many moves in a row never miss them all.
+        """
+        return F.aggregate(F.sequence(F.lit(1), F.lit(60)), moved(n),
+                           lambda m, _: F.when(late(m), m).otherwise(moved(m)))
+
+    def written(n: Column, order: str) -> Column:
+        padded = ~value.rlike(r"(^|\D)\d(\D|$)")
+        parts = {"y": "yyyy", "m": "MM", "d": "dd"}
+        marks = F.split(F.regexp_replace(value, r"\d+", "#"), "#")
+        text = [F.date_format(F.date_add(first, n), parts[x]) for x in order]
+        text = [F.when(padded, t).otherwise(F.regexp_replace(t, "^0", "")) for t in text]
+        return F.concat(text[0], marks[1], text[1], marks[2], text[2])
+
+    def replaced(p: Column) -> Column:
+        by_day = let(number(p[2], p[1], p[0]), lambda n: F.when(
+            n.isNotNull(), let(moved(n), lambda m: written(m, "dmy"))))
+        by_month = let(number(p[2], p[0], p[1]), lambda n: F.when(
+            n.isNotNull(), let(moved_late(n), lambda m: written(m, "mdy"))))
+        by_year = let(number(p[0], p[1], p[2]), lambda n: F.when(
+            n.isNotNull(), let(moved(n), lambda m: written(m, "ymd"))))
+        return F.when(F.length(p[0]) == 4, by_year).otherwise(F.coalesce(by_day, by_month))
+    return F.coalesce(let(F.split(value, "[-/.]"), replaced), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -132,10 +203,9 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(at > 0, F.concat(permute_characters(F.substring(value, F.lit(1), at - 1), key, "mail"),
                                 F.substring(value, at, F.length(value))))
+        .when(value.rlike("^[A-Z]"), _iban(value, key))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
-        .when(value.rlike(f"^{ISO_DATE}$"), _date(value, "yyyy-MM-dd", key))
-        .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), _date(value, "dd/MM/yyyy", key))
-        .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), _date(value, "dd.MM.yyyy", key))
+        .when(value.rlike(f"^(?:{ISO_DATE}|{DAY_DATE})$"), _date(value, key))
         .when(value.rlike(f"^{SOCIAL}$"),
               F.when(social, permute_characters(value, key, "social")).otherwise(value))
         .when(value.rlike(f"^{CARD}$"), _card(value, key))

@@ -137,6 +137,33 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [out[i] for i in (5, 6, 7)] == [None, "", "none"]
 
 
+def test_pseudonyms_of_other_spellings(spark):
+    # Made-up personal data.
+    valid = ["12/25/1990", "1/2/1990", "25.7.1990", "2001-2-3", "3782 822463 10005", "3782-822463-10005",
+             "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]
+    wrong = ["13/25/1990", "31.2.1990", "3782 822463 10006", "DE88 3704 0044 0532 0130 00"]
+    texts = [f"on {value} PAID" for value in valid + wrong]
+    rows = documents(spark, texts).select("doc_id", pseudonyms.pseudonymise(F.col("text"), "key").alias("t"))
+    out = [r.t[3:-5] for r in sorted(rows.collect())]
+    assert out[len(valid):] == wrong
+    for old, new in zip(valid, out):
+        assert new != old
+        assert re.sub(r"\w+", "", new) == re.sub(r"\w+", "", old)
+    month, day, year = map(int, out[0].split("/"))
+    assert month <= 12 < day <= 31 and 1900 <= year < 2100
+    for new in out[6:9]:
+        plain = new.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_month_first_dates_stay_different(spark):
+    days = spark.range(400).selectExpr("date_add(date'1990-01-01', int(id)) AS d").where("day(d) > 12")
+    texts = days.select(F.date_format("d", "MM/dd/yyyy").alias("t"))
+    out = [r[0] for r in texts.select(pseudonyms.pseudonymise(F.col("t"), "key")).collect()]
+    assert len(set(out)) == len(out)
+    assert all(int(text[3:5]) > 12 for text in out)
+
+
 def test_number_permutation_is_one_to_one(spark):
     out = spark.range(17 * 40).select(pseudonyms.permute_number(F.col("id"), (17, 40), "k", "t"))
     assert sorted(r[0] for r in out.collect()) == list(range(17 * 40))
