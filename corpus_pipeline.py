@@ -30,10 +30,17 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_family(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate component, and all others as they are."""
-    linked = ngram_join.linked_documents(docs)
-    dropped = linked.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate component: the one with the smallest doc_id.
+
+    Rows are told apart by a stored key of their own, since a doc_id may be null or repeated.
+    """
+    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
+    linked = ngram_join.linked_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    kept = (keyed.select("row_key", "doc_id")
+            .join(linked.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
+            .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
