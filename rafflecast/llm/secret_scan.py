@@ -30,7 +30,11 @@ _ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*)-----END \1-----")
+_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[^-]|-(?!----))*+)-----END \1-----")
+#: How a key file looks inside JSON or source code: escaped characters, and strings joined line by line.
+_ESCAPED = re.compile(r"\\+(?:u([0-9a-fA-F]{4})|([rnt])|(?=[/\s]))")
+_JOINED = re.compile(r"""["'`]\s*[+.,]?\s*["'`]""")
+_KEY_HEADER = re.compile(r"^[ \t]*([A-Za-z][A-Za-z0-9-]*):[ \t]*(.*?)[ \t\r]*$", re.MULTILINE)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2})+")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
@@ -51,6 +55,9 @@ SIGNATURE_BYTES = {
     **dict.fromkeys(("RS256", "RS384", "RS512", "PS256", "PS384", "PS512"), {256, 384, 512}),
 }
 
+#: Starts of the object identifiers of password-based encryption: PKCS #5 and PKCS #12.
+_ENCRYPTIONS = bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01")
+
 _SEQUENCE, _INTEGER, _OCTETS, _OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 
 
@@ -82,13 +89,17 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_private_key(data: bytes | None) -> bool:
-    """Whether the bytes are a private key: PKCS #1, SEC 1, or PKCS #8 of a known algorithm."""
+    """Whether the bytes are a private key: PKCS #1, SEC 1, or PKCS #8, plain or encrypted."""
     if not data or data[0] != _SEQUENCE:
         return False
     outer = _der_items(data)
     if not outer or len(outer) != 1 or not (inner := _der_items(outer[0][1])):
         return False
     tags = [tag for tag, _ in inner]
+    if tags == [_SEQUENCE, _OCTETS]:
+        method = _der_items(inner[0][1])
+        return bool(method and method[0][0] == _OBJECT_ID and method[0][1].startswith(_ENCRYPTIONS)
+                    and inner[1][1])
     if tags[0] != _INTEGER:
         return False
     if len(tags) >= 9 and set(tags[:9]) == {_INTEGER}:
@@ -119,6 +130,23 @@ def is_ssh_private_key(data: bytes | None) -> bool:
     return keys >= 1 and at == len(data)
 
 
+def is_key_file_body(body: str) -> bool:
+    """Whether the part between a key file's first and last line holds a private key.
+
+    Its lines may be escaped or joined as in source code. Headers may name an encryption;
+    the data is then unreadable, but has to fill whole blocks of the cipher.
+    """
+    body = _ESCAPED.sub(lambda m: chr(int(m[1], 16)) if m[1] else "\n" if m[2] else "", body)
+    body = _JOINED.sub("", body)
+    headers = dict(_KEY_HEADER.findall(body))
+    data = _from_base64("".join(_KEY_HEADER.sub("", body).split()))
+    if "ENCRYPTED" in headers.get("Proc-Type", ""):
+        _, _, start = headers.get("DEK-Info", "").partition(",")
+        block = len(start.strip()) // 2
+        return bool(data) and block in (8, 16) and len(data) % block == 0
+    return is_der_private_key(data) or is_ssh_private_key(data)
+
+
 def is_signed_token(text: str) -> bool:
     """Whether header, claims and signature of a signed web token hold together."""
     header, claims, signature = map(_from_base64, text.split("."))
@@ -140,8 +168,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     for m in _PEM.finditer(text):
-        data = _from_base64("".join(m[2].split()))
-        if is_der_private_key(data) or is_ssh_private_key(data):
+        if is_key_file_body(m[2]):
             found.append(("pem_key", *m.span()))
     for m in _BASE64.finditer(text):
         data = bytes.fromhex(m[0]) if _HEX_BYTES.fullmatch(m[0]) else _from_base64(m[0])

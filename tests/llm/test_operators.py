@@ -1,6 +1,8 @@
 """Corpus operators on small rows that the tests make up: copies, nulls, empty and odd texts."""
 
+import base64
 import hashlib
+import json
 import os
 import random
 import re
@@ -120,6 +122,23 @@ def test_secrets_plain_and_decoded():
     assert secret_scan.find_secrets("ſecret=abcdefgh1") == []
 
 
+def test_key_files_inside_source_text_and_encrypted():
+    # All keys here are made up for the test.
+    def key_file(data, kind="", head=""):
+        body = base64.encodebytes(data).decode()
+        return f"-----BEGIN {kind}PRIVATE KEY-----\n{head}{body}-----END {kind}PRIVATE KEY-----"
+    plain = key_file(bytes.fromhex("302e020100300506032b657004220420") + bytes(range(200, 232)))
+    locked = key_file(bytes.fromhex("3031300d06092a864886f70d01050d30000420") + bytes(range(32)), "ENCRYPTED ")
+    head = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'0A' * 16}\n\n"
+    old = key_file(bytes(range(160)), "RSA ", head)
+    joined = " +\n".join(json.dumps(line + "\n") for line in plain.split("\n"))
+    for text in (plain, locked, old, joined, *map(json.dumps, (plain, locked, old, json.dumps(plain)))):
+        assert [s[0] for s in secret_scan.find_secrets(text)].count("pem_key") == 1, text
+        assert "PRIVATE" not in secret_scan.redact(text, "*")
+    for text in (key_file(bytes(range(160))), key_file(bytes(range(155)), "RSA ", head)):
+        assert secret_scan.find_secrets(text) == []
+
+
 # --- pseudonyms ------------------------------------------------------------------------------
 
 def test_pseudonyms_keep_format_and_links(spark):
