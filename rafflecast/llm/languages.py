@@ -23,6 +23,9 @@ from rafflecast.llm.text_tasks import PairTable, WordTable, text_chunks
 
 UNKNOWN = "und"
 
+#: Pieces by which a long text teaches its language.
+PIECES = 10
+
 _WORDS = regex.compile(r"\p{L}+").findall
 
 
@@ -145,8 +148,8 @@ def fit(labelled: DataFrame, docs_per_language: int = 150,
         max_chars: int = 20_000) -> LanguageModel:
     """Learn from about ``docs_per_language`` texts of each label in column ``lang``.
 
-    The sample is bounded: texts are drawn evenly by a hash of ``doc_id`` among those of
-    at most ``max_chars`` characters.
+    The sample is bounded: texts are drawn evenly by a hash of ``doc_id``, and one of more
+    than ``max_chars`` characters teaches by pieces of that length in all, spread evenly over it.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = usable.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
@@ -156,8 +159,11 @@ def fit(labelled: DataFrame, docs_per_language: int = 150,
     drawn = F.lit(False)
     for language, part in wanted.items():
         drawn = drawn | ((F.col("lang") == language) & (place < part))
-    short = usable.where(drawn & (F.length("text") <= max_chars))
-    for row in short.select("lang", "text").collect():
+    length, piece = F.length("text"), max_chars // PIECES
+    pieces = [F.substring("text", F.floor((length - piece) * i / (PIECES - 1)).cast("int") + 1, F.lit(piece))
+              for i in range(PIECES)]
+    text = F.when(length <= max_chars, F.col("text")).otherwise(F.concat_ws(" ", *pieces))
+    for row in usable.where(drawn).select("lang", text.alias("text")).collect():
         texts.setdefault(row.lang, []).append(row.text)
     return LanguageModel(texts)
 

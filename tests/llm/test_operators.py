@@ -238,6 +238,14 @@ def test_language_of_held_out_texts(spark):
     assert out[120].lang_pred == out[121].lang_pred == "und"
 
 
+def test_language_taught_only_by_long_texts(spark):
+    rnd = random.Random(12)
+    texts = [words(rnd, 6_000, "mnopqrst") for _ in range(3)] + [words(rnd, 30) for _ in range(20)]
+    docs = documents(spark, texts, ["long"] * 3 + ["short"] * 20)
+    model = languages.fit(docs)
+    assert [found[0] for found in model.predict(texts)] == ["long"] * 3 + ["short"] * 20
+
+
 def test_leaks_found_also_when_reworded(spark):
     rnd = random.Random(13)
     items = [words(rnd, rnd.randint(15, 50)) for _ in range(40)]
