@@ -1,111 +1,107 @@
 """Cross-entropy difference of documents between a target and a background language model.
 
-Both are bigram models over one hashed vocabulary with the same smoothing; the background's
+Both are bigram models over one vocabulary with the same smoothing; the background's
 counts are scaled to the size of the target's. A document's score is the mean over its
 words of the target's loss less the background's: the lower, the more target-like.
 
 The corpus is halved by a hash of the text, and each document is scored by models of the
 other half: a model never knows the document, or an exact copy of it, from its own counts.
 
-Counts cover all documents and have a fixed size, in which rare words may share a number.
-Null and empty texts have no words and a null score.
+All words and pairs of neighbours are counted exactly, over all documents, in tables that
+grow with the corpus. Null and empty texts have no words and a null score.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rafflecast.llm.storage import combined, prepare
-from rafflecast.llm.text_tasks import WordTable, text_chunks
+from rafflecast.llm.storage import stored
 
-WORD_BITS, PAIR_BITS = 17, 20
 #: Words' worth of single-word odds in every estimate of a word after another.
 SMOOTHING = 50.0
 
-
-def _numbers(words: list[str]) -> np.ndarray:
-    return np.fromiter((zlib.crc32(w.encode()) >> 32 - WORD_BITS for w in words), np.int64, len(words))
-
-
-def word_numbers(texts, table: WordTable | None = None) -> Iterator[tuple[int, np.ndarray]]:
-    """The half that every text belongs to, and vocabulary numbers of its lower-case words."""
-    table = table or WordTable(_numbers)
-    for chunk in text_chunks(texts):
-        found, numbers = table.lookup([text.lower().split() for text in chunk])
-        for text, words in zip(chunk, found, strict=True):
-            yield zlib.crc32(text.encode()) & 1, numbers[words]
-
-
-def _pairs(words: np.ndarray) -> np.ndarray:
-    mixed = (words[:-1] << WORD_BITS | words[1:]).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-
-
-def count_words(docs: DataFrame) -> np.ndarray:
-    """For both halves of the texts: counts of all words, then of all pairs of neighbours."""
-    size = (1 << WORD_BITS) + (1 << PAIR_BITS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * size, np.int64)
-        pending, held = [], 0
-        texts = (value.as_py() for batch in batches for value in batch.column(0))
-        for half, words in word_numbers(texts):
-            pending += [words + half * size, _pairs(words) + half * size + (1 << WORD_BITS)]
-            held += len(words)
-            if held > 1_000_000:
-                total += np.bincount(np.concatenate(pending), minlength=2 * size)
-                pending, held = [], 0
-        if pending:
-            total += np.bincount(np.concatenate(pending), minlength=2 * size)
-        yield pa.record_batch([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["n"])
-    prepare(docs.sparkSession)
-    counts = docs.select("text").mapInArrow(count, "n binary")
-    return combined(counts, 2 * size, np.float32).reshape(2, size)
-
-
-class BigramModel:
-    def __init__(self, counts: np.ndarray):
-        self._words, self._pairs = np.split(counts.astype(np.float32), [1 << WORD_BITS])
-        self._odds = (self._words + 1) / (self._words.sum(dtype=np.float64) + len(self._words))
-
-    def loss(self, words: np.ndarray, pairs: np.ndarray) -> float:
-        """Mean loss of a word in bits; the first one is judged alone."""
-        odds = self._odds[words]
-        odds[1:] = (self._pairs[pairs] + SMOOTHING * odds[1:]) / (self._words[words[:-1]] + SMOOTHING)
-        return float(-np.log2(odds, dtype=np.float64).mean())
-
-
-def difference_column(target: np.ndarray, background: np.ndarray, docs: DataFrame,
-                      text: Column) -> Column:
-    """Struct of ``n_words``, ``target_loss`` and ``background_loss`` for a text column of ``docs``."""
-    scale = target.sum(dtype=np.float64) / max(background.sum(dtype=np.float64), 1)
-    models = docs.sparkSession.sparkContext.broadcast(
-        [(BigramModel(t), BigramModel(b * scale)) for t, b in zip(target, background, strict=True)])
-    names = ("n_words", "target_loss", "background_loss")
-    kind = pa.struct([(names[0], pa.int64()), (names[1], pa.float64()), (names[2], pa.float64())])
-
-    @F.arrow_udf("n_words long, target_loss double, background_loss double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = WordTable(_numbers)
-        for batch in batches:
-            out = []
-            for half, words in word_numbers((value.as_py() for value in batch), table):
-                pairs = _pairs(words)
-                losses = [m.loss(words, pairs) if len(words) else None
-                          for m in models.value[1 - half]]
-                out.append(dict(zip(names, (len(words), *losses), strict=True)))
-            yield pa.array(out, kind)
-    return score(text)
+#: A key with at least this share of all words is frequent, so the list of those is short;
+#: its rows are dealt to so many tasks.
+FREQUENT, TASKS = 1e-4, 64
+
+_SPACE = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_COUNTS = [f"{kind}_{half}" for kind in ("target", "background") for half in (0, 1)]
+
+
+def word_pairs(docs: DataFrame, *columns: Column) -> DataFrame:
+    """A row for every lower-case word: the ``half`` of its text, and it after its neighbour.
+
+    ``pair`` has a space between both; the first word of a text comes after nothing.
+    """
+    words = F.split(F.lower("text"), f"[{_SPACE}]+")
+    listed = docs.select(*columns, (F.crc32(F.col("text").cast("binary")) % 2).cast("int").alias("half"),
+                         words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))
+    kept = [c for c in listed.columns if c not in ("word", "before")]
+    return listed.select(*kept, F.inline(F.arrays_zip("before", "word"))).where("word <> ''").select(
+        *kept, F.concat_ws(" ", "before", "word").alias("pair"))
+
+
+def count_pairs(target: DataFrame, background: DataFrame) -> DataFrame:
+    """How often every pair occurs in either half of the target and of the background texts."""
+    both = word_pairs(target, F.lit("target").alias("kind")).union(
+        word_pairs(background, F.lit("background").alias("kind")))
+    return both.groupBy("pair").agg(*[
+        F.count(F.when((F.col("kind") == name[:-2]) & (F.col("half") == int(name[-1])), 1)).alias(name)
+        for name in _COUNTS])
+
+
+def _with_counts(rows: DataFrame, counts: DataFrame, key: str, place: Column, least: float) -> DataFrame:
+    """``rows`` with the columns of ``counts`` for their ``key``.
+
+    Rows whose key has a ``total`` of ``least`` or more go to several tasks, by ``place``.
+    """
+    often = F.col("total") >= least
+    frequent = counts.where(often).select(key, F.lit(True).alias("often"))
+    dealt = rows.join(F.broadcast(frequent), key, "left").withColumn(
+        "task", F.when(F.col("often"), F.pmod(place, F.lit(TASKS)).cast("int")).otherwise(0)).drop("often")
+    tasks = F.when(often, F.sequence(F.lit(0), F.lit(TASKS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(counts.withColumn("task", F.explode(tasks)).drop("total"), [key, "task"], "left").drop("task")
+
+
+def pair_losses(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """Losses in bits of every pair for texts of either half, and the total that makes a pair frequent."""
+    word, before = F.substring_index("pair", " ", -1), F.substring_index("pair", " ", 1)
+    words = stored(pairs.groupBy(word.alias("word")).agg(*[F.sum(c).alias(c) for c in _COUNTS]))
+    sums = words.agg(F.count("*").alias("words"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c)
+                                                    for c in _COUNTS]).first()
+    total = sums.background_0 + sums.background_1
+    least = max(2.0, FREQUENT * (total + sums.target_0 + sums.target_1))
+    scale = {"target": 1.0, "background": (sums.target_0 + sums.target_1) / max(total, 1)}
+
+    def named(key: str) -> DataFrame:
+        return words.select(F.col("word").alias(key), sum(map(F.col, _COUNTS)).alias("total"),
+                            *[F.col(c).alias(f"{key}_{c}") for c in _COUNTS])
+    place = F.xxhash64("pair")
+    known = _with_counts(pairs.withColumns({"word": word, "before": before}), named("word"), "word", place, least)
+    known = _with_counts(known, named("before"), "before", place, least)
+
+    def loss(kind: str, half: int) -> Column:
+        name, by = f"{kind}_{1 - half}", scale[kind]
+        odds = (F.col(f"word_{name}") * by + 1) / (sums[name] * by + sums.words)
+        after = (F.col(name) * by + SMOOTHING * odds) / (F.col(f"before_{name}") * by + SMOOTHING)
+        return -F.log2(F.when(F.col("before") == "", odds).otherwise(after))
+    halves = [F.struct(F.lit(h).alias("half"), F.col(f"background_{h}").alias("total"),
+                       loss("target", h).alias("target_loss"), loss("background", h).alias("background_loss"))
+              for h in (0, 1)]
+    return known.select("pair", F.inline(F.array(*halves))).where("total > 0"), least
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Losses of every document under models of the ``target`` texts and of all documents."""
-    losses = difference_column(count_words(target), count_words(docs), docs, F.col("text"))
-    return docs.select("doc_id", losses.alias("l")).select("doc_id", "l.*").withColumn(
-        "score", F.col("target_loss") - F.col("background_loss"))
+    losses, least = pair_losses(stored(count_pairs(target, docs)))
+    losses = stored(losses.select(F.concat_ws(" ", "half", "pair").alias("pair"), "total",
+                                  "target_loss", "background_loss"))
+    words = word_pairs(docs, F.col("doc_id"), F.monotonically_increasing_id().alias("row")).select(
+        "doc_id", "row", F.concat_ws(" ", "half", "pair").alias("pair"))
+    scored = _with_counts(words, losses, "pair", F.col("row"), least).groupBy("row", "doc_id").agg(
+        F.count("*").alias("n_words"), F.avg("target_loss").alias("target_loss"),
+        F.avg("background_loss").alias("background_loss")).drop("row")
+    empty = docs.where(~F.coalesce(F.col("text").rlike(f"[^{_SPACE}]"), F.lit(False))).select(
+        "doc_id", F.lit(0).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("double"))
+    return scored.union(empty).withColumn("score", F.col("target_loss") - F.col("background_loss"))

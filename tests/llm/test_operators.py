@@ -3,9 +3,11 @@
 import base64
 import hashlib
 import json
+import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -272,6 +274,39 @@ def test_model_scores_prefer_the_target(spark):
     assert scores[200] is None and scores[201] is None
 
 
+def test_model_scores_equal_brute_force(spark):
+    rnd = random.Random(17)
+    # More distinct words and pairs than a small table of counts could tell apart.
+    texts = [" ".join(f"w{rnd.randrange(400_000)}" if rnd.random() < .7 else "The" for _ in range(900))
+             for _ in range(300)] + ["\u2003One  two\n", "The", None, " "]
+    docs = documents(spark, texts)
+    half = [zlib.crc32((t or "").encode()) & 1 for t in texts]
+    lists = [(t or "").lower().split() for t in texts]
+    models = {}
+    for kind, step in (("target", 3), ("background", 1)):
+        for h in (0, 1):
+            chosen = [w for i, w in enumerate(lists) if i % step == 0 and half[i] == h]
+            models[kind, h] = (Counter(x for w in chosen for x in w),
+                               Counter(p for w in chosen for p in zip(w, w[1:])))
+    size = {k: sum(models[k, h][0].total() for h in (0, 1)) for k in ("target", "background")}
+    vocabulary = len({x for w in lists for x in w})
+
+    def loss(kind, i):
+        one, two = models[kind, 1 - half[i]]
+        by, total = size["target"] / size[kind], one.total()
+        odds = [(one[x] * by + 1) / (total * by + vocabulary) for x in lists[i]]
+        after = [(two[p] * by + 50 * o) / (one[p[0]] * by + 50)
+                 for p, o in zip(zip(lists[i], lists[i][1:]), odds[1:])]
+        return -sum(map(math.log2, odds[:1] + after)) / len(odds)
+    rows = perplexity.score_documents(docs, docs.where("doc_id % 3 = 0")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    for r in rows:
+        assert r.n_words == len(lists[r.doc_id])
+        if r.n_words:
+            assert r.target_loss == pytest.approx(loss("target", r.doc_id))
+            assert r.background_loss == pytest.approx(loss("background", r.doc_id))
+
+
 # --- archives --------------------------------------------------------------------------------
 
 @pytest.mark.parametrize("copies", [1, 40])
