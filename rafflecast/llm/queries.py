@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from rafflecast.llm import (
     bpe,
+    collocations,
     decontamination,
+    infill,
     languages,
+    line_dedup,
     ngram_join,
     perplexity,
     pseudonyms,
@@ -124,3 +127,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or nearly so."""
     return decontamination.leaks(read_table(spark, tables_dir, "documents"),
                                  read_table(spark, tables_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that every document loses because others hold them too, and a digest of what stays."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infill_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text restored from it."""
+    made = infill.infill_documents(read_table(spark, tables_dir, "documents"))
+    restored = infill.restored_column(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                       restored["sha256"].alias("restored_sha256"))
+
+
+def ranked_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"), top=2_000)
