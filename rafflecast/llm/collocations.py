@@ -1,11 +1,15 @@
 """Phrases whose words belong together, mined per language with Toivonen's method.
 
-A sample of the documents proposes phrases. A pass over all documents then counts exactly
-every word, and every longer phrase whose beginning (all words but the last) was proposed:
-the proposals and the border around them. Where a phrase turns out frequent that nobody had
+A sample of the corpus proposes phrases. A pass over the whole corpus then counts every
+word, and every longer phrase whose beginning (all words but the last) was proposed: the
+proposals and the border around them. Where a phrase turns out frequent that nobody had
 proposed, the border was too narrow: a further pass counts the phrases that begin with it,
 until none is left. The sample thus decides only how many passes are needed.
 
+These passes count by 64-bit keys, so that the many rare phrases stay small. A key that two
+phrases share can only add to a count, never hide a phrase: the last pass counts the frequent
+ones again, by their words.
+
 Words are separated by blanks and tabs, phrases end at punctuation and line ends, and A-Z
 count as lower case. Null texts have no words; a null language is ``und``.
 """
@@ -19,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rafflecast.llm.storage import prepare, stored
@@ -27,17 +31,18 @@ from rafflecast.llm.storage import prepare, stored
 UNKNOWN = "und"
 MAX_WORDS = 4
 
-#: Share of the documents that propose phrases.
+#: Share of every portion of the corpus that proposes phrases.
 SAMPLE = 1 / 16
-#: Beginnings that one pass can look for. Each takes eight bytes in every task; more take more passes.
+#: Keys that one pass can look for. Each takes eight bytes in every task; more take more passes.
 PASS_SIZE = 8_000_000
-#: Bytes of text whose phrases a task counts at once.
-_PORTION = 6_000_000
+#: Bytes of text that are encoded as one portion.
+PORTION = 6_000_000
 
 _PLAIN = bytes(range(256)).translate(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n"))
-_FACTOR = 0x9FB21C651E98DF25
-_SCHEMA = "lang string, phrase string, words int, count long"
+_FACTOR = np.uint64(0x9FB21C651E98DF25)
+#: Number of the end of a phrase in every portion; words have larger ones.
+_END = 0
 
 
 class _Numbers(dict):
@@ -46,15 +51,82 @@ class _Numbers(dict):
         return number
 
 
-class Beginnings:
-    """A set of phrases by their 64-bit keys; a shared key costs time, never a wrong count."""
+def _cut(data: bytes) -> Iterator[bytes]:
+    """Parts of about ``PORTION`` bytes that end where phrases do."""
+    start = 0
+    while start < len(data):
+        end = len(data)
+        if end - start > PORTION:
+            end = data.rfind(b"\n", start, start + PORTION)
+            if end <= start:
+                end = data.find(b"\n", start + PORTION)
+            end = len(data) if end < 0 else end
+        yield data[start:end]
+        start = end + 1
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    """The corpus in portions of one language: their distinct ``words``, and all words as ``numbers``."""
+    def portion(lang: str, data: bytes) -> pa.RecordBatch:
+        known = _Numbers({b"\n": _END})
+        found = data.replace(b"\n", b" \n ").split(b" ")
+        blank = known[b""]
+        numbers = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
+        words = pa.array(list(known), pa.binary()).cast(pa.string())
+        return pa.record_batch([pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], words),
+                                _one_list(numbers[numbers != blank])], ["lang", "words", "numbers"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[bytes]] = {}
+        size = 0
+        for batch in batches:
+            for lang, text in zip(*batch.columns, strict=True):
+                text = text.as_py().encode().translate(_PLAIN)
+                waiting.setdefault(lang.as_py(), []).append(text)
+                size += len(text)
+                if size > PORTION:
+                    yield from (portion(name, data) for name, texts in waiting.items()
+                                for data in _cut(b"\n".join(texts)))
+                    waiting, size = {}, 0
+        yield from (portion(name, data) for name, texts in waiting.items() for data in _cut(b"\n".join(texts)))
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
+    return texts.mapInArrow(run, "lang string, words array<string>, numbers array<int>")
+
+
+def _one_list(values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], pa.array(values))
+
+
+class Portion:
+    """A portion's words with the keys of the phrases that start at each of them."""
+
+    def __init__(self, lang: str, words: pa.Array, numbers: np.ndarray):
+        self.words, self.size = words, len(numbers)
+        self.numbers = np.concatenate([numbers, np.full(MAX_WORDS, _END, numbers.dtype)])
+        self._start = np.uint64(xxhash.xxh64_intdigest(lang))
+        self._hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
+
+    def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For 1 to ``MAX_WORDS`` words: where phrases start, their keys and those of their beginnings."""
+        at = np.flatnonzero(self.numbers[:self.size] != _END)
+        keys = np.full(len(at), self._start)
+        for n in range(MAX_WORDS):
+            following = self.numbers[at + n]
+            on = following != _END
+            at, before = at[on], keys[on]
+            keys = (before + self._hashes[following[on]]) * _FACTOR
+            yield at, keys, before
+
+
+class KeySet:
+    """A fixed set of keys, asked for many at once."""
 
     def __init__(self, keys: np.ndarray):
         self._keys = np.sort(keys.view(np.uint64))
         self._marks = np.zeros(1 << 22, bool)
         self._marks[self._keys >> np.uint64(42)] = True
 
-    def hold(self, keys: np.ndarray) -> np.ndarray:
+    def holds(self, keys: np.ndarray) -> np.ndarray:
         found = self._marks[keys >> np.uint64(42)]
         at = np.flatnonzero(found)
         if len(at):
@@ -63,105 +135,76 @@ class Beginnings:
         return found
 
 
-def phrase_key(lang: Column, phrase: Column) -> Column:
-    """The key by which a phrase is looked up as a beginning."""
-    @F.arrow_udf("long")
-    def key(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-        out = []
-        for lang, phrase in zip(langs.to_pylist(), phrases.to_pylist(), strict=True):
-            total = xxhash.xxh64_intdigest(lang)
-            for word in phrase.split(" "):
-                total = (total + xxhash.xxh64_intdigest(word)) * _FACTOR % 2**64
-            out.append(total)
-        return pa.array(np.array(out, np.uint64).view(np.int64))
-    return key(lang, phrase)
+def _portions(batches: Iterator[pa.RecordBatch], share: float = 1.0) -> Iterator[tuple[str, Portion]]:
+    for batch in batches:
+        for lang, words, numbers in zip(*batch.columns, strict=True):
+            numbers = numbers.values.to_numpy()
+            yield lang.as_py(), Portion(lang.as_py(), words.values, numbers[:int(len(numbers) * share)])
 
 
-def _portions(data: bytes) -> Iterator[bytes]:
-    """Parts of about ``_PORTION`` bytes that end where phrases do."""
-    start = 0
-    while start < len(data):
-        end = data.rfind(b"\n", start, start + _PORTION)
-        if len(data) - start <= _PORTION:
-            end = len(data)
-        elif end <= start:
-            end = data.find(b"\n", start + _PORTION)
-            end = len(data) if end < 0 else end
-        yield data[start:end]
-        start = end + 1
+def proposals(corpus: DataFrame, share: float, least: int) -> DataFrame:
+    """Keys of the phrases that occur ``least`` times in a share of every portion."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, portion in _portions(batches, share):
+            for _, keys, _ in list(portion.phrases())[:-1]:
+                yield _counted(keys)
+    return _frequent(corpus.mapInArrow(run, "key long, count long"), least)
 
 
-def _phrases(lang: str, data: bytes, begin: Beginnings | None, words_too: bool) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``data`` that start with a given beginning (without any: all)."""
-    numbers = _Numbers({b"": 0, b"\n": 1})
-    tokens = data.replace(b"\n", b" \n ").split(b" ")
-    ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
-    del tokens
-    ids = np.concatenate([ids[ids > 0], np.ones(MAX_WORDS, np.int64)])
-    names = pa.array(list(numbers), pa.binary()).cast(pa.string())
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))[ids]
-
-    def batch(columns: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
-        phrase = pc.binary_join_element_wise(*[names.take(pa.array(c)) for c in columns], " ")
-        size = len(counts)
-        return pa.record_batch([pa.array([lang] * size, pa.string()), phrase,
-                                pa.array(np.full(size, len(columns), np.int32)),
-                                pa.array(counts.astype(np.int64))], ["lang", "phrase", "words", "count"])
-    if words_too:
-        counts = np.bincount(ids)
-        counts[1] = 0
-        yield pa.record_batch([[lang], [""], pa.array([0], pa.int32()), [int(counts.sum())]],
-                              ["lang", "phrase", "words", "count"])
-        present = np.flatnonzero(counts)
-        yield batch([present], counts[present])
-    last = len(ids) - MAX_WORDS + 1
-    inside = ids[:last] > 1
-    keys = np.full(last, xxhash.xxh64_intdigest(lang), np.uint64)
-    for n in range(2, MAX_WORDS + 1):
-        keys = (keys + hashes[n - 2:n - 2 + last]) * np.uint64(_FACTOR)
-        inside = inside & (ids[n - 1:n - 1 + last] > 1)
-        at = np.flatnonzero(inside)
-        if begin is not None:
-            at = at[begin.hold(keys[at])]
-        if not len(at):
-            continue
-        code = ids[at]
-        for k in range(1, n):
-            if k > 1:
-                code = np.unique(code, return_inverse=True)[1]
-            code = code << 32 | ids[at + k]
-        _, first, counts = np.unique(code, return_index=True, return_counts=True)
-        yield batch([ids[at[first] + k] for k in range(n)], counts)
-
-
-def count_phrases(docs: DataFrame, beginnings: np.ndarray | None, words_too: bool = True) -> DataFrame:
-    """Exact counts per language of the phrases with one of the ``beginnings``, and of all words.
-
-    The empty phrase counts all words of the language.
-    """
-    begin = docs.sparkSession.sparkContext.broadcast(beginnings)
+def _counted(keys: np.ndarray) -> pa.RecordBatch:
+    keys, counts = np.unique(keys, return_counts=True)
+    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "count"])
+
+
+def _frequent(counts: DataFrame, least: int) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("key")
+
+
+def _key_sets(keys: DataFrame) -> Iterator[np.ndarray]:
+    """All keys, in sets of about ``PASS_SIZE`` (at least one set)."""
+    passes = -(-keys.count() // PASS_SIZE) or 1
+    for i in range(passes):
+        yield keys.where(F.pmod("key", F.lit(passes)) == i).toArrow().column(0).to_numpy()
+
+
+def extensions(corpus: DataFrame, beginnings: np.ndarray, min_count: int, words_too: bool) -> DataFrame:
+    """Keys of the frequent phrases with one of the ``beginnings``, and of frequent words."""
+    shared = corpus.sparkSession.sparkContext.broadcast(beginnings)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None if begin.value is None else Beginnings(begin.value)
-        waiting: dict[str, list[bytes]] = {}
-        size = 0
+        wanted = KeySet(shared.value)
+        for _, portion in _portions(batches):
+            for n, (_, keys, before) in enumerate(portion.phrases()):
+                if n or words_too:
+                    yield _counted(keys[wanted.holds(before)] if n else keys)
+    return _frequent(corpus.mapInArrow(run, "key long, count long"), min_count)
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, texts in waiting.items():
-                for data in _portions(b"\n".join(texts)):
-                    yield from _phrases(lang, data, known, words_too)
-            waiting.clear()
-        for batch in batches:
-            for lang, text in zip(*batch.columns, strict=True):
-                text = text.as_py().encode().translate(_PLAIN)
-                waiting.setdefault(lang.as_py(), []).append(text)
-                size += len(text)
-                if size > _PORTION:
-                    yield from counted()
-                    size = 0
-        yield from counted()
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
-    return texts.mapInArrow(run, _SCHEMA).groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+
+def counted_phrases(corpus: DataFrame, keys: np.ndarray, totals: bool) -> DataFrame:
+    """Exact counts of the phrases with one of the ``keys``; with ``totals``, the empty phrase counts all words."""
+    shared = corpus.sparkSession.sparkContext.broadcast(keys)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = KeySet(shared.value)
+        for lang, portion in _portions(batches):
+            for n, (at, found, _) in enumerate(portion.phrases(), 1):
+                if n == 1 and totals:
+                    yield batch(lang, pa.array([""]), 0, np.array([len(at)]))
+                at = at[wanted.holds(found)]
+                columns = [portion.numbers[at + k].astype(np.int64) for k in range(n)]
+                code = columns[0]
+                for k, column in enumerate(columns[1:]):
+                    code = (np.unique(code, return_inverse=True)[1] if k else code) << 32 | column
+                _, first, counts = np.unique(code, return_index=True, return_counts=True)
+                names = [portion.words.take(pa.array(column[first])) for column in columns]
+                yield batch(lang, pc.binary_join_element_wise(*names, " "), n, counts)
+
+    def batch(lang: str, phrases: pa.Array, n: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([lang] * len(counts), pa.string()), phrases,
+                                pa.array(np.full(len(counts), n, np.int32)), pa.array(counts.astype(np.int64))],
+                               ["lang", "phrase", "words", "count"])
+    return (corpus.mapInArrow(run, "lang string, phrase string, words int, count long")
+            .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 30, sample: float = SAMPLE) -> DataFrame:
@@ -170,26 +213,18 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, sample: float = SAMPL
     The empty phrase holds the number of all words of its language.
     """
     prepare(docs.sparkSession)
-    docs = docs.select("lang", "text")
-
-    def beginnings(phrases: DataFrame) -> DataFrame:
-        return phrases.where(F.col("words").between(1, MAX_WORDS - 1)).select(
-            phrase_key(F.col("lang"), F.col("phrase")).alias("key")).distinct()
-
-    least = max(2, round(min_count * sample))
-    new = known = stored(beginnings(count_phrases(docs.sample(sample, seed=1), None).where(F.col("count") >= least)))
+    corpus = stored(encoded(docs))
+    new = known = stored(proposals(corpus, sample, max(2, round(min_count * sample))))
     found: list[DataFrame] = []
     while not found or not new.isEmpty():
-        passes = -(-new.count() // PASS_SIZE) or 1
-        parts = []
-        for i in range(passes):
-            keys = new.where(F.pmod("key", F.lit(passes)) == i).toArrow().column(0).to_numpy()
-            parts.append(count_phrases(docs, keys, words_too=not found and i == 0)
-                         .where((F.col("count") >= min_count) | (F.col("words") == 0)))
+        parts = [extensions(corpus, keys, min_count, words_too=not found and i == 0)
+                 for i, keys in enumerate(_key_sets(new))]
         found.append(stored(reduce(DataFrame.union, parts)))
-        new = stored(beginnings(found[-1]).join(known, "key", "left_anti"))
+        new = stored(found[-1].distinct().join(known, "key", "left_anti"))
         known = known.union(new)
-    return reduce(DataFrame.union, found)
+    keys = reduce(DataFrame.union, found).distinct()
+    parts = [counted_phrases(corpus, part, totals=i == 0) for i, part in enumerate(_key_sets(keys))]
+    return stored(reduce(DataFrame.union, parts).where((F.col("count") >= min_count) | (F.col("words") == 0)))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, covered: int = 80, top: int | None = None,

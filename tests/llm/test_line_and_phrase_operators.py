@@ -113,7 +113,7 @@ def brute_phrases(rows, least, top):
 @pytest.mark.parametrize("sample, pass_size", [(0.0, 10**6), (0.3, 10**6), (1.0, 40)])
 def test_phrases_equal_brute_force(spark, monkeypatch, sample, pass_size):
     monkeypatch.setattr(collocations, "PASS_SIZE", pass_size)
-    monkeypatch.setattr(collocations, "_PORTION", 5_000)
+    monkeypatch.setattr(collocations, "PORTION", 5_000)
     rnd = random.Random(4)
     words = ["Ab", "b", "ça", "d d", "e", "F", "ß", "漢", "\x00", "g", "h", "i"]
     fixed = ["ab b ça d d", "new york city", "e F", "漢 ß 漢 ß 漢"]
