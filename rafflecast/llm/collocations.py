@@ -3,8 +3,8 @@
 A sample of the corpus proposes phrases. A pass over the whole corpus then counts every
 word, and every longer phrase whose beginning (all words but the last) was proposed: the
 proposals and the border around them. Where a phrase turns out frequent that nobody had
-proposed, the border was too narrow: a further pass counts the phrases that begin with it,
-until none is left. The sample thus decides only how many passes are needed.
+proposed, the border was too narrow: further passes count all phrases that begin with it, of
+any length, which closes it. The sample thus decides only how much the passes have to count.
 
 These passes count by 64-bit keys, so that the many rare phrases stay small. A key that two
 phrases share can only add to a count, never hide a phrase: the last pass counts the frequent
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,14 @@ SAMPLE = 1 / 16
 #: Keys that one pass can look for. Each takes eight bytes in every task; more take more passes.
 PASS_SIZE = 8_000_000
 #: Bytes of text that are encoded as one portion.
-PORTION = 6_000_000
+PORTION = 4_000_000
+#: Rows that a task adds up before it passes them on.
+_ROWS = 1_500_000
 
 _PLAIN = bytes(range(256)).translate(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n"))
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
+_EVEN = ~np.uint64(1)
 #: Number of the end of a phrase in every portion; words have larger ones.
 _END = 0
 
@@ -107,15 +111,18 @@ class Portion:
         self._hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
 
     def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For 1 to ``MAX_WORDS`` words: where phrases start, their keys and those of their beginnings."""
+        """For 1 to ``MAX_WORDS`` words: where phrases start, their keys, and which of the last phrases go on.
+
+        Only keys of phrases with ``MAX_WORDS`` words are odd.
+        """
         at = np.flatnonzero(self.numbers[:self.size] != _END)
         keys = np.full(len(at), self._start)
         for n in range(MAX_WORDS):
             following = self.numbers[at + n]
             on = following != _END
-            at, before = at[on], keys[on]
-            keys = (before + self._hashes[following[on]]) * _FACTOR
-            yield at, keys, before
+            at = at[on]
+            keys = (keys[on] + self._hashes[following[on]]) * _FACTOR & _EVEN | np.uint64(n == MAX_WORDS - 1)
+            yield at, keys, on
 
 
 class KeySet:
@@ -145,15 +152,33 @@ def _portions(batches: Iterator[pa.RecordBatch], share: float = 1.0) -> Iterator
 def proposals(corpus: DataFrame, share: float, least: int) -> DataFrame:
     """Keys of the phrases that occur ``least`` times in a share of every portion."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, portion in _portions(batches, share):
-            for _, keys, _ in list(portion.phrases())[:-1]:
-                yield _counted(keys)
+        return _tally(keys for _, portion in _portions(batches, share)
+                      for _, keys, _ in islice(portion.phrases(), MAX_WORDS - 1))
     return _frequent(corpus.mapInArrow(run, "key long, count long"), least)
 
 
-def _counted(keys: np.ndarray) -> pa.RecordBatch:
-    keys, counts = np.unique(keys, return_counts=True)
-    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int64))], ["key", "count"])
+def _tally(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs, added up over many arrays of keys."""
+    def total() -> pa.RecordBatch:
+        every, times = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(every)
+        every = every[order]
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        return pa.record_batch([pa.array(every[first].view(np.int64)),
+                                pa.array(np.add.reduceat(times[order], first))], ["key", "count"])
+    keys, counts, size = [], [], 0
+    for each in found:
+        if not len(each):
+            continue
+        distinct, times = np.unique(each, return_counts=True)
+        keys.append(distinct)
+        counts.append(times)
+        size += len(distinct)
+        if size > _ROWS:
+            yield total()
+            keys, counts, size = [], [], 0
+    if keys:
+        yield total()
 
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
@@ -167,42 +192,66 @@ def _key_sets(keys: DataFrame) -> Iterator[np.ndarray]:
         yield keys.where(F.pmod("key", F.lit(passes)) == i).toArrow().column(0).to_numpy()
 
 
-def extensions(corpus: DataFrame, beginnings: np.ndarray, min_count: int, words_too: bool) -> DataFrame:
-    """Keys of the frequent phrases with one of the ``beginnings``, and of frequent words."""
+def extensions(corpus: DataFrame, beginnings: np.ndarray, min_count: int, border: bool,
+               words_too: bool = False) -> DataFrame:
+    """Keys of the frequent phrases that extend one of the ``beginnings``.
+
+    With ``border``, those are longer by one word; else they may have any length, so that no
+    further pass is needed for them. ``words_too`` adds all frequent words.
+    """
     shared = corpus.sparkSession.sparkContext.broadcast(beginnings)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         wanted = KeySet(shared.value)
         for _, portion in _portions(batches):
-            for n, (_, keys, before) in enumerate(portion.phrases()):
-                if n or words_too:
-                    yield _counted(keys[wanted.holds(before)] if n else keys)
-    return _frequent(corpus.mapInArrow(run, "key long, count long"), min_count)
+            begun = None
+            for _, keys, on in portion.phrases():
+                if begun is None:
+                    if words_too:
+                        yield keys
+                    begun = wanted.holds(keys)
+                    continue
+                begun = begun[on]
+                yield keys[begun]
+                begun = wanted.holds(keys) if border else begun | wanted.holds(keys)
+
+    return _frequent(corpus.mapInArrow(lambda batches: _tally(chosen(batches)), "key long, count long"), min_count)
 
 
 def counted_phrases(corpus: DataFrame, keys: np.ndarray, totals: bool) -> DataFrame:
     """Exact counts of the phrases with one of the ``keys``; with ``totals``, the empty phrase counts all words."""
     shared = corpus.sparkSession.sparkContext.broadcast(keys)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         wanted = KeySet(shared.value)
         for lang, portion in _portions(batches):
             for n, (at, found, _) in enumerate(portion.phrases(), 1):
                 if n == 1 and totals:
-                    yield batch(lang, pa.array([""]), 0, np.array([len(at)]))
+                    yield table(lang, pa.array([""]), 0, np.array([len(at)]))
                 at = at[wanted.holds(found)]
                 columns = [portion.numbers[at + k].astype(np.int64) for k in range(n)]
                 code = columns[0]
                 for k, column in enumerate(columns[1:]):
                     code = (np.unique(code, return_inverse=True)[1] if k else code) << 32 | column
-                _, first, counts = np.unique(code, return_index=True, return_counts=True)
-                names = [portion.words.take(pa.array(column[first])) for column in columns]
-                yield batch(lang, pc.binary_join_element_wise(*names, " "), n, counts)
-
-    def batch(lang: str, phrases: pa.Array, n: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([lang] * len(counts), pa.string()), phrases,
-                                pa.array(np.full(len(counts), n, np.int32)), pa.array(counts.astype(np.int64))],
-                               ["lang", "phrase", "words", "count"])
+                _, first, times = np.unique(code, return_index=True, return_counts=True)
+                words = [portion.words.take(pa.array(column[first])) for column in columns]
+                yield table(lang, pc.binary_join_element_wise(*words, " "), n, times)
+
+    def table(lang: str, phrases: pa.Array, n: int, times: np.ndarray) -> pa.Table:
+        return pa.table([pa.array([lang] * len(times), pa.string()), phrases,
+                         pa.array(np.full(len(times), n, np.int32)), pa.array(times.astype(np.int64))], names=names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for part in chain(counts(batches), [None]):
+            if part is not None:
+                waiting.append(part)
+                size += len(part)
+            if waiting and (part is None or size > _ROWS):
+                total = pa.concat_tables(waiting).group_by(names[:3]).aggregate([("count", "sum")])
+                yield from total.rename_columns([*names[:3], "count"]).to_batches()
+                waiting, size = [], 0
+    names = ["lang", "phrase", "words", "count"]
     return (corpus.mapInArrow(run, "lang string, phrase string, words int, count long")
             .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")))
 
@@ -214,15 +263,15 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, sample: float = SAMPL
     """
     prepare(docs.sparkSession)
     corpus = stored(encoded(docs))
-    new = known = stored(proposals(corpus, sample, max(2, round(min_count * sample))))
-    found: list[DataFrame] = []
-    while not found or not new.isEmpty():
-        parts = [extensions(corpus, keys, min_count, words_too=not found and i == 0)
-                 for i, keys in enumerate(_key_sets(new))]
-        found.append(stored(reduce(DataFrame.union, parts)))
-        new = stored(found[-1].distinct().join(known, "key", "left_anti"))
-        known = known.union(new)
-    keys = reduce(DataFrame.union, found).distinct()
+    proposed = stored(proposals(corpus, sample, max(2, round(min_count * sample))))
+    found = stored(reduce(DataFrame.union, [
+        extensions(corpus, keys, min_count, border=True, words_too=i == 0)
+        for i, keys in enumerate(_key_sets(proposed))]))
+    missed = stored(found.where("key % 2 = 0").join(proposed, "key", "left_anti"))
+    if not missed.isEmpty():
+        found = found.union(stored(reduce(DataFrame.union, [
+            extensions(corpus, keys, min_count, border=False) for keys in _key_sets(missed)])))
+    keys = found.distinct()
     parts = [counted_phrases(corpus, part, totals=i == 0) for i, part in enumerate(_key_sets(keys))]
     return stored(reduce(DataFrame.union, parts).where((F.col("count") >= min_count) | (F.col("words") == 0)))
 
