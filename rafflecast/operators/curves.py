@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rafflecast.functions.dates import days_between, parse_ymd
+from rafflecast.session import materialize
 
 # Channel text that marks subscription ("membership") sales, compared exactly.
 MEMBER_LABEL = "Membresias"
@@ -301,7 +302,7 @@ def feed_row_reasons(stacked: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def feed_validation(stacked: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Counts per (feed, reason) and the quarantined rows (blocking reasons only)."""
+    """Counts per (feed, reason), and the rows with a blocking reason, with all their reasons."""
     flagged = feed_row_reasons(stacked, catalog)
     per_reason = (flagged.select("feed", F.explode("reasons").alias("reason"))
                   .groupBy("feed", "reason").agg(F.count("*").alias("rows")))
@@ -311,5 +312,17 @@ def feed_validation(stacked: DataFrame, catalog: DataFrame) -> tuple[DataFrame,
                 .where(F.col("rows") > 0)
                 .select("feed", F.lit("repeated").alias("reason"), "rows"))
     blocking = F.array(*[F.lit(r) for r in BLOCKING_REASONS])
-    quarantine = flagged.where(F.arrays_overlap("reasons", blocking))
-    return per_reason.unionByName(repeated), quarantine
+    blocked = flagged.where(F.arrays_overlap("reasons", blocking)).withColumn(
+        "row", F.monotonically_increasing_id())
+    # Stored, so that both readers below see the same row numbers.
+    return per_reason.unionByName(repeated), mark_copies(materialize(blocked))
+
+
+def mark_copies(rows: DataFrame) -> DataFrame:
+    """Add the reason 'repeated' to every copy but the first of equal rows (``row`` numbers them)."""
+    values = [c for c in rows.columns if c not in ("row", "reasons")]
+    # The first copies are found by partial sums, so one row copied many times stays spread out.
+    firsts = rows.groupBy(*values).agg(F.min("row").alias("row")).select("row", F.lit(True).alias("first"))
+    reasons = F.when(F.col("first"), F.col("reasons")).otherwise(
+        F.array_append("reasons", F.lit("repeated")))
+    return rows.join(firsts, "row", "left").select(*values, reasons.alias("reasons"))

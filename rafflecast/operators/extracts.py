@@ -86,17 +86,17 @@ def physical_sales_extract(pairs: DataFrame) -> DataFrame:
                       (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM).alias("revenue"))
 
 
-def medium_daily_sales(extract: DataFrame) -> DataFrame:
-    return (extract.groupBy("medium_id", F.to_date("sale_date").alias("sale_date"))
-            .agg(F.sum("quantity").alias("quantity"),
-                 F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
+def medium_daily_sales(pairs: DataFrame) -> DataFrame:
+    return (pairs.groupBy("medium_id", F.to_date("sale_time").alias("sale_date"))
+            .agg(F.count("*").alias("quantity"),
+                 F.sum("unit_price").cast(MONEY_SUM).alias("revenue")))
 
 
-def physical_daily_feed(extract: DataFrame, catalog: DataFrame) -> DataFrame:
+def physical_daily_feed(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Daily physical tickets per campaign, ready to be used as a curve feed."""
-    daily = (extract.where(F.col("sale_date").isNotNull())
-             .groupBy("campaign", F.to_date("sale_date").alias("sale_date"))
-             .agg(F.sum("quantity").alias("quantity")))
+    daily = (pairs.where(F.col("sale_time").isNotNull())
+             .groupBy("campaign", F.to_date("sale_time").alias("sale_date"))
+             .agg(F.count("*").alias("quantity")))
     ids = catalog_by_name(catalog).select("campaign", "campaign_id")
     return daily.join(ids, "campaign", "left").select("campaign_id", "campaign", "sale_date",
                                                       "quantity")
@@ -243,11 +243,13 @@ def digital_daily_feed(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
             .agg(F.sum("quantity").alias("quantity")))
 
 
-def revenue_by_campaign(selected: DataFrame, physical: DataFrame, digital: DataFrame) -> DataFrame:
-    phys = physical.groupBy("campaign").agg(F.sum("quantity").alias("physical_tickets"),
-                                            F.sum("revenue").alias("physical_revenue"))
-    dig = digital.groupBy("product_id", "edition").agg(F.sum("quantity").alias("digital_tickets"),
-                                                       F.sum("revenue").alias("digital_revenue"))
+def revenue_by_campaign(selected: DataFrame, pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Dated tickets (``pairs``) and tagged purchase ``lines`` summed per selected edition."""
+    phys = pairs.groupBy("campaign").agg(F.count("*").alias("physical_tickets"),
+                                         F.sum("unit_price").alias("physical_revenue"))
+    dig = lines.groupBy(F.col("product_type").alias("product_id"), F.col("draw_no").alias("edition")).agg(
+        F.sum("quantity").alias("digital_tickets"),
+        F.sum(F.col("quantity") * F.col("ticket_price")).alias("digital_revenue"))
     zero_money = F.lit(0).cast(MONEY_SUM)
     out = (selected.select("product_id", "edition", "campaign")
            .join(phys, "campaign", "left").join(dig, ["product_id", "edition"], "left"))

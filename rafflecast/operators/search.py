@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType,
                                StructField, StructType)
 
-from rafflecast.operators.polyfit import MAX_DEGREE, Fits, cheb_to_monomial, r2_value
+from rafflecast.operators.polyfit import MAX_DEGREE, Fits, r2_value
 from rafflecast.session import ship_package
 
 
@@ -161,7 +161,7 @@ REFIT_SCHEMA = StructType([
     StructField("spec_id", LongType()), StructField("seed", IntegerType()),
     StructField("degree", IntegerType()), StructField("n_fit", LongType()),
     StructField("left_campaign", StringType()), StructField("left_days_left", IntegerType()),
-    StructField("coef", ArrayType(DoubleType())), StructField("cheb", ArrayType(DoubleType())),
+    StructField("cheb", ArrayType(DoubleType())),
 ])
 
 
@@ -179,7 +179,7 @@ def refit_best(pool: DataFrame, winners: DataFrame) -> DataFrame:
         beta = fits.coefficients(fits.top) if fits.top >= 0 else np.zeros(1)
         beta = np.append(beta, np.zeros(degree + 1 - len(beta)))
         return pd.DataFrame([(left["spec_id"], left["seed"], degree, len(rest), left["campaign"],
-                              left["days_left"], cheb_to_monomial(beta).tolist(), beta.tolist())],
+                              left["days_left"], beta.tolist())],
                             columns=REFIT_SCHEMA.fieldNames())
 
     ship_package(pool.sparkSession)

@@ -2,18 +2,19 @@
 
 Every function takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 The three extracts of record (catalog, physical sales, digital sales) are
-checkpointed once, written as a CSV folder with header (replacing any earlier
-output) and returned from the checkpoint, so they are never computed twice. The ``*_SQL``
+written once, as a CSV folder with header (replacing any earlier output), and
+returned as they read back from it. The ``*_SQL``
 constants state the results in plain SQL over the input tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rafflecast.operators import extracts as X
-from rafflecast.session import materialize, output_path
-from rafflecast.schemas import CATALOG_EXTRACT
+from rafflecast.schemas import CATALOG_EXTRACT, DIGITAL_EXTRACT, PHYSICAL_EXTRACT
+from rafflecast.session import output_path
 from rafflecast.sources.csv_io import read_csv, write_csv
 from rafflecast.sources.tables import Tables
 
@@ -36,8 +37,11 @@ def _tagged(t: Tables) -> DataFrame:
     return X.tag_prefix_filter(t.online_purchases, t.extract_products)
 
 
-def _output_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir or output_path(spark, "extracts", name)
+def _written(df: DataFrame, name: str, schema: StructType, out_dir: str | None) -> DataFrame:
+    """``df`` written as a CSV folder, as it reads back."""
+    path = out_dir or output_path(df.sparkSession, "extracts", name)
+    write_csv(df, path)
+    return read_csv(df.sparkSession, path, schema)
 
 
 def edition_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,16 +52,14 @@ def edition_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_extract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catalog editions of the listed products; also written as a CSV folder."""
-    out = materialize(X.catalog_extract(_selected(Tables(spark, tables_dir))))
-    write_csv(out, _output_dir(spark, "catalog_extract", out_dir))
-    return out
+    return _written(X.catalog_extract(_selected(Tables(spark, tables_dir))), "catalog_extract",
+                    CATALOG_EXTRACT, out_dir)
 
 
 def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The catalog extract written as a CSV folder (replacing it) and read back under its schema."""
-    path = _output_dir(spark, "catalog_csv", out_dir)
-    write_csv(X.catalog_extract(_selected(Tables(spark, tables_dir))), path)
-    return read_csv(spark, path, CATALOG_EXTRACT)
+    return _written(X.catalog_extract(_selected(Tables(spark, tables_dir))), "catalog_csv",
+                    CATALOG_EXTRACT, out_dir)
 
 
 def campaign_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,20 +75,19 @@ def dated_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def physical_sales_extract(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Sold physical tickets and revenue per campaign, medium and receipt time."""
-    out = materialize(X.physical_sales_extract(_pairs(Tables(spark, tables_dir))))
-    write_csv(out, _output_dir(spark, "physical_sales_extract", out_dir))
-    return out
+    return _written(X.physical_sales_extract(_pairs(Tables(spark, tables_dir))), "physical_sales_extract",
+                    PHYSICAL_EXTRACT, out_dir)
 
 
 def medium_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical tickets and revenue per sales medium and day."""
-    return X.medium_daily_sales(X.physical_sales_extract(_pairs(Tables(spark, tables_dir))))
+    return X.medium_daily_sales(_pairs(Tables(spark, tables_dir)))
 
 
 def physical_daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily physical tickets per campaign from the physical extract."""
     t = Tables(spark, tables_dir)
-    return X.physical_daily_feed(X.physical_sales_extract(_pairs(t)), t.raffle_editions)
+    return X.physical_daily_feed(_pairs(t), t.raffle_editions)
 
 
 def ticket_revenue_by_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,9 +137,8 @@ def tag_prefix_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def digital_sales_extract(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Daily online tickets, revenue and membership tickets."""
-    out = materialize(X.digital_sales_extract(_tagged(Tables(spark, tables_dir))))
-    write_csv(out, _output_dir(spark, "digital_sales_extract", out_dir))
-    return out
+    return _written(X.digital_sales_extract(_tagged(Tables(spark, tables_dir))), "digital_sales_extract",
+                    DIGITAL_EXTRACT, out_dir)
 
 
 def office_membership_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,8 +165,7 @@ def digital_daily_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def revenue_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical and online tickets and revenue per selected campaign."""
     t = Tables(spark, tables_dir)
-    return X.revenue_by_campaign(_selected(t), X.physical_sales_extract(_pairs(t)),
-                                 X.digital_sales_extract(_tagged(t)))
+    return X.revenue_by_campaign(_selected(t), _pairs(t), _tagged(t))
 
 
 def catalog_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

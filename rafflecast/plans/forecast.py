@@ -53,11 +53,20 @@ class ForecastRun:
         if feed is not None:
             requests = requests.where(F.col("feed") == feed)
         self.requests = requests
+        self.feed = feed
         self.catalog = self.tables.raffle_editions
 
     @cached_property
     def curves(self) -> DataFrame:
-        """Progress curves keyed by curve_set: 'national' (both feeds) and 'digital'."""
+        """Progress curves keyed by curve_set: 'national' (both feeds) and 'digital'.
+
+        A run for one feed builds only its set, and for 'digital' reads only the online feed.
+        """
+        if self.feed is not None:
+            feeds = ("digital",) if self.feed == "digital" else ("physical", "digital")
+            rows = C.counted_rows(stacked_feeds(self.tables, feeds), self.catalog)
+            return materialize(C.progress_curves(rows.withColumn("curve_set", F.lit(self.feed)),
+                                                 self.catalog, by=("curve_set",)))
         counted = C.counted_rows(stacked_feeds(self.tables), self.catalog)
         return materialize(C.curves_by_feed(counted, self.catalog))
 
@@ -308,8 +317,11 @@ def search_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refit_best(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The winning model refit on all pooled points but one."""
-    return ForecastRun(spark, tables_dir).models.drop("cheb")
+    """The winning model refit on all pooled points but one.
+
+    ``coef`` holds c_0..c_degree of the sum of c_k * T_k(2x - 1), the form that forecasts evaluate.
+    """
+    return ForecastRun(spark, tables_dir).models.withColumnRenamed("cheb", "coef")
 
 
 # ---- forecasts and jobs ------------------------------------------------------------------

@@ -66,6 +66,15 @@ CATALOG_EXTRACT = _struct(
     ("capacity", LongType()), ("unit_price", MONEY), ("start_date", DateType()),
     ("draw_date", DateType()))
 
+PHYSICAL_EXTRACT = _struct(
+    ("campaign", StringType()), ("medium_id", IntegerType()), ("sale_date", TimestampNTZType()),
+    ("quantity", LongType()), ("revenue", MONEY_SUM))
+
+DIGITAL_EXTRACT = _struct(
+    ("product_id", IntegerType()), ("edition", IntegerType()), ("campaign", StringType()),
+    ("quantity", LongType()), ("revenue", MONEY_SUM), ("member_qty", LongType()),
+    ("sale_date", DateType()))
+
 # A daily feed as exported to CSV: the columns of the parquet feed, with the
 # channel column named per feed.
 FEED_CSV = {
@@ -83,6 +92,9 @@ PUBLISHED_FORECAST = StructType([
     StructField("forecast_date", DateType(), True),
 ])
 
+# The same with the request that each forecast answers.
+LEDGER_FORECAST = StructType([StructField("spec_id", LongType(), True), *PUBLISHED_FORECAST.fields])
+
 REJECTS = _struct(("spec_id", LongType()), ("target", StringType()),
                   ("reasons", ArrayType(StringType())))
 

@@ -55,7 +55,7 @@ def test_search_picks_degree_one_and_stops(spark, folder):
     assert win.r2 == pytest.approx(1.0)
     refit = forecast.refit_best(spark, folder).collect()[0]
     assert refit.n_fit == 5
-    assert refit.coef == pytest.approx([0.1, 0.3])
+    assert refit.coef == pytest.approx([0.25, 0.15])  # 0.1 + 0.3 x = 0.25 + 0.15 (2x - 1)
 
 
 def test_late_sales_lost_without_day_one(spark, tmp_path):
