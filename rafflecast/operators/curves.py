@@ -153,7 +153,12 @@ def with_time_fraction(folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def progress_curves(counted: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Normalised cumulative sales curve of every campaign (one row per sale day)."""
-    folded = fold_late_sales(daily_sales(counted, by), by)
+    return curves_of_days(daily_sales(counted, by), catalog, by)
+
+
+def curves_of_days(daily: DataFrame, catalog: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The curves that daily totals make."""
+    folded = fold_late_sales(daily, by)
     curves = with_time_fraction(cumulative_sales(folded, by), by)
     return progress_ratio(curves, catalog).select(*by, *CURVE_COLUMNS)
 

@@ -9,10 +9,12 @@ never forces recomputation from the raw feeds. Every public function takes
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rafflecast.functions.polynomials import powers
 from rafflecast.operators import curves as C
@@ -20,11 +22,13 @@ from rafflecast.operators import forecast as FC
 from rafflecast.operators import polyfit as PF
 from rafflecast.operators import requests as R
 from rafflecast.operators import search as S
+from rafflecast.operators.extracts import digital_daily_feed
 from rafflecast.plans.curves import stacked_feeds
-from rafflecast.schemas import PUBLISHED_FORECAST
+from rafflecast.plans.extracts import physical_daily_feed
+from rafflecast.schemas import LEDGER_FORECAST, PUBLISHED_FORECAST
 from rafflecast.session import materialize, output_path, ship_package
 from rafflecast.sources.csv_io import write_csv
-from rafflecast.sources.published import publish_table
+from rafflecast.sources.published import conform, publish_table
 from rafflecast.sources.tables import Tables
 
 
@@ -355,14 +359,14 @@ def forecast_chosen_columns(spark: SparkSession, tables_dir: str,
         (F.col("est_progress") * F.col("capacity")).alias("est_cum"))
 
 
-def publishable(forecasts: DataFrame) -> DataFrame:
+def publishable(forecasts: DataFrame, schema: StructType = PUBLISHED_FORECAST) -> DataFrame:
     """Forecast rows in the published table's column order and types."""
-    return forecasts.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                              for f in PUBLISHED_FORECAST.fields])
+    return conform(forecasts, schema)
 
 
-def run_forecast_job(spark: SparkSession, tables_dir: str, feed: str, table: str,
-                     out_dir: str | None = None, table_path: str | None = None) -> DataFrame:
+def run_forecast_job(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], feed: str, table: str,
+                     out_dir: str | None = None, table_path: str | None = None,
+                     schema: StructType = PUBLISHED_FORECAST) -> DataFrame:
     """Forecast every valid request of one feed and publish the forecasts.
 
     Writes the rejected requests, one CSV folder with all forecasts, and
@@ -371,9 +375,9 @@ def run_forecast_job(spark: SparkSession, tables_dir: str, feed: str, table: str
     run = ForecastRun(spark, tables_dir, feed=feed)
     base = out_dir or output_path(spark, "jobs", table)
     run.write_rejects(table, f"{base}/rejects")
-    published = materialize(publishable(run.forecast(memberships=True)))
+    published = materialize(publishable(run.forecast(memberships=True), schema))
     write_csv(published, f"{base}/csv")
-    return publish_table(published, table, PUBLISHED_FORECAST,
+    return publish_table(published, table, schema,
                          path=table_path or f"{base}/table")
 
 
@@ -387,6 +391,22 @@ def digital_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return run_forecast_job(spark, tables_dir, "digital", "digital_forecast", out_dir)
 
 
+def feeds_from_sales(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Both daily feeds built from ticket ledgers, receipts and online purchases."""
+    t = Tables(spark, tables_dir)
+    physical = physical_daily_feed(spark, tables_dir).withColumns({
+        "day_key": F.lit(None), "trad_channel": F.lit(None), "sale_date": F.date_format("sale_date", "yyyy-MM-dd")})
+    digital = digital_daily_feed(t.online_purchases, t.raffle_editions).withColumn("day_key", F.lit(None))
+    return {"physical_daily_sales": physical, "digital_daily_sales": digital,
+            "raffle_editions": t.raffle_editions, "forecast_requests": t.forecast_requests}
+
+
+def ledger_forecast_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """National forecasts straight from tickets, receipts and purchases, published as a table of their own."""
+    return run_forecast_job(spark, feeds_from_sales(spark, tables_dir), "national", "ledger_forecast", out_dir,
+                            schema=LEDGER_FORECAST)
+
+
 # ---- comparisons with actual sales -------------------------------------------------------
 
 def forecast_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
