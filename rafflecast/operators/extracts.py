@@ -10,7 +10,7 @@ serves them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,9 +80,13 @@ def dated_tickets(matched: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def physical_sales_extract(pairs: DataFrame) -> DataFrame:
     """Tickets and revenue per ledger, campaign, price, medium and receipt time, stacked."""
-    out = pairs.groupBy("ledger", "campaign", "unit_price", "medium_id", "sale_time").agg(
-        F.count("*").alias("quantity"))
-    return out.select("campaign", "medium_id", F.col("sale_time").alias("sale_date"), "quantity",
+    return priced(pairs.groupBy("ledger", "campaign", "unit_price", "medium_id", "sale_time").agg(
+        F.count("*").alias("quantity")))
+
+
+def priced(groups: DataFrame) -> DataFrame:
+    """The extract's columns from tickets counted per price and receipt time."""
+    return groups.select("campaign", "medium_id", F.col("sale_time").alias("sale_date"), "quantity",
                       (F.col("quantity") * F.col("unit_price")).cast(MONEY_SUM).alias("revenue"))
 
 
@@ -191,18 +195,18 @@ def tag_prefix_filter(purchases: DataFrame, products: DataFrame) -> DataFrame:
     return flagged.where(keep).select(*purchases.columns)
 
 
-def digital_sales_extract(lines: DataFrame, label: str = MEMBER_LABEL,
-                          excluded_office: int = EXCLUDED_OFFICE) -> DataFrame:
+def digital_sales_extract(lines: DataFrame, label: str = MEMBER_LABEL, excluded_office: int = EXCLUDED_OFFICE,
+                          by: Sequence[str] = ()) -> DataFrame:
     """Daily online tickets, revenue and membership tickets per product, edition and name."""
     member = (F.col("channel") == F.lit(label)) & F.col("office_id").isNotNull() \
         & (F.col("office_id") != F.lit(excluded_office))
-    out = lines.groupBy(F.col("product_type").alias("product_id"), F.col("draw_no").alias("edition"),
+    out = lines.groupBy(*by, F.col("product_type").alias("product_id"), F.col("draw_no").alias("edition"),
                         "campaign", F.to_date("purchased_at").alias("sale_date")).agg(
         F.sum("quantity").alias("quantity"),
         F.sum(F.col("quantity") * F.col("ticket_price")).cast(MONEY_SUM).alias("revenue"),
         F.sum(F.when(member, F.col("quantity"))).alias("member_qty"))
     return out.select("product_id", "edition", "campaign", "quantity", "revenue", "member_qty",
-                      "sale_date")
+                      "sale_date", *by)
 
 
 def office_membership_sales(lines: DataFrame, label: str = MEMBER_LABEL,

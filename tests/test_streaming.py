@@ -1,19 +1,24 @@
 """Streaming and incremental jobs end equal to their batch counterparts (made-up lines)."""
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rafflecast.operators import curves as C
 from rafflecast.operators import extracts as X
 from rafflecast.plans.curves import stacked_feeds
-from rafflecast.schemas import EXTRACT_PRODUCTS, ONLINE_PURCHASES
+from rafflecast.schemas import (EXTRACT_PRODUCTS, LEDGER_TICKETS, ONLINE_PURCHASES, PHYSICAL_DAILY_SALES,
+                                RAFFLE_EDITIONS, TICKET_RECEIPTS)
 from rafflecast.sources.tables import Tables
-from rafflecast.streaming.incremental import merge_loaded_days, refresh_curves
+from rafflecast.streaming.incremental import (Increments, merge_loaded_days, merge_tickets_and_receipts,
+                                              refresh_curves)
 from rafflecast.streaming.purchases import run_daily_totals
 from tests.compare import normalize
+from tests.tables import edition, sale
 
 
 def lines(spark):
@@ -89,3 +94,50 @@ def test_daily_totals_keep_calendar_days_in_any_time_zone(spark, sf001, scratch)
         assert sorted(out.select(columns).collect(), key=str) == sorted(want.select(columns).collect(), key=str)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_tickets_and_receipts_merge_in_any_order(spark, scratch, monkeypatch):
+    day = dt.datetime(2024, 1, 1, 8, 0, 0, 5)
+    selected = spark.createDataFrame([edition(1, "A 1", "2024-02-01", 10)], RAFFLE_EDITIONS)
+    # Made-up arrivals: (tickets, receipt lines) of each batch.
+    ticket, other = (1, 101, "A"), (2, 101, "A")
+    batches = [
+        ([], [(1, "A", 1, 101, day)]),
+        ([(*ticket, 1, 3), (*other, 2, None), (5, 999, "A", 1, 1)], []),
+        ([], [(1, "A", 1, 101, day), (2, "A", 2, 101, None)]),
+        ([(*ticket, 1, 4), (*other, 9, None)], [(3, "A", 1, 101, day), (4, "B", 1, 101, day)]),
+    ]
+    seen = ([], [])
+    for i, (tickets, receipts) in enumerate(batches):
+        seen = ([t for t in seen[0] if t[:3] not in {n[:3] for n in tickets}] + tickets, seen[1] + receipts)
+        arriving = [spark.createDataFrame(rows, schema) for rows, schema in (
+            (tickets, LEDGER_TICKETS), (receipts, TICKET_RECEIPTS))]
+        if i == 2:  # a run that stops before its commit leaves nothing behind
+            with monkeypatch.context() as stopped:
+                stopped.setattr(Increments, "commit", lambda *_, **__: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    merge_tickets_and_receipts(spark, *arriving, str(i), selected, scratch)
+        for _ in range(2):
+            out = merge_tickets_and_receipts(spark, *arriving, str(i), selected, scratch)
+        numbers = X.join_numbers(selected)
+        want = X.physical_sales_extract(X.dated_tickets(
+            X.match_tickets(spark.createDataFrame(seen[0], LEDGER_TICKETS), numbers),
+            spark.createDataFrame(seen[1], TICKET_RECEIPTS)))
+        assert normalize(out.collect()) == normalize(want.collect()), i
+
+
+def test_curve_batch_leaves_other_campaigns_files(spark, scratch):
+    catalog = spark.createDataFrame([edition(i, f"A {i}", "2024-02-01", 10) for i in (1, 2)], RAFFLE_EDITIONS)
+
+    def batch(*sales):
+        return C.stack_feeds(spark.createDataFrame(list(sales), PHYSICAL_DAILY_SALES))
+    refresh_curves(spark, batch(sale(1, "2024-01-01", 3), sale(2, "2024-01-01", 3)), "a", catalog, scratch)
+    first = {name: os.path.getmtime(name) for name in glob.glob(f"{scratch}/**/*.parquet", recursive=True)}
+    assert refresh_curves(spark, batch(sale(1, "2024-01-02", 4)), "a", catalog, scratch) is None
+    out = refresh_curves(spark, batch(sale(1, "2024-01-02", 4)), "b", catalog, scratch)
+    after = glob.glob(f"{scratch}/**/*.parquet", recursive=True)
+    assert {(r.campaign, r.days_left): r.total_cum for r in out.collect()} == {
+        ("A 1", 31): 3, ("A 1", 30): 7, ("A 2", 31): 3}
+    assert all(os.path.getmtime(name) == first[name] for name in first) and set(first) < set(after)
+    new = {os.path.dirname(name).split("bucket=")[1] for name in set(after) - set(first)}
+    assert len(new) == 1
