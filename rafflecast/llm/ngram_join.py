@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rafflecast.llm.storage import ValueFilter, combined, prepare, stored
-from rafflecast.llm.text_tasks import WordTable, text_chunks
+from rafflecast.llm.text_tasks import text_chunks
 from rafflecast.session import materialize
 
 WORDS = 5
@@ -40,24 +40,40 @@ SIMILARITY = 75
 FREQUENCY_BITS = 20
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
-_FACTOR = 0x9FB21C651E98DF25
+_IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
+_FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
-def _hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ values >> np.uint64(31)) * _FACTOR
+    return values ^ values >> np.uint64(29)
 
 
-def shingle_sets(texts, table: WordTable | None = None) -> Iterator[np.ndarray]:
-    """Sorted 64-bit hashes of the distinct shingles of every text.
+def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a text that starts and ends with a blank, and where they start."""
+    chars = np.frombuffer(data, np.uint8)
+    inside = _IN_WORD[chars]
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    if not len(starts):
+        return np.empty(0, np.uint64), starts
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(first, sizes)
+    powers = np.cumprod(np.full(sizes.max(), _FACTOR))
+    letters = (chars[inside].astype(np.uint64) + np.uint64(1)) * powers[place]
+    return _mixed(np.add.reduceat(letters, first)), starts
 
-    ``table``, a ``WordTable(_hash_words)``, keeps words over several calls.
-    """
-    factors = [np.uint64(pow(_FACTOR, k, 1 << 64)) for k in range(WORDS)]
-    table = table or WordTable(_hash_words)
+
+def shingle_hashes(texts) -> Iterator[np.ndarray]:
+    """64-bit hashes of the shingles of every text, in order of the text."""
+    factors = [np.uint64(pow(int(_FACTOR), k + 1, 1 << 64)) for k in range(WORDS)]
     for chunk in text_chunks(texts):
-        numbers, hashes = table.lookup([text.encode().translate(_LOWER).split() for text in chunk])
-        for words in numbers:
-            h = hashes[words]
+        encoded = [text.encode().translate(_LOWER) for text in chunk]
+        words, starts = _word_hashes(b" " + b" ".join(encoded) + b" ")
+        ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]) + 1)
+        at = 0
+        for end in ends:
+            h, at = words[at:end], end
             span = min(WORDS, len(h))
             if not span:
                 yield np.empty(0, np.uint64)
@@ -65,8 +81,12 @@ def shingle_sets(texts, table: WordTable | None = None) -> Iterator[np.ndarray]:
             total = np.full(len(h) - span + 1, span, np.uint64)
             for k in range(span):
                 total += h[k:len(h) - span + 1 + k] * factors[k]
-            total ^= total >> np.uint64(31)
-            yield np.unique(total * np.uint64(_FACTOR))
+            yield _mixed(total)
+
+
+def shingle_sets(texts) -> Iterator[np.ndarray]:
+    """Sorted hashes of the distinct shingles of every text."""
+    return map(np.unique, shingle_hashes(texts))
 
 
 def _texts(batch: pa.RecordBatch | pa.Array) -> Iterator[str | None]:
@@ -74,12 +94,12 @@ def _texts(batch: pa.RecordBatch | pa.Array) -> Iterator[str | None]:
 
 
 def shingle_frequencies(docs: DataFrame, bits: int = FREQUENCY_BITS) -> np.ndarray:
-    """In how many documents the shingles of each cell occur, over all documents."""
+    """How often the shingles of each cell occur, over all documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(1 << bits, np.int64)
         texts = (text for batch in batches for text in _texts(batch.column(0)))
         pending: list[np.ndarray] = []
-        for i, shingles in enumerate(shingle_sets(texts)):
+        for i, shingles in enumerate(shingle_hashes(texts)):
             pending.append(shingles >> np.uint64(64 - bits))
             if i % 2_000 == 1_999:
                 cells += np.bincount(np.concatenate(pending).astype(np.int64), minlength=1 << bits)
@@ -112,9 +132,8 @@ def prefixes(docs: DataFrame) -> DataFrame:
             yield n, *digest, xxhash.xxh64_intdigest(first.tobytes(), n), first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(_hash_words)
         for batch in batches:
-            sets = shingle_sets(_texts(batch.column(1)), table)
+            sets = shingle_sets(_texts(batch.column(1)))
             n, a, b, key, first = zip(*describe(sets), strict=True)
             ends = pa.array(np.cumsum([0, *map(len, first)]).astype(np.int32))
             yield pa.record_batch(
@@ -130,12 +149,12 @@ def _similar(left: Column, right: Column) -> Column:
     """Whether two texts link. Rows in order of ``right`` hash each of its texts once."""
     @F.arrow_udf("boolean")
     def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        last, known, table = None, np.empty(0, np.uint64), WordTable(_hash_words)
+        last, known = None, np.empty(0, np.uint64)
         for one, other in batches:
             out = []
-            for mine, text in zip(shingle_sets(_texts(one), table), _texts(other), strict=True):
+            for mine, text in zip(shingle_sets(_texts(one)), _texts(other), strict=True):
                 if text != last:
-                    last, known = text, next(shingle_sets([text], table))
+                    last, known = text, next(shingle_sets([text]))
                 shared = len(np.intersect1d(mine, known, assume_unique=True))
                 out.append(100 * shared >= SIMILARITY * (len(mine) + len(known) - shared))
             yield pa.array(out, pa.bool_())
@@ -179,28 +198,34 @@ def linked_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("class"), F.min("prefix_key").alias("prefix_key")))
     in_group = classes.select("class", F.col("n_shingles").alias("n"), "prefix_key")
 
-    shingles = sets.select("prefix_key", F.explode("prefix").alias("bucket"))
+    shingles = sets.select("prefix_key", F.posexplode("prefix").alias("place", "bucket"))
     shared = materialize(shingles.groupBy("bucket").agg(
-        F.min("prefix_key").alias("pivot"), F.max("prefix_key").alias("other"))
-        .where("pivot <> other").select("bucket", "pivot"))
+        F.min("prefix_key").alias("pivot"), F.max("prefix_key").alias("other"),
+        F.min_by("place", "prefix_key").alias("pivot_place"))
+        .where("pivot <> other").drop("other"))
     groups = (shingles.where(ValueFilter(shared).column(F.col("bucket")))
               .join(shared, "bucket").distinct())
     # Classes of one group share a bucket of their own.
-    several = in_group.groupBy("prefix_key").agg(F.min("class").alias("first"), F.max("class").alias("last"))
-    pivots = several.select(F.col("prefix_key").alias("pivot"), F.col("first").alias("pivot_class"))
+    several = in_group.groupBy("prefix_key").agg(
+        F.min("class").alias("first"), F.max("class").alias("last"), F.max("n").alias("pivot_n"))
+    pivots = several.select(F.col("prefix_key").alias("pivot"), F.col("first").alias("pivot_class"), "pivot_n")
     own = several.where("first <> last").select(
-        "prefix_key", F.col("prefix_key").alias("bucket"), F.col("prefix_key").alias("pivot"))
-    members = stored(groups.select("prefix_key", "bucket", "pivot").union(own)
+        "prefix_key", F.col("prefix_key").alias("bucket"), F.col("prefix_key").alias("pivot"),
+        F.lit(0).alias("place"), F.lit(0).alias("pivot_place"))
+    members = stored(groups.select("prefix_key", "bucket", "pivot", "place", "pivot_place").union(own)
                      .join(in_group, "prefix_key").join(pivots, "pivot")
-                     .select("bucket", "class", "n", "pivot_class"))
+                     .select("bucket", "class", "n", "place", "pivot_class", "pivot_n", "pivot_place"))
+
+    def close(n: Column, place: Column, m: Column, other_place: Column) -> Column:
+        """Whether two sets can link whose first common shingle has these places in their order.
 
-    def close(n: Column, m: Column) -> Column:
-        return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+        All other common ones come later, so what is left of the shorter rest bounds their number.
+        """
+        return (100 + SIMILARITY) * F.least(n - place, m - other_place) >= SIMILARITY * (n + m)
 
-    size_of = in_group.select(F.col("class").alias("b"), F.col("n").alias("m"))
-    stars = (members.where("class <> pivot_class")
-             .select(F.col("class").alias("a"), "n", F.col("pivot_class").alias("b")).distinct()
-             .join(size_of, "b").where(close(F.col("n"), F.col("m"))).select("a", "b"))
+    stars = (members.where((F.col("class") != F.col("pivot_class")) & close(
+        F.col("n"), F.col("place"), F.col("pivot_n"), F.col("pivot_place")))
+             .select(F.col("class").alias("a"), F.col("pivot_class").alias("b")).distinct())
     links = materialize(verified(materialize(stars), docs))
 
     found = components(links)
@@ -211,9 +236,11 @@ def linked_documents(docs: DataFrame) -> DataFrame:
               .withColumn("part", F.coalesce("class_part", "class"))
               .withColumn("main", F.coalesce("pivot_class_part", "pivot_class")))
     outside = placed.where("part <> main").select(
-        "bucket", F.col("class").alias("a"), F.col("n").alias("m"), F.col("part").alias("a_part"))
+        "bucket", F.col("class").alias("a"), F.col("n").alias("m"), F.col("place").alias("a_place"),
+        F.col("part").alias("a_part"))
     rest = (outside.join(placed.where("class <> pivot_class"), "bucket")
-            .where((F.col("a_part") != F.col("part")) & close(F.col("n"), F.col("m"))
+            .where((F.col("a_part") != F.col("part"))
+                   & close(F.col("n"), F.col("place"), F.col("m"), F.col("a_place"))
                    & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("class"))))
             .select("a", F.col("class").alias("b")).distinct())
     more = materialize(verified(materialize(rest), docs))

@@ -39,15 +39,32 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Bytes of an array that are combined together.
+_SLICE = 32_768
+
+
 def combined(partials: DataFrame, size: int, dtype: type, combine: np.ufunc = np.add) -> np.ndarray:
     """Element-wise sum, or other ufunc, of the arrays in the only (binary) column.
 
-    The arrays have a fixed size and meet in a tree of tasks, so neither a task nor the
-    driver ever holds more than a few of them. Without rows the result is all zeros.
+    The arrays have a fixed size and are cut into slices, which are shuffled and combined each
+    by itself, so no task holds many arrays. Without rows the result is all zeros.
     """
-    arrays = partials.rdd.map(lambda row: np.frombuffer(row[0], dtype))
-    zeros = partials.sparkSession.sparkContext.parallelize([size], 1).map(lambda n: np.zeros(n, dtype))
-    return arrays.union(zeros).treeReduce(combine, depth=3)
+    name, width = partials.columns[0], np.dtype(dtype).itemsize
+    starts = F.sequence(F.lit(0), F.lit(max(size * width - 1, 0)), F.lit(_SLICE))
+    slices = partials.select(name, F.explode(starts).alias("start")).select(
+        "start", F.substring(F.col(name), F.col("start") + 1, F.lit(_SLICE)).alias("cells"))
+
+    def together(rows: pa.Table) -> pa.Table:
+        total = None
+        for cells in rows.column("cells"):
+            part = np.frombuffer(cells.as_buffer(), dtype)
+            total = part if total is None else combine(total, part)
+        return pa.table([rows.column("start")[:1], pa.array([total.tobytes()], pa.binary())], ["start", "cells"])
+    out = np.zeros(size, dtype)
+    for start, cells in slices.groupBy("start").applyInArrow(together, "start int, cells binary").collect():
+        part = np.frombuffer(cells, dtype)
+        out[start // width:start // width + len(part)] = part
+    return out
 
 
 def _places(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
