@@ -5,9 +5,10 @@ document is read in overlapping windows; a window close to a passage by cosine m
 item a candidate. A candidate counts when most of the item's words occur in order near the
 window, or a smaller part of them together with its answer, the last sentence.
 
-Words are compared in lower case without punctuation. Null and empty texts match nothing,
-and items of fewer than ``MIN_WORDS`` words aren't searched, for any text could hold them.
-Repeated items are each reported.
+Words are compared in lower case without punctuation. A window that holds a whole item word
+for word counts in any case: an item's rarest word shows where such windows can be. Items of
+fewer than ``MIN_WORDS`` words are found only so, since loose matches of a few words mean
+little. Null and empty texts match nothing. Repeated items are each reported.
 """
 
 from __future__ import annotations
@@ -82,9 +83,18 @@ class PassageIndex:
         self._mass = np.append(idf ** 2, 0).astype(np.float32)
         self._weights = np.vstack([idf[:, None] * directions, 0 * directions[:1]]).astype(np.float32)
         passages = [(i, self._terms(item.words[at:at + WINDOW])) for i, item in enumerate(items)
-                    for at in range(0, max(1, len(item.words) - MIN_WORDS), WINDOW)]
-        self._owner = np.array([i for i, _ in passages])
+                    for at in range(0, max(1, len(item.words) - MIN_WORDS), WINDOW)
+                    if len(item.words) >= MIN_WORDS]
+        self._owner = np.array([i for i, _ in passages], int)
         self._vectors = self._unit([terms for _, terms in passages])
+        # Items by their rarest word, with its place in them.
+        self._by_rarest: dict[int, list[tuple[int, int]]] = {}
+        for i, item in enumerate(items):
+            terms = self._terms(item.words)
+            at = int(self._mass[terms].argmax())
+            self._by_rarest.setdefault(int(terms[at]), []).append((i, at))
+        self._rarest = np.zeros(len(idf), bool)
+        self._rarest[list(self._by_rarest)] = True
 
     def _unit(self, windows: list[np.ndarray]) -> np.ndarray:
         """Latent vectors of windows of terms, over the length of their full TF-IDF vectors."""
@@ -105,6 +115,13 @@ class PassageIndex:
         if not words:
             return []
         terms = self._terms(words)
+        found = {i: 1.0 for at in np.flatnonzero(self._rarest[terms]).tolist()
+                 for i, place in self._by_rarest[int(terms[at])] if at >= place
+                 and words[at - place:at - place + len(self.items[i].words)] == self.items[i].words}
+        return [(self.items[i].item_id, share) for i, share in self._close(words, terms, found).items() if share]
+
+    def _close(self, words: list[str], terms: np.ndarray, found: dict[int, float]) -> dict[int, float]:
+        """``found``, with the items that windows of the text come close to."""
         start = np.arange(0, max(1, len(words) - WINDOW + STRIDE), STRIDE)
         stop = np.minimum(start + WINDOW, len(words))
         total = np.concatenate([[0], np.cumsum(self._mass[terms], dtype=np.float64)])
@@ -112,17 +129,16 @@ class PassageIndex:
         norm = total[stop] - total[start]
         # Words outside the vocabulary add nothing to a product, which bounds the cosine.
         near = np.flatnonzero(known[stop] - known[start] >= CLOSE ** 2 * norm)
-        if not len(near):
-            return []
+        if not len(near) or not len(self._owner):
+            return found
         cosine = self._unit([terms[start[i]:stop[i]] for i in near]) @ self._vectors.T
-        found: dict[int, float] = {}
         for row, passage in zip(*np.nonzero(cosine >= CLOSE), strict=True):
             owner = self._owner[passage]
             item, at = self.items[owner], start[near[row]]
             if found.get(owner, 0) < 1:
                 around = words[max(0, at - len(item.words)):at + WINDOW + len(item.words)]
                 found[owner] = max(found.get(owner, 0), item.share_in(around))
-        return [(self.items[i].item_id, share) for i, share in found.items() if share]
+        return found
 
 
 def build_indexes(benchmark: DataFrame, rank: int = 80) -> Iterator[PassageIndex]:
@@ -133,7 +149,7 @@ def build_indexes(benchmark: DataFrame, rank: int = 80) -> Iterator[PassageIndex
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)) == block)
         items = [item for row in rows.select("item_id", "text").collect()
-                 if len((item := Item(row.item_id, row.text)).words) >= MIN_WORDS]
+                 if (item := Item(row.item_id, row.text)).words]
         frequency = Counter(word for item in items for word in set(item.words))
         if not items:
             continue

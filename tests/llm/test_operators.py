@@ -322,3 +322,40 @@ def test_archives_resolve_revisits(spark, scratch, copies):
         expected = copies - 1 if html == long and page_id != copies - 1 else None
         assert row.refers_to == expected
         assert row.record_type == ("response" if expected is None else "revisit")
+
+
+def test_exact_copies_of_items_of_every_length_are_found(spark):
+    rnd = random.Random(8)
+    vocabulary = words(rnd, 400).split()
+    items = [" ".join(rnd.choices(vocabulary, k=n)) for n in range(3, 40) for _ in range(3)] + ["?!", None]
+    texts = [f"{' '.join(rnd.choices(vocabulary, k=60))}. {item.title()}! {' '.join(rnd.choices(vocabulary, k=60))}"
+             for item in items[:-2]]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.leaks(documents(spark, texts), bench).collect()}
+    assert {(i, i) for i in range(len(texts))} <= got and len(got) < 1.1 * len(texts)
+
+
+def test_key_blocks_with_other_characters_hold_no_key():
+    # Made-up key blocks: one redacted, others of random characters.
+    rnd = random.Random(9)
+    bodies = ["…redacted…", "\\ud800", "é" * 50] + ["".join(rnd.choices("Aa0+/=\\u\n é…{:", k=80)) for _ in range(300)]
+    for body in bodies:
+        text = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+        assert "pem_key" not in {kind for kind, *_ in secret_scan.find_secrets(text)}
+
+
+def test_plain_secrets_equal_brute_force():
+    # Made-up strings from the characters that the patterns look at.
+    rnd = random.Random(10)
+    parts = ["password", "Token", "api_key", "apikey", "secret", ":", "=", " ", "\"", "'", "AKIA", "AKIAAB12CD34EF56",
+             "0123456789abcdef", "é", "Aa0", "-", ".", "\n", "PASSWD = "]
+    for _ in range(2_000):
+        text = "".join(rnd.choices(parts, k=rnd.randint(1, 14)))
+        found = [(m.start(), 0, m.end()) for m in re.finditer(
+            r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", text,
+            re.I | re.A) if len(m[2]) >= 8]
+        found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+        found += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
+        kinds = ["assign", "access", "hex"]
+        got = [(start, kinds.index(kind), end) for kind, start, end in secret_scan.find_secrets(text) if kind in kinds]
+        assert sorted(got) == sorted(found), text
