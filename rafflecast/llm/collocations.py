@@ -37,9 +37,9 @@ SAMPLE = 1 / 16
 #: Keys that one pass can look for. Each takes eight bytes in every task; more take more passes.
 PASS_SIZE = 8_000_000
 #: Bytes of text that are encoded as one portion.
-PORTION = 4_000_000
+PORTION = 3_000_000
 #: Rows that a task adds up before it passes them on.
-_ROWS = 1_500_000
+_ROWS = 800_000
 
 _PLAIN = bytes(range(256)).translate(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n"))
@@ -70,15 +70,19 @@ def _cut(data: bytes) -> Iterator[bytes]:
 
 
 def encoded(docs: DataFrame) -> DataFrame:
-    """The corpus in portions of one language: their distinct ``words``, and all words as ``numbers``."""
+    """The corpus in portions of one language: their distinct ``words``, and all words as ``numbers``.
+
+    Both are packed into binary values, lines and 32-bit integers, which Spark moves as they are.
+    """
     def portion(lang: str, data: bytes) -> pa.RecordBatch:
         known = _Numbers({b"\n": _END})
         found = data.replace(b"\n", b" \n ").split(b" ")
         blank = known[b""]
         numbers = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
-        words = pa.array(list(known), pa.binary()).cast(pa.string())
-        return pa.record_batch([pa.array([lang]), pa.ListArray.from_arrays([0, len(words)], words),
-                                _one_list(numbers[numbers != blank])], ["lang", "words", "numbers"])
+        words = b"\n".join([b"", *list(known)[1:]])
+        return pa.record_batch([pa.array([lang]), pa.array([words], pa.binary()),
+                                pa.array([numbers[numbers != blank].tobytes()], pa.binary())],
+                               ["lang", "words", "numbers"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: dict[str, list[bytes]] = {}
@@ -94,21 +98,17 @@ def encoded(docs: DataFrame) -> DataFrame:
                     waiting, size = {}, 0
         yield from (portion(name, data) for name, texts in waiting.items() for data in _cut(b"\n".join(texts)))
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where("text is not null")
-    return texts.mapInArrow(run, "lang string, words array<string>, numbers array<int>")
-
-
-def _one_list(values: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays([0, len(values)], pa.array(values))
+    return texts.mapInArrow(run, "lang string, words binary, numbers binary")
 
 
 class Portion:
     """A portion's words with the keys of the phrases that start at each of them."""
 
-    def __init__(self, lang: str, words: pa.Array, numbers: np.ndarray):
+    def __init__(self, lang: str, words: list[bytes], numbers: np.ndarray):
         self.words, self.size = words, len(numbers)
         self.numbers = np.concatenate([numbers, np.full(MAX_WORDS, _END, numbers.dtype)])
         self._start = np.uint64(xxhash.xxh64_intdigest(lang))
-        self._hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
+        self._hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
     def phrases(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For 1 to ``MAX_WORDS`` words: where phrases start, their keys, and which of the last phrases go on.
@@ -145,8 +145,9 @@ class KeySet:
 def _portions(batches: Iterator[pa.RecordBatch], share: float = 1.0) -> Iterator[tuple[str, Portion]]:
     for batch in batches:
         for lang, words, numbers in zip(*batch.columns, strict=True):
-            numbers = numbers.values.to_numpy()
-            yield lang.as_py(), Portion(lang.as_py(), words.values, numbers[:int(len(numbers) * share)])
+            numbers = np.frombuffer(numbers.as_buffer(), np.int32)
+            yield lang.as_py(), Portion(lang.as_py(), words.as_py().split(b"\n"),
+                                        numbers[:int(len(numbers) * share)])
 
 
 def proposals(corpus: DataFrame, share: float, least: int) -> DataFrame:
@@ -225,6 +226,7 @@ def counted_phrases(corpus: DataFrame, keys: np.ndarray, totals: bool) -> DataFr
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         wanted = KeySet(shared.value)
         for lang, portion in _portions(batches):
+            names = pa.array(portion.words, pa.binary()).cast(pa.string())
             for n, (at, found, _) in enumerate(portion.phrases(), 1):
                 if n == 1 and totals:
                     yield table(lang, pa.array([""]), 0, np.array([len(at)]))
@@ -234,12 +236,12 @@ def counted_phrases(corpus: DataFrame, keys: np.ndarray, totals: bool) -> DataFr
                 for k, column in enumerate(columns[1:]):
                     code = (np.unique(code, return_inverse=True)[1] if k else code) << 32 | column
                 _, first, times = np.unique(code, return_index=True, return_counts=True)
-                words = [portion.words.take(pa.array(column[first])) for column in columns]
+                words = [names.take(pa.array(column[first])) for column in columns]
                 yield table(lang, pc.binary_join_element_wise(*words, " "), n, times)
 
     def table(lang: str, phrases: pa.Array, n: int, times: np.ndarray) -> pa.Table:
         return pa.table([pa.array([lang] * len(times), pa.string()), phrases,
-                         pa.array(np.full(len(times), n, np.int32)), pa.array(times.astype(np.int64))], names=names)
+                         pa.array(np.full(len(times), n, np.int32)), pa.array(times.astype(np.int64))], names=fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -248,10 +250,10 @@ def counted_phrases(corpus: DataFrame, keys: np.ndarray, totals: bool) -> DataFr
                 waiting.append(part)
                 size += len(part)
             if waiting and (part is None or size > _ROWS):
-                total = pa.concat_tables(waiting).group_by(names[:3]).aggregate([("count", "sum")])
-                yield from total.rename_columns([*names[:3], "count"]).to_batches()
+                total = pa.concat_tables(waiting).group_by(fields[:3]).aggregate([("count", "sum")])
+                yield from total.rename_columns(fields).to_batches()
                 waiting, size = [], 0
-    names = ["lang", "phrase", "words", "count"]
+    fields = ["lang", "phrase", "words", "count"]
     return (corpus.mapInArrow(run, "lang string, phrase string, words int, count long")
             .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")))
 
