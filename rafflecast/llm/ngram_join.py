@@ -200,8 +200,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
 
     shingles = sets.select("prefix_key", F.posexplode("prefix").alias("place", "bucket"))
     shared = materialize(shingles.groupBy("bucket").agg(
-        F.min("prefix_key").alias("pivot"), F.max("prefix_key").alias("other"),
-        F.min_by("place", "prefix_key").alias("pivot_place"))
+        F.min("prefix_key").alias("pivot"), F.max("prefix_key").alias("other"))
         .where("pivot <> other").drop("other"))
     groups = (shingles.where(ValueFilter(shared).column(F.col("bucket")))
               .join(shared, "bucket").distinct())
@@ -211,10 +210,10 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     pivots = several.select(F.col("prefix_key").alias("pivot"), F.col("first").alias("pivot_class"), "pivot_n")
     own = several.where("first <> last").select(
         "prefix_key", F.col("prefix_key").alias("bucket"), F.col("prefix_key").alias("pivot"),
-        F.lit(0).alias("place"), F.lit(0).alias("pivot_place"))
-    members = stored(groups.select("prefix_key", "bucket", "pivot", "place", "pivot_place").union(own)
+        F.lit(0).alias("place"))
+    members = stored(groups.select("prefix_key", "bucket", "pivot", "place").union(own)
                      .join(in_group, "prefix_key").join(pivots, "pivot")
-                     .select("bucket", "class", "n", "place", "pivot_class", "pivot_n", "pivot_place"))
+                     .select("bucket", "class", "n", "place", "pivot_class", "pivot_n"))
 
     def close(n: Column, place: Column, m: Column, other_place: Column) -> Column:
         """Whether two sets can link whose first common shingle has these places in their order.
@@ -223,14 +222,22 @@ def linked_documents(docs: DataFrame) -> DataFrame:
         """
         return (100 + SIMILARITY) * F.least(n - place, m - other_place) >= SIMILARITY * (n + m)
 
-    stars = (members.where((F.col("class") != F.col("pivot_class")) & close(
-        F.col("n"), F.col("place"), F.col("pivot_n"), F.col("pivot_place")))
-             .select(F.col("class").alias("a"), F.col("pivot_class").alias("b")).distinct())
-    links = materialize(verified(materialize(stars), docs))
-
+    no_place = F.lit(0)
+    stars = materialize(members.where((F.col("class") != F.col("pivot_class")) & close(
+        F.col("n"), no_place, F.col("pivot_n"), no_place))
+        .select(F.col("class").alias("a"), F.col("pivot_class").alias("b")).distinct())
+    # Copies that differ a little meet many pivots of one family; mostly one of them is enough.
+    first = materialize(stars.groupBy("a").agg(F.min("b").alias("b")))
+    links = materialize(verified(first, docs))
     found = components(links)
+
     def component(node: str) -> DataFrame:
         return found.select(F.col("node").alias(node), F.col("component").alias(f"{node}_part"))
+    apart = (stars.join(component("a"), "a", "left").join(component("b"), "b", "left")
+             .where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b")
+             .join(first, ["a", "b"], "left_anti"))
+    links = links.union(materialize(verified(materialize(apart), docs)))
+    found = components(links)
     placed = (members.join(component("class"), "class", "left")
               .join(component("pivot_class"), "pivot_class", "left")
               .withColumn("part", F.coalesce("class_part", "class"))
