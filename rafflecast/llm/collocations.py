@@ -37,9 +37,9 @@ SAMPLE = 1 / 16
 #: Keys that one pass can look for. Each takes eight bytes in every task; more take more passes.
 PASS_SIZE = 8_000_000
 #: Bytes of text that are encoded as one portion.
-PORTION = 3_000_000
+PORTION = 2_000_000
 #: Rows that a task adds up before it passes them on.
-_ROWS = 800_000
+_ROWS = 600_000
 
 _PLAIN = bytes(range(256)).translate(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n"))
@@ -153,33 +153,39 @@ def _portions(batches: Iterator[pa.RecordBatch], share: float = 1.0) -> Iterator
 def proposals(corpus: DataFrame, share: float, least: int) -> DataFrame:
     """Keys of the phrases that occur ``least`` times in a share of every portion."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tally(keys for _, portion in _portions(batches, share)
-                      for _, keys, _ in islice(portion.phrases(), MAX_WORDS - 1))
+        return _tally((n, keys) for _, portion in _portions(batches, share)
+                      for n, (_, keys, _) in enumerate(islice(portion.phrases(), MAX_WORDS - 1)))
     return _frequent(corpus.mapInArrow(run, "key long, count long"), least)
 
 
-def _tally(found: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs, added up over many arrays of keys."""
-    def total() -> pa.RecordBatch:
-        every, times = np.concatenate(keys), np.concatenate(counts)
-        order = np.argsort(every)
-        every = every[order]
-        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
-        return pa.record_batch([pa.array(every[first].view(np.int64)),
-                                pa.array(np.add.reduceat(times[order], first))], ["key", "count"])
-    keys, counts, size = [], [], 0
-    for each in found:
+def _tally(found: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs, added up over many arrays of keys with their number of words."""
+    waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+    for n, each in found:
         if not len(each):
             continue
-        distinct, times = np.unique(each, return_counts=True)
-        keys.append(distinct)
-        counts.append(times)
-        size += len(distinct)
-        if size > _ROWS:
-            yield total()
-            keys, counts, size = [], [], 0
-    if keys:
-        yield total()
+        parts = waiting.setdefault(n, [])
+        parts.append(np.unique(each, return_counts=True))
+        if sum(len(keys) for keys, _ in parts) > _ROWS:
+            # Words recur, so their total stays small; most longer phrases don't and are passed on.
+            parts[:] = [_added(parts)]
+            if len(parts[0][0]) > _ROWS // 2:
+                yield _batch(*parts.pop())
+    for parts in waiting.values():
+        if parts:
+            yield _batch(*_added(parts))
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(counts[order], first)
+
+
+def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "count"])
 
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
@@ -202,18 +208,18 @@ def extensions(corpus: DataFrame, beginnings: np.ndarray, min_count: int, border
     """
     shared = corpus.sparkSession.sparkContext.broadcast(beginnings)
 
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         wanted = KeySet(shared.value)
         for _, portion in _portions(batches):
             begun = None
-            for _, keys, on in portion.phrases():
+            for n, (_, keys, on) in enumerate(portion.phrases()):
                 if begun is None:
                     if words_too:
-                        yield keys
+                        yield n, keys
                     begun = wanted.holds(keys)
                     continue
                 begun = begun[on]
-                yield keys[begun]
+                yield n, keys[begun]
                 begun = wanted.holds(keys) if border else begun | wanted.holds(keys)
 
     return _frequent(corpus.mapInArrow(lambda batches: _tally(chosen(batches)), "key long, count long"), min_count)
