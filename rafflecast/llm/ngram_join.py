@@ -229,15 +229,19 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     # Copies that differ a little meet many pivots of one family; mostly one of them is enough.
     first = materialize(stars.groupBy("a").agg(F.min("b").alias("b")))
     links = materialize(verified(first, docs))
-    found = components(links)
+    above = links.select(F.col("a").alias("b"), F.col("b").alias("top"))
+    tops = materialize(links.join(above, "b", "left").select("a", F.coalesce("top", "b").alias("top")))
 
-    def component(node: str) -> DataFrame:
-        return found.select(F.col("node").alias(node), F.col("component").alias(f"{node}_part"))
-    apart = (stars.join(component("a"), "a", "left").join(component("b"), "b", "left")
-             .where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b")
+    def top(node: str) -> DataFrame:
+        return tops.select(F.col("a").alias(node), F.col("top").alias(f"{node}_top"))
+    apart = (stars.join(top("a"), "a", "left").join(top("b"), "b", "left")
+             .where(F.coalesce("a_top", "a") != F.coalesce("b_top", "b")).select("a", "b")
              .join(first, ["a", "b"], "left_anti"))
     links = links.union(materialize(verified(materialize(apart), docs)))
     found = components(links)
+
+    def component(node: str) -> DataFrame:
+        return found.select(F.col("node").alias(node), F.col("component").alias(f"{node}_part"))
     placed = (members.join(component("class"), "class", "left")
               .join(component("pivot_class"), "pivot_class", "left")
               .withColumn("part", F.coalesce("class_part", "class"))
