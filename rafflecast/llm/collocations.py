@@ -189,7 +189,8 @@ def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("key")
+    # Tasks have added up their own keys; another table of them in front of the shuffle would only take memory.
+    return counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("key")
 
 
 def _key_sets(keys: DataFrame) -> Iterator[np.ndarray]:
