@@ -5,7 +5,8 @@ format: card numbers (Luhn digit valid before and after), IBANs (check digits li
 social security numbers, phone numbers, IPv4 addresses, dates from 1900 to 2099, and the
 local part of mail addresses. Dates are read day first, or month first where that fails.
 The permutations are Feistel networks with SHA-256 rounds, so equal values stay equal in
-all documents, different ones stay different, and only the key links them to the original.
+all documents, however they are spaced, different ones stay different, and only the key
+links them to the original.
 
 A null text stays null. Text without such values is returned as it is.
 """
@@ -20,7 +21,7 @@ from rafflecast.llm.expressions import let
 ROUNDS = 8
 
 _START, _END = r"(?<![A-Za-z0-9_])", r"(?![A-Za-z0-9_])"
-MAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 ISO_DATE = r"\d{4}-\d{1,2}-\d{1,2}"
 DAY_DATE = r"\d{1,2}[/.]\d{1,2}[/.]\d{4}"
@@ -49,6 +50,9 @@ def _iban_pattern(length: int, countries: str) -> str:
 IBAN = f"(?:{'|'.join(_iban_pattern(*x) for x in IBAN_COUNTRIES.items())})"
 _ANY = f"{_START}(?:{'|'.join((MAIL, IBAN, ADDRESS, ISO_DATE, DAY_DATE, SOCIAL, CARD, PHONE))}){_END}"
 
+#: Country calling codes: of one digit, of two, and all others of three.
+_CALLING_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Days from 1900-01-01 to 2099-12-31, as a product for the two halves of the network.
 _YEARS = (17, 4297)
 
@@ -105,6 +109,21 @@ def permute_characters(text: Column, key: str, kind: str) -> Column:
                        lambda s: F.concat(s.left, s.right))
 
 
+def _signs(value: Column) -> Column:
+    """The letters and digits of a value."""
+    return F.regexp_replace(value, "[^0-9A-Za-z]", "")
+
+
+def _spaced_like(value: Column, signs: Column) -> Column:
+    """As many letters and digits as ``value`` has, with its separators put back between them."""
+    def step(s: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9A-Za-z]"), F.struct(
+            F.concat(s.text, F.substring(signs, s.used + 1, F.lit(1))).alias("text"), (s.used + 1).alias("used"))
+        ).otherwise(F.struct(F.concat(s.text, char).alias("text"), s.used.alias("used")))
+    return F.aggregate(F.split(value, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("used")),
+                       step, lambda s: s.text)
+
+
 def _luhn_sum(digits: Column) -> Column:
     """Sum of the digits, every second one from the right (the last one first) doubled."""
     doubled = F.transform(F.split(F.reverse(digits), ""), lambda c, i: F.when(
@@ -115,16 +134,43 @@ def _luhn_sum(digits: Column) -> Column:
 
 def _card(value: Column, key: str) -> Column:
     """The pseudonym of a valid card number, or the value if its check digit is wrong."""
-    def digits(c: Column) -> Column:
-        return F.regexp_replace(c, "[ -]", "")
-
     def check(body: Column) -> Column:
-        return ((10 - _luhn_sum(digits(body)) % 10) % 10).cast("string")
+        return ((10 - _luhn_sum(body) % 10) % 10).cast("string")
+
+    def replaced(digits: Column) -> Column:
+        body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+        right = F.length(digits).between(13, 19) & (check(body) == F.right(digits, F.lit(1)))
+        return F.when(right, let(permute_characters(body, key, "card"),
+                                 lambda b: _spaced_like(value, F.concat(b, check(b))))).otherwise(value)
+    return let(_signs(value), replaced)
+
+
+def _social(value: Column, key: str) -> Column:
+    """The pseudonym of a valid social security number, or the value if it can't be one.
+
+    Valid are areas 001 to 899 but 666, groups from 01 and serials from 0001.
+    """
+    area, group, serial = (part.cast("long") for part in (
+        F.substring(value, 1, 3), F.substring(value, 5, 2), F.substring(value, 8, 4)))
+    valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(n: Column) -> Column:
+        place = F.floor(n / (99 * 9999))
+        parts = ((place + F.when(place >= 665, 2).otherwise(1), 3), (F.floor(n / 9999) % 99 + 1, 2),
+                 (n % 9999 + 1, 4))
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), size, "0") for part, size in parts])
+    return F.when(valid, let(permute_number(number, (898 * 99, 9999), key, "social"), written)).otherwise(value)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """The pseudonym of a phone number in the same country."""
+    code = _signs(F.regexp_extract(F.regexp_replace(value, "[^0-9+]", ""), _CALLING_CODE, 0))
 
-    body = F.substring(value, F.lit(1), F.length(value) - 1)
-    right = F.length(digits(value)).between(13, 19) & (check(body) == F.right(value, F.lit(1)))
-    return F.when(right, let(permute_characters(body, key, "card"),
-                             lambda b: F.concat(b, check(b)))).otherwise(value)
+    def replaced(code: Column) -> Column:
+        rest = F.substring(_signs(value), F.length(code) + 1, F.length(value))
+        return _spaced_like(value, F.concat(code, permute_characters(rest, key, "phone")))
+    return let(code, replaced)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -140,16 +186,17 @@ def _iban(value: Column, key: str) -> Column:
     """The pseudonym of a valid IBAN in the same country, or the value if its check digits are wrong."""
     def remainder(account: Column, check: Column) -> Column:
         """What 97 leaves of the account, country and check digits, with letters as 10 to 35."""
-        signs = F.split(F.regexp_replace(F.concat(account, F.substring(value, 1, 2), check), " ", ""), "")
+        signs = F.split(F.concat(account, F.substring(value, 1, 2), check), "")
         return F.aggregate(signs, F.lit(0), lambda total, c: F.when(
             c.between("0", "9"), total * 10 + F.ascii(c) - ord("0"))
             .otherwise(total * 100 + F.ascii(c) - ord("A") + 10) % 97)
 
-    account = F.substring(value, F.lit(5), F.length(value))
-    return F.when(remainder(account, F.substring(value, 3, 2)) == 1, let(
-        permute_characters(account, key, "iban"),
-        lambda a: F.concat(F.substring(value, 1, 2), F.lpad(
-            (98 - remainder(a, F.lit("00"))).cast("string"), 2, "0"), a))).otherwise(value)
+    def replaced(account: Column) -> Column:
+        return F.when(remainder(account, F.substring(value, 3, 2)) == 1, let(
+            permute_characters(account, key, "iban"),
+            lambda a: _spaced_like(value, F.concat(F.substring(value, 1, 2), F.lpad(
+                (98 - remainder(a, F.lit("00"))).cast("string"), 2, "0"), a)))).otherwise(value)
+    return let(F.substring(_signs(value), F.lit(5), F.length(value)), replaced)
 
 
 def _date(value: Column, key: str) -> Column:
@@ -197,19 +244,16 @@ def _date(value: Column, key: str) -> Column:
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value in any of the formats, or the value itself if it isn't valid."""
-    at, prefix = F.instr(value, "@"), F.regexp_extract(value, r"^\+\d{1,3}", 0)
-    social = (~value.rlike("^(000|666|9)")) & (~value.rlike("-00-|-0000$"))
-    rest = F.substring(value, F.length(prefix) + 1, F.length(value))
+    at = F.instr(value, "@")
     return (
         F.when(at > 0, F.concat(permute_characters(F.substring(value, F.lit(1), at - 1), key, "mail"),
                                 F.substring(value, at, F.length(value))))
         .when(value.rlike("^[A-Z]"), _iban(value, key))
         .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
         .when(value.rlike(f"^(?:{ISO_DATE}|{DAY_DATE})$"), _date(value, key))
-        .when(value.rlike(f"^{SOCIAL}$"),
-              F.when(social, permute_characters(value, key, "social")).otherwise(value))
+        .when(value.rlike(f"^{SOCIAL}$"), _social(value, key))
         .when(value.rlike(f"^{CARD}$"), _card(value, key))
-        .otherwise(F.concat(prefix, permute_characters(rest, key, "phone"))))
+        .otherwise(_phone(value, key)))
 
 
 def pseudonymise(text: Column, key: str) -> Column:

@@ -1,11 +1,12 @@
 """Quality scores by similarity-weighted votes of labelled neighbours in a latent space.
 
-A document is described by the surface forms of its words: the order of letter cases,
-digits and symbols in each, and whether a word repeats the one before. TF-IDF weights of
-these forms are projected on latent directions, and every document is compared with all
-labelled vectors, in blocks.
+A document is described by its words and, beside them, by the words' surface forms: the
+order of letter cases, digits and symbols in each, and whether a word repeats the one
+before. TF-IDF weights, with document frequencies over all documents, are projected on
+latent directions of words and of forms; both halves of a vector count alike. Every
+document is compared with all labelled vectors, in blocks.
 
-Null and empty texts have no forms; they get the share of good labels. Rows with a null
+Null and empty texts have no words; they get the share of good labels. Rows with a null
 label teach nothing.
 """
 
@@ -21,52 +22,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rafflecast.llm.latent import latent_directions
-from rafflecast.llm.storage import prepare
+from rafflecast.llm.storage import combined, prepare
 from rafflecast.llm.text_tasks import WordTable, text_chunks
 from rafflecast.session import materialize
 
 #: Surface forms are numbered by hash below this; number 0 means a repeated word.
 FORMS = 4096
+#: Lower-case words are numbered by hash from there; words that share a number count as one.
+TERMS = FORMS + 32_768
 _LOWER, _UPPER, _DIGIT = (re.compile(p) for p in (r"[^\W\d_A-ZÀ-ÖØ-Þ]+", "[A-ZÀ-ÖØ-Þ]+", r"\d+"))
 
+#: Tasks that project the bounded sample; each adds up an array of all terms.
+_SAMPLE_TASKS = 4
 
-def _form_numbers(words: list[str]) -> np.ndarray:
-    def number(word: str) -> int:
+
+def _word_terms(words: list[str]) -> np.ndarray:
+    """The form's and the word's own number of every word."""
+    def numbers(word: str) -> tuple[int, int]:
         form = _DIGIT.sub("0", _UPPER.sub("A", _LOWER.sub("a", word)))
-        return 1 + zlib.crc32(form[:12].encode()) % (FORMS - 1)
-    return np.fromiter(map(number, words), np.int32, len(words))
+        return (1 + zlib.crc32(form.encode()) % (FORMS - 1),
+                FORMS + zlib.crc32(word.lower().encode()) % (TERMS - FORMS))
+    return np.array([numbers(word) for word in words], np.int32).reshape(-1, 2)
 
 
-def form_table() -> WordTable:
-    """Memo of words' forms, for several calls of what takes one."""
-    return WordTable(_form_numbers)
+def term_table() -> WordTable:
+    """Memo of words' terms, for several calls of what takes one."""
+    return WordTable(_word_terms)
 
 
-def form_counts(texts, table: WordTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct forms of every text and their damped counts."""
+def term_counts(texts, table: WordTable) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct terms of every text, in order, and their damped counts."""
     for chunk in text_chunks(texts):
-        numbers, forms = table.lookup([text.split() for text in chunk])
+        numbers, known = table.lookup([text.split() for text in chunk])
         for words in numbers:
-            found = forms[words]
+            found = known[words]
             if len(words):
-                found[1:][words[1:] == words[:-1]] = 0
+                found[1:, 0][words[1:] == words[:-1]] = 0
             terms, counts = np.unique(found, return_counts=True)
             yield terms, 1 + np.log(counts)
 
 
+def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of documents, and of those that hold each term."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, total = term_table(), np.zeros(TERMS + 1, np.int64)
+        for batch in batches:
+            for terms, _ in term_counts((value.as_py() for value in batch.column(0)), table):
+                total[terms] += 1
+                total[TERMS] += 1
+        yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
+    total = combined(docs.select("text").mapInArrow(count, "total binary"), TERMS + 1, np.int64)
+    return int(total[TERMS]), total[:TERMS]
+
+
 class NeighbourVotes:
     """Labelled latent vectors and the directions that lead to them."""
 
-    def __init__(self, idf: np.ndarray, directions: np.ndarray, vectors: np.ndarray,
-                 labels: np.ndarray, neighbours: int):
-        self._weights = (idf[:, None] * directions).astype(np.float32)
-        self._vectors, self._labels = vectors.astype(np.float32), labels.astype(np.float32)
+    def __init__(self, idf: np.ndarray, directions: np.ndarray,
+                 sample: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, neighbours: int):
+        self._idf, self._directions = idf.astype(np.float32), directions.astype(np.float32)
+        self._labels = labels.astype(np.float32)
+        self._vectors = np.array([self._vector(*row) for row in sample], np.float32)
         self._neighbours = min(neighbours, len(labels))
 
+    def _vector(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Latent vectors of forms and of words side by side, each of length one."""
+        first_word = np.searchsorted(terms, FORMS)
+        halves = [weights[part].astype(np.float32) @ self._directions[terms[part]]
+                  for part in (slice(None, first_word), slice(first_word, None))]
+        return np.concatenate([half / max(float(np.linalg.norm(half)), 1e-12) for half in halves])
+
     def project(self, texts, table: WordTable) -> Iterator[np.ndarray]:
-        for terms, counts in form_counts(texts, table):
-            vector = counts.astype(np.float32) @ self._weights[terms]
-            yield vector / max(float(np.linalg.norm(vector)), 1e-12)
+        for terms, counts in term_counts(texts, table):
+            yield self._vector(terms, counts * self._idf[terms])
 
     def scores(self, texts, table: WordTable, block: int = 500) -> Iterator[float]:
         rows: list[np.ndarray] = []
@@ -81,7 +109,7 @@ class NeighbourVotes:
     def _vote(self, rows: np.ndarray) -> list[float]:
         if not len(self._labels):
             return [0.5] * len(rows)
-        near = rows @ self._vectors.T
+        near = rows @ self._vectors.T / 2
         best = np.argpartition(-near, self._neighbours - 1, axis=1)[:, :self._neighbours]
         weight = np.maximum(np.take_along_axis(near, best, axis=1), 0) ** 8 + 1e-9
         score = (weight * self._labels[best]).sum(axis=1) / weight.sum(axis=1)
@@ -97,32 +125,33 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000, rank: int
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality")
     share = min(1.0, sample_rows / max(1, known.count()))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+    n, frequency = document_frequencies(docs)
+    idf = np.log((n + 1) / (frequency + 1)) + 0.1
     kind = pa.struct([("terms", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))])
 
     @F.arrow_udf("terms array<int>, weights array<double>")
     def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = form_table()
+        table = term_table()
         for batch in batches:
-            yield pa.array([{"terms": t, "weights": w} for t, w
-                            in form_counts((value.as_py() for value in batch), table)], kind)
+            yield pa.array([{"terms": t, "weights": c * idf[t]} for t, c
+                            in term_counts((value.as_py() for value in batch), table)], kind)
 
-    # The sample has a bounded number of short rows, so the texts need no shuffle.
+    # The sample has a bounded number of rows, so the texts need no shuffle.
     rows = materialize(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                        .select("quality", describe("text").alias("d")).select("quality", "d.*"))
-    n = rows.count()
-    frequency = np.zeros(FORMS)
-    for term, count in rows.select(F.explode("terms").alias("t")).groupBy("t").count().collect():
-        frequency[term] = count
-    idf = np.log((n + 1) / (frequency + 1)) + 0.1
-    weighted = rows.select("terms", F.zip_with("weights", F.transform("terms", lambda t: F.get(
-        F.lit(idf.tolist()), t)), lambda w, i: w * i).alias("weights"))
-    directions = latent_directions(weighted, FORMS, rank)
-    found = rows.select("quality", "terms", "weights").collect()
-    vectors = np.zeros((len(found), rank))
-    for i, row in enumerate(found):
-        vectors[i] = (np.array(row.weights) * idf[row.terms]) @ directions[row.terms]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return NeighbourVotes(idf, directions, vectors, np.array([r.quality for r in found]), neighbours)
+    few = rows.coalesce(_SAMPLE_TASKS)
+    directions = np.concatenate([latent_directions(_terms_between(few, first, last), last - first, rank)
+                                 for first, last in ((0, FORMS), (FORMS, TERMS))])
+    found = rows.collect()
+    return NeighbourVotes(idf, directions, [(np.array(r.terms, np.int32), np.array(r.weights)) for r in found],
+                          np.array([r.quality for r in found]), neighbours)
+
+
+def _terms_between(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Terms from ``first`` to before ``last``, numbered from 0, with their weights."""
+    chosen = F.filter(F.arrays_zip("terms", "weights"), lambda x: x.terms.between(first, last - 1))
+    return rows.select(chosen.alias("x")).select(
+        F.transform("x", lambda x: x.terms - first).alias("terms"), F.col("x.weights").alias("weights"))
 
 
 def score_column(model: NeighbourVotes, docs: DataFrame, text: Column) -> Column:
@@ -131,7 +160,7 @@ def score_column(model: NeighbourVotes, docs: DataFrame, text: Column) -> Column
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = form_table()
+        table = term_table()
         for batch in batches:
             found = shared.value.scores((value.as_py() for value in batch), table)
             yield pa.array(list(found), pa.float64())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from rafflecast.llm import (
 )
 from rafflecast.llm.storage import ValueFilter, prepare
 
-#: Key of the pseudonyms where the caller names none; pass a secret one for data that leaves.
-DEFAULT_KEY = "rafflecast"
+#: Session setting with the secret key of pseudonyms.
+KEY_SETTING = "spark.rafflecast.pseudonyms.key"
 
 #: File of merge ranks in the folder that the environment variable TOKENIZER_DIR names.
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -41,8 +42,13 @@ def _fold(folds: int) -> Column:
 
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str,
-                            key: str = DEFAULT_KEY) -> DataFrame:
-    """Every document with its personal data replaced by keyed pseudonyms of the same format."""
+                            key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms of the same format.
+
+    The key is the caller's, else the one that the session's ``KEY_SETTING`` holds. Without
+    either a random one is drawn: then values are linked within this result only.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", pseudonyms.pseudonymise(F.col("text"), key).alias("text"))
 

@@ -36,7 +36,7 @@ _JOINED = re.compile(r"""["'`]\s*[+.,]?\s*["'`]""")
 _KEY_HEADER = re.compile(r"^[ \t]*([A-Za-z][A-Za-z0-9-]*):[ \t]*(.*?)[ \t\r]*$", re.MULTILINE)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2})+")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
 
 #: DER encodings of the object identifiers of key algorithms.
 KEY_ALGORITHMS = {

@@ -16,6 +16,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -35,15 +36,20 @@ _HEADERS = """archive string, start long, size long, page_id long, url string, r
 _NAMES = [part.split()[0] for part in _HEADERS.split(",")]
 
 
+def _now() -> str:
+    """The time of writing, taken once for all records of a job."""
+    return datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
 def build_record(page_id, url, payload: bytes, payload_bytes: int, digest: str,
-                 refers_to=None) -> bytes:
+                 written: str, refers_to=None) -> bytes:
     """A gzip member with one record; ``refers_to`` makes it a revisit without payload."""
     revisit = refers_to is not None
     body = b"" if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<{_RECORD_ID}{'' if page_id is None else page_id}>",
-        "WARC-Date": "1970-01-01T00:00:00Z",
+        "WARC-Date": written,
         "WARC-Target-URI": url and "%0D%0A".join(url.split("\r\n")).replace("\n", "%0A"),
         "WARC-Profile": _REVISIT if revisit else None,
         "WARC-Refers-To": f"<{_RECORD_ID}{refers_to}>" if revisit else None,
@@ -94,6 +100,7 @@ class _Writer:
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for each row (page_id, url, html); the manifest: archive, start, size."""
     prepare(pages.sparkSession)
+    written = _now()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _Writer(folder)
@@ -103,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 payload = (html.as_py() or "").encode()
                 places.append(writer.add(build_record(
                     page_id.as_py(), url.as_py(), payload, len(payload),
-                    hashlib.sha1(payload).hexdigest())))
+                    hashlib.sha1(payload).hexdigest(), written)))
             archive, start, size = zip(*places, strict=True) if places else ((), (), ())
             yield pa.record_batch([pa.array(archive, pa.string()), pa.array(start, pa.int64()),
                                    pa.array(size, pa.int64())], ["archive", "start", "size"])
@@ -174,6 +181,8 @@ def deduplicate(headers: DataFrame, folder: str, target: str, min_bytes: int = 1
                                               & (F.col("original") != F.col("page_id")), F.col("original")))
               .select(*_NAMES).repartition("archive").sortWithinPartitions("archive", "start"))
 
+    written = _now()
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _Writer(target)
         places = []
@@ -181,7 +190,7 @@ def deduplicate(headers: DataFrame, folder: str, target: str, min_bytes: int = 1
             payload = b"" if row["refers_to"] is not None else parse_record(member)[1]
             places.append(writer.add(build_record(
                 row["page_id"], row["url"], payload, row["payload_bytes"], row["payload_digest"],
-                row["refers_to"])))
+                written, row["refers_to"])))
         writer.close()
         if places:
             archive, start, size = zip(*places, strict=True)

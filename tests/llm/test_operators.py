@@ -177,6 +177,27 @@ def test_pseudonyms_of_other_spellings(spark):
         assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def test_pseudonyms_link_values_in_any_spacing(spark):
+    # Made-up personal data.
+    groups = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"],
+              ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+              ["+1 (212) 555-0123", "+1 212 555 0123", "+12125550123"], ["(212) 555-0123", "212-555-0123"]]
+    rows = spark.createDataFrame([(i, v) for i, g in enumerate(groups) for v in g], "g int, v string")
+    found = {}
+    for g, old, new in rows.select("g", "v", pseudonyms.pseudonymise(F.col("v"), "key")).collect():
+        assert new != old and re.sub(r"\w", "0", new) == re.sub(r"\w", "0", old)
+        found.setdefault(g, set()).add(re.sub(r"\W", "", new))
+    assert [len(found[g]) for g in range(len(groups))] == [1] * len(groups)
+
+
+def test_social_security_pseudonyms_are_valid_and_different(spark):
+    made = "concat_ws('-', lpad(1 + id % 665, 3, '0'), lpad(1 + id % 99, 2, '0'), lpad(1 + id, 4, '0'))"
+    out = [r[0] for r in spark.range(3_000).selectExpr(f"{made} AS v").select(
+        pseudonyms.pseudonymise(F.col("v"), "key")).collect()]
+    assert len(set(out)) == len(out)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", v) for v in out)
+
+
 def test_month_first_dates_stay_different(spark):
     days = spark.range(400).selectExpr("date_add(date'1990-01-01', int(id)) AS d").where("day(d) > 12")
     texts = days.select(F.date_format("d", "MM/dd/yyyy").alias("t"))
@@ -227,6 +248,17 @@ def test_votes_tell_marked_up_words_from_plain_ones(spark):
     assert all(0 <= s <= 1 for s in scores.values())
 
 
+def test_votes_tell_words_of_the_same_shape_apart(spark):
+    rnd = random.Random(10)
+    good, bad = (["".join(rnd.choices(letters, k=5)) for _ in range(60)] for letters in ("abcdefgh", "mnopqrst"))
+    texts = [" ".join(rnd.choices(good if i % 2 else bad, k=40)) for i in range(200)]
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int")
+    model = quality_votes.fit(docs, labels)
+    scores = dict(docs.select("doc_id", quality_votes.score_column(model, docs, F.col("text"))).collect())
+    assert all((scores[i] >= 0.5) == i % 2 for i in range(100, 200))
+
+
 # --- language, leaks, models -----------------------------------------------------------------
 
 def test_language_of_held_out_texts(spark):
