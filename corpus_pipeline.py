@@ -34,13 +34,16 @@ def one_of_each_family(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     Rows are told apart by a stored key of their own, since a doc_id may be null or repeated.
     """
-    keyed = stored(docs.withColumn("row_key", F.monotonically_increasing_id()))
-    linked = ngram_join.linked_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
-    kept = (keyed.select("row_key", "doc_id")
-            .join(linked.select(F.col("doc_id").alias("row_key"), "component_id"), "row_key")
-            .groupBy("component_id").agg(first.alias("first")).select("first.row_key"))
-    return keyed.join(kept, "row_key", "left_semi").select(docs.columns)
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()))
+    linked = ngram_join.linked_documents(keyed.select(F.col(key).alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = (keyed.select(key, "doc_id")
+            .join(linked.select(F.col("doc_id").alias(key), "component_id"), key)
+            .groupBy("component_id").agg(first.alias("first")).select(F.col("first")[key].alias(key)))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def no_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, whose decoding was checked against its text."""
+    """Token ids of every document, with their number and that of the bytes they decode to."""
     coded = bpe.encode_and_decode(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return coded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
                         F.length("decoded").cast("long").alias("n_bytes"))
