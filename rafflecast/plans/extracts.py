@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from rafflecast.operators import extracts as X
 from rafflecast.schemas import CATALOG_EXTRACT, DIGITAL_EXTRACT, PHYSICAL_EXTRACT
 from rafflecast.session import output_path
+from rafflecast.sources.bucketed import store_bucketed
 from rafflecast.sources.csv_io import read_csv, write_csv
 from rafflecast.sources.tables import Tables
 
@@ -72,6 +73,24 @@ def dated_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _pairs(Tables(spark, tables_dir)).drop("unit_price")
 
 
+def bucketed_ledgers(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Store tickets and receipts in buckets by ticket, for jobs that join them again and again.
+
+    Returns the input tables that the physical extracts read; pass them to such a job in place
+    of the folder. ``buckets`` defaults to the session's number of shuffle partitions.
+    """
+    t = Tables(spark, tables_dir)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ledgers = {name: getattr(t, name) for name in ("ledger_tickets", "ticket_receipts")}
+    return {"raffle_editions": t.raffle_editions, "extract_products": t.extract_products,
+            **store_bucketed(ledgers, ("ledger", "ticket_no", "draw_no"), buckets)}
+
+
+def dated_tickets_bucketed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched tickets dated by their receipt lines, joined bucket by bucket."""
+    return dated_tickets(spark, bucketed_ledgers(spark, tables_dir))
+
+
 def physical_sales_extract(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Sold physical tickets and revenue per campaign, medium and receipt time."""

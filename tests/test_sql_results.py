@@ -73,3 +73,23 @@ def test_approx_quantiles_are_member_values(spark, sf001):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             tol = max(1, math.ceil(0.01 * len(vals)))
             assert any(abs(k - exact_rank) <= tol for k in ranks)
+
+
+def test_bucketed_ledgers_join_without_a_shuffle(spark, tables):
+    path, con = tables
+    for _ in range(2):  # a second run replaces the stored tables
+        df = extracts.dated_tickets_bucketed(spark, path)
+        assert diff(df, con, extracts.DATED_TICKETS_SQL) is None
+    # Small tables would be broadcast, which hides how large ones are joined.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    try:
+        stored = extracts.bucketed_ledgers(spark, path)
+        large = {name: stored[name].hint("merge") for name in ("ledger_tickets", "ticket_receipts")}
+        keys = ["ledger", "ticket_no", "draw_no"]
+        plan = large["ledger_tickets"].join(large["ticket_receipts"], keys, "left")
+        text = plan._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in text and "Exchange" not in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
