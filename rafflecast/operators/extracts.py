@@ -173,8 +173,8 @@ def orphan_receipts(receipts: DataFrame, tickets: DataFrame) -> DataFrame:
         F.min("registered_at").alias("first_at"), F.max("registered_at").alias("last_at"))
 
 
-def tag_prefix_filter(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchase lines whose tag starts with a listed code, each line kept once.
+def with_tag_match(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Every purchase line once, with ``tag_fits``: whether its tag starts with a listed code.
 
     Codes are matched with one equi-join per distinct code length (a handful),
     so the filter never becomes a nested-loop join however many codes there are.
@@ -189,10 +189,13 @@ def tag_prefix_filter(purchases: DataFrame, products: DataFrame) -> DataFrame:
                                    .select(F.col("tag_code").alias(mark)))
         flagged = flagged.join(these, F.substring(F.col("tag"), 1, n) == F.col(mark), "left")
         marks.append(mark)
-    if not marks:
-        return purchases.limit(0)
-    keep = F.coalesce(*[F.col(m) for m in marks]).isNotNull()
-    return flagged.where(keep).select(*purchases.columns)
+    fits = F.coalesce(*[F.col(m) for m in marks]).isNotNull() if marks else F.lit(False)
+    return flagged.select(*purchases.columns, fits.alias("tag_fits"))
+
+
+def tag_prefix_filter(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Purchase lines whose tag starts with a listed code."""
+    return with_tag_match(purchases, products).where("tag_fits").drop("tag_fits")
 
 
 def digital_sales_extract(lines: DataFrame, label: str = MEMBER_LABEL, excluded_office: int = EXCLUDED_OFFICE,

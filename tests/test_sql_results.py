@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from rafflecast.plans import curves, editions, extracts, forecast, reconciliation
+from rafflecast.plans import curves, editions, extracts, forecast, reconciliation, revenue
 from tests.compare import diff, duck
 
 CURVE_JOBS = ["conform_feeds", "days_to_close", "channel_split", "daily_sales", "fold_late_sales",
@@ -23,7 +23,8 @@ REQUEST_JOBS = ["target_horizon", "target_flags", "spec_validation", "training_s
                 "edition_pace_comparison"]
 CASES = ([(curves, n) for n in CURVE_JOBS] + [(extracts, n) for n in EXTRACT_JOBS]
          + [(forecast, n) for n in REQUEST_JOBS]
-         + [(editions, "training_list_candidates"), (reconciliation, "feed_reconciliation")])
+         + [(editions, "training_list_candidates"), (reconciliation, "feed_reconciliation"),
+            (revenue, "revenue_correction")])
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
