@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rafflecast.llm.storage import prepare, stored
+from rafflecast.session import materialize
 
 UNKNOWN = "und"
 MAX_WORDS = 4
@@ -37,9 +38,9 @@ SAMPLE = 1 / 16
 #: Keys that one pass can look for. Each takes eight bytes in every task; more take more passes.
 PASS_SIZE = 8_000_000
 #: Bytes of text that are encoded as one portion.
-PORTION = 2_000_000
+PORTION = 500_000
 #: Rows that a task adds up before it passes them on.
-_ROWS = 600_000
+_ROWS = 400_000
 
 _PLAIN = bytes(range(256)).translate(bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n"))
@@ -190,7 +191,8 @@ def _batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 
 def _frequent(counts: DataFrame, least: int) -> DataFrame:
     # Tasks have added up their own keys; another table of them in front of the shuffle would only take memory.
-    return counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= least).select("key")
+    return (counts.repartition("key").groupBy("key").agg(F.sum("count").alias("count"))
+            .where(F.col("count") >= least).select("key"))
 
 
 def _key_sets(keys: DataFrame) -> Iterator[np.ndarray]:
@@ -271,7 +273,8 @@ def frequent_phrases(docs: DataFrame, min_count: int = 30, sample: float = SAMPL
     The empty phrase holds the number of all words of its language.
     """
     prepare(docs.sparkSession)
-    corpus = stored(encoded(docs))
+    # Read back row by row; a Parquet scan would hold thousands of portions at once.
+    corpus = materialize(encoded(docs))
     proposed = stored(proposals(corpus, sample, max(2, round(min_count * sample))))
     found = stored(reduce(DataFrame.union, [
         extensions(corpus, keys, min_count, border=True, words_too=i == 0)
