@@ -38,7 +38,8 @@ class ForecastRun:
     def __init__(self, spark: SparkSession, tables_dir: str, feed: str | None = None,
                  grid: S.SearchGrid | None = None, requests: DataFrame | None = None,
                  curves: DataFrame | None = None, exclude: DataFrame | None = None,
-                 ignored_reasons: tuple[str, ...] = (), x: str = R.DEFAULT_X, y: str = R.DEFAULT_Y):
+                 ignored_reasons: tuple[str, ...] = (), x: str = R.DEFAULT_X, y: str = R.DEFAULT_Y,
+                 horizon: DataFrame | None = None):
         if x not in (R.DEFAULT_X, "days_left"):
             raise ValueError(f"{x} isn't known for days to come; use {R.DEFAULT_X} or days_left")
         self.spark = spark
@@ -49,6 +50,8 @@ class ForecastRun:
         self.exclude = exclude
         if curves is not None:
             self.__dict__["curves"] = curves
+        if horizon is not None:
+            self.__dict__["horizon"] = horizon
         ship_package(spark)
         self.tables = Tables(spark, tables_dir)
         self.grid = grid or S.SearchGrid()
@@ -145,21 +148,25 @@ class ForecastRun:
         """Least-squares fit of one degree to each whole pool (requests with enough distinct x)."""
         return PF.fit_pools(self.pool, [degree]).where(F.col("cheb").isNotNull())
 
-    def valid_ids(self) -> DataFrame:
-        """Requests without a reason against them, apart from those this run ignores."""
+    def judged(self) -> DataFrame:
+        """Every request with the ``reasons`` against it, apart from those this run ignores."""
         ignored = F.array(*map(F.lit, self.ignored_reasons)).cast("array<string>")
-        return self.validation.where(F.size(F.array_except("reasons", ignored)) == 0).select("spec_id")
+        return self.validation.select("spec_id", "target", F.array_except("reasons", ignored).alias("reasons"))
+
+    def valid_ids(self) -> DataFrame:
+        """Requests without a reason against them."""
+        return self.judged().where(F.size("reasons") == 0).select("spec_id")
 
     def write_rejects(self, name: str, out_dir: str | None = None) -> None:
         """Write requests that give no forecast, with their reasons."""
-        columns = ("spec_id", "target", "reasons")
-        unscored = (self.validation.where("valid").join(self.models, "spec_id", "left_anti")
+        valid = F.size("reasons") == 0
+        unscored = (self.judged().where(valid).join(self.models, "spec_id", "left_anti")
                     .withColumn("reasons", F.array(F.lit("no_scored_model"))))
-        rejects = self.validation.where(~F.col("valid")).select(*columns).union(unscored.select(*columns))
+        rejects = self.judged().where(~valid).unionByName(unscored)
         rejects.write.mode("overwrite").parquet(out_dir or output_path(self.spark, "rejects", name))
 
-    def forecast(self, memberships: bool) -> DataFrame:
-        """Forecast rows of every valid request with a winning model."""
+    def estimates(self, memberships: bool) -> DataFrame:
+        """Shares, tickets and dates of every day ahead, for each valid request with a winning model."""
         valid = self.valid_ids()
         grid = self.grid_days.join(valid, "spec_id", "left_semi")
         shares = FC.predict(grid, self.models, out="est_progress")
@@ -169,10 +176,14 @@ class ForecastRun:
                                                                   self.curves))
         dates = FC.calendar_dates(grid, self.requests)
         keys = FC.day_keys(dates, self.horizon)
-        out = (est.join(dates, ["spec_id", "days_left"])
-               .join(keys.select("spec_id", "days_left", "campaign_id", "day_key"),
-                     ["spec_id", "days_left"])
-               .join(self.requests.select("spec_id", F.col("target").alias("campaign")), "spec_id"))
+        return (est.join(dates, ["spec_id", "days_left"])
+                .join(keys.select("spec_id", "days_left", "campaign_id", "day_key"),
+                      ["spec_id", "days_left"])
+                .join(self.requests.select("spec_id", F.col("target").alias("campaign")), "spec_id"))
+
+    def forecast(self, memberships: bool) -> DataFrame:
+        """Forecast rows of every valid request with a winning model."""
+        out = self.estimates(memberships)
         if memberships:
             return out.select("spec_id", "campaign_id", "campaign", "days_left", "est_cum",
                               "est_daily", "forecast_date", "day_key")
@@ -367,13 +378,18 @@ def publishable(forecasts: DataFrame, schema: StructType = PUBLISHED_FORECAST) -
 def run_forecast_job(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], feed: str, table: str,
                      out_dir: str | None = None, table_path: str | None = None,
                      schema: StructType = PUBLISHED_FORECAST) -> DataFrame:
-    """Forecast every valid request of one feed and publish the forecasts.
+    """Forecast every valid request of one feed and publish the forecasts."""
+    return publish_forecasts(ForecastRun(spark, tables_dir, feed=feed), table, out_dir, table_path, schema)
+
+
+def publish_forecasts(run: ForecastRun, table: str, out_dir: str | None = None, table_path: str | None = None,
+                      schema: StructType = PUBLISHED_FORECAST) -> DataFrame:
+    """Publish the forecasts of a run.
 
     Writes the rejected requests, one CSV folder with all forecasts, and
     creates or replaces the published table; returns the published table.
     """
-    run = ForecastRun(spark, tables_dir, feed=feed)
-    base = out_dir or output_path(spark, "jobs", table)
+    base = out_dir or output_path(run.spark, "jobs", table)
     run.write_rejects(table, f"{base}/rejects")
     published = materialize(publishable(run.forecast(memberships=True), schema))
     write_csv(published, f"{base}/csv")

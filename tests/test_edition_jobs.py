@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,51 @@ def test_quarantined_copies_say_so(spark, scratch):
     assert counts["repeated"] == 3
     kept = [sorted(r.reasons) for r in spark.read.parquet(os.path.join(scratch, "q")).collect()]
     assert sorted(kept) == [["bad_date"], ["bad_date", "repeated"], ["bad_date", "repeated"], ["unknown_campaign"]]
+
+
+def test_outlook_adds_the_days_ahead_to_the_tickets_sold(spark, smallest, scratch):
+    rows = editions.on_sale_outlook_job(spark, smallest, grid=GRID, out_dir=scratch).collect()
+    t = Tables(spark, smallest)
+    today = editions.last_sale_day(t)
+    catalog = {r.campaign: r for r in t.raffle_editions.collect()}
+    names = Counter(r.campaign for r in t.raffle_editions.collect())
+    assert {r.campaign for r in rows} == {name for name, c in catalog.items() if names[name] == 1 and c.start_date
+                                          and c.close_date and c.start_date <= today < c.close_date}
+    done = [r for r in rows if r.expected_qty is not None]
+    assert done
+    reasons = {r.target for r in spark.read.parquet(f"{scratch}/rejects").collect()}
+    assert reasons == {r.campaign for r in rows if r.expected_qty is None and catalog[r.campaign].capacity is not None}
+    requests = spark.createDataFrame([(r.campaign_id, r.campaign, catalog[r.campaign].capacity, catalog[r.campaign].draw_date,
+                                       r.training, "national") for r in done], t.forecast_requests.schema)
+    daily = forecast.ForecastRun(spark, smallest, requests=requests, grid=GRID).forecast(memberships=True).collect()
+    ranked = editions.E.training_list_candidates(
+        requests, forecast.ForecastRun(spark, smallest).curves, t.raffle_editions, today).where("rank <= 3").collect()
+    for row in done:
+        ahead = sum(d.est_daily for d in daily if d.spec_id == row.campaign_id and d.days_left < row.days_left)
+        assert row.expected_qty == pytest.approx(row.sold_qty + ahead)
+        assert row.expected_progress == pytest.approx(row.expected_qty / catalog[row.campaign].capacity)
+        assert row.expected_revenue == pytest.approx(row.expected_qty * float(catalog[row.campaign].unit_price))
+        assert set(row.training[:-1]) == {r.campaign for r in ranked if r.spec_id == row.campaign_id}
+        assert row.training == sorted(row.training, key=lambda c: (catalog[c].close_date, catalog[c].campaign_id))
+
+
+def test_launches_follow_earlier_editions(spark, scratch):
+    catalog = [edition(1, "A 1", "2024-01-31", 310), edition(2, "A 2", "2024-03-31", 620),
+               edition(3, "A 3", "2024-06-30", 1000), edition(4, "A 4", "2024-07-31", None),
+               edition(5, "A 5", "2024-08-31", 0), edition(6, "B 1", "2024-06-30", 100, product=2),
+               edition(7, "twice", "2024-06-30", 100), edition(8, "twice", "2024-07-30", 100)]
+    # Made-up editions that sell the same number of tickets on every day.
+    sales = [sale(1, f"2024-01-{d:02}", 10) for d in range(1, 31)] + [sale(2, f"2024-03-{d:02}", 20) for d in range(1, 31)]
+    folder = write_tables(spark, f"{scratch}/t", raffle_editions=catalog, physical_daily_sales=sales)
+    rows = editions.launch_forecast(spark, folder, grid=GRID, rejects_dir=f"{scratch}/r").collect()
+    days = {name: sorted((r for r in rows if r.campaign == name), key=lambda r: -r.days_left) for name in ("A 3", "A 4", "A 5")}
+    assert len(rows) == 90 and all([r.days_left for r in d] == list(range(30, 0, -1)) for d in days.values())
+    for i, row in enumerate(days["A 3"]):
+        assert row.est_progress == pytest.approx((i + 1) / 31, abs=1e-6)
+        assert row.est_cum == pytest.approx(1000 * row.est_progress)
+        assert row.forecast_date == dt.date(2024, 7, 1) - dt.timedelta(days=29 - i)
+    assert days["A 3"][-1].est_cum == pytest.approx(sum(r.est_daily for r in days["A 3"]))
+    assert all(r.est_cum is None and r.est_daily is None and r.est_progress is not None
+               for r in days["A 4"] + days["A 5"])
+    rejects = {r.target: r.reasons for r in spark.read.parquet(f"{scratch}/r").collect()}
+    assert rejects == {"B 1": ["no_training_rows", "short_training"]}
