@@ -39,7 +39,12 @@ class Increments:
         self.version = f"{len(entries) + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def add(self, part: str, rows: DataFrame, partitions: Sequence[str] = ()) -> None:
-        """Write rows of the new version; they count once it is committed."""
+        """Write rows of the new version; they count once it is committed.
+
+        Rows of a folder come together first, so that it gets few files, not one from each task.
+        """
+        if partitions:
+            rows = rows.hint("rebalance", *partitions)
         (rows.withColumn("version", F.lit(self.version)).write.mode("append")
          .partitionBy("version", *partitions).parquet(f"{self.path}/{part}"))
 
@@ -151,6 +156,9 @@ def merge_loaded_days(spark: SparkSession, purchases: DataFrame, products: DataF
 
 # ---- the physical extract merged batch by batch -------------------------------------------
 
+#: So many draw numbers share a folder of stored tickets and receipt lines.
+DRAWS = 16
+
 TICKET_KEYS = ["ledger", "draw_no", "ticket_no"]
 _GROUPS = ["ledger", "campaign", "unit_price", "medium_id", "sale_time"]
 _CHANGES = StructType([
@@ -182,11 +190,13 @@ def merge_tickets_and_receipts(spark: SparkSession, tickets: DataFrame, receipts
         tickets = materialize(X.receipts_for(tickets, numbers))
         receipts = materialize(X.receipts_for(receipts, numbers))
         touched = materialize(tickets.select(*TICKET_KEYS).union(receipts.select(*TICKET_KEYS)).distinct())
-        # Draw numbers are folders of the store, so drawn and future editions aren't read.
-        draws = [r[0] for r in touched.select("draw_no").distinct().collect()]
+        # Draw numbers next to each other share a folder of the store, so other editions aren't read.
+        draws = F.floor(F.col("draw_no") / DRAWS).cast("int")
+        folders = [r[0] for r in touched.select(draws).distinct().collect()]
 
         def stored(part: str, schema: StructType) -> DataFrame:
-            rows = store.read(part, schema).where(F.col("draw_no").isin(draws))
+            fields = StructType([*schema.fields, StructField("draws", IntegerType())])
+            rows = store.read(part, fields).where(F.col("draws").isin(folders)).drop("draws")
             return rows.join(touched, TICKET_KEYS, "left_semi")
         old_tickets = stored("tickets", LEDGER_TICKETS)
         old_receipts = stored("receipts", TICKET_RECEIPTS).drop("version")
@@ -199,8 +209,8 @@ def merge_tickets_and_receipts(spark: SparkSession, tickets: DataFrame, receipts
         after = counted(now, old_receipts.unionByName(receipts), 1)
         changes = before.union(after).groupBy(*_GROUPS).agg(F.sum("quantity").alias("quantity"))
         store.add("changes", changes.where("quantity <> 0"))
-        store.add("tickets", tickets, ["draw_no"])
-        store.add("receipts", receipts, ["draw_no"])
+        store.add("tickets", tickets.withColumn("draws", draws), ["draws"])
+        store.add("receipts", receipts.withColumn("draws", draws), ["draws"])
         store.commit(batch=batch_id)
     total = store.read("changes", _CHANGES).groupBy(*_GROUPS).agg(F.sum("quantity").alias("quantity"))
     return X.priced(total.where("quantity <> 0"))

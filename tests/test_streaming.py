@@ -141,3 +141,13 @@ def test_curve_batch_leaves_other_campaigns_files(spark, scratch):
     assert all(os.path.getmtime(name) == first[name] for name in first) and set(first) < set(after)
     new = {os.path.dirname(name).split("bucket=")[1] for name in set(after) - set(first)}
     assert len(new) == 1
+
+
+def test_merge_stores_neighbouring_draws_together(spark, scratch):
+    selected = spark.createDataFrame([edition(i, f"A {i}", "2024-02-01", 10) for i in range(1, 4)], RAFFLE_EDITIONS)
+    draws = [r.draw_no for r in X.join_numbers(selected).where("ledger = 'A'").collect()]
+    tickets = spark.createDataFrame([(i, draw, "A", 1, 3) for i in range(40) for draw in draws], LEDGER_TICKETS)
+    receipts = spark.createDataFrame([], TICKET_RECEIPTS)
+    merge_tickets_and_receipts(spark, tickets.repartition(8), receipts, "a", selected, scratch)
+    folders = {draw // 16 for draw in draws}
+    assert len(glob.glob(f"{scratch}/tickets/**/*.parquet", recursive=True)) == len(folders) < len(draws)
