@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from rafflecast.operators.curves import MEMBER_LABEL
 from rafflecast.operators.extracts import EXCLUDED_OFFICE, tag_prefix_filter
 from rafflecast.schemas import MONEY_SUM, ONLINE_PURCHASES
-from rafflecast.streaming.upsert import read_partitioned, upsert_partitions
+from rafflecast.streaming.upsert import run_available, upsert_partitions
+
+#: The state has a row per product, edition and day or open hour, however many lines arrive.
+STATE_PARTITIONS = 2
 
 EXTRACT_KEYS = ("product_id", "edition", "campaign", "sale_date")
 EXTRACT_COLUMNS = ("product_id", "edition", "campaign", "quantity", "revenue", "member_qty",
@@ -65,10 +68,9 @@ def run_daily_totals(spark: SparkSession, source: str, products: DataFrame, tabl
     def sink(batch: DataFrame, _batch_id: int) -> None:
         upsert_partitions(batch, table_path, EXTRACT_KEYS, "sale_date")
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_partitioned(spark, table_path, EXTRACT_COLUMNS, "sale_date")
+    run_available(totals.writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint_location), spark, STATE_PARTITIONS)
+    return spark.read.parquet(table_path).select(*EXTRACT_COLUMNS)
 
 
 def hourly_windows(lines: DataFrame, lateness: str = "2 days") -> DataFrame:
@@ -89,9 +91,8 @@ def run_hourly_windows(spark: SparkSession, source: str, table_path: str,
                        checkpoint_location: str, lateness: str = "2 days",
                        files_per_trigger: int = 1) -> DataFrame:
     """Append closed hourly windows to a parquet table; returns the table."""
-    query = (hourly_windows(purchase_stream(spark, source, files_per_trigger), lateness)
-             .writeStream.outputMode("append").format("parquet")
-             .option("path", table_path).option("checkpointLocation", checkpoint_location)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(hourly_windows(purchase_stream(spark, source, files_per_trigger), lateness)
+                  .writeStream.outputMode("append").format("parquet")
+                  .option("path", table_path).option("checkpointLocation", checkpoint_location),
+                  spark, STATE_PARTITIONS)
     return spark.read.parquet(table_path)

@@ -2,7 +2,7 @@
 
 Each arriving receipt line is matched (stream-static join) against the sold
 tickets of the selected editions; the running count per (campaign, day) is
-upserted into a day-partitioned table.
+upserted into a table partitioned by month.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rafflecast.operators.curves import catalog_by_name
 from rafflecast.schemas import TICKET_RECEIPTS
 from rafflecast.session import materialize
-from rafflecast.streaming.upsert import read_partitioned, upsert_partitions
+from rafflecast.streaming.upsert import upsert_partitions
 
 FEED_COLUMNS = ("campaign_id", "campaign", "sale_date", "quantity")
 
@@ -51,4 +51,4 @@ def run_daily_tickets(spark: SparkSession, source: str, matched: DataFrame, cata
     query = (counts.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_partitioned(spark, table_path, FEED_COLUMNS, "sale_date")
+    return spark.read.parquet(table_path).select(*FEED_COLUMNS)

@@ -143,6 +143,19 @@ def test_curve_batch_leaves_other_campaigns_files(spark, scratch):
     assert len(new) == 1
 
 
+def test_stream_writes_few_files(spark, scratch):
+    landing, known = f"{scratch}/landing", spark.conf.get("spark.sql.shuffle.partitions")
+    lines(spark).coalesce(1).write.parquet(landing)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_daily_totals(spark, landing, products(spark), f"{scratch}/table", f"{scratch}/log")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", known)
+    assert len(glob.glob(f"{scratch}/log/state/0/[0-9]*")) < 8
+    assert len(glob.glob(f"{scratch}/table/**/*.parquet", recursive=True)) == 1  # all were bought in one month
+
+
 def test_merge_stores_neighbouring_draws_together(spark, scratch):
     selected = spark.createDataFrame([edition(i, f"A {i}", "2024-02-01", 10) for i in range(1, 4)], RAFFLE_EDITIONS)
     draws = [r.draw_no for r in X.join_numbers(selected).where("ledger = 'A'").collect()]
