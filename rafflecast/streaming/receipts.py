@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rafflecast.operators.curves import catalog_by_name
 from rafflecast.schemas import TICKET_RECEIPTS
 from rafflecast.session import materialize
-from rafflecast.streaming.upsert import upsert_partitions
+from rafflecast.streaming.upsert import run_available, upsert_partitions
 
 FEED_COLUMNS = ("campaign_id", "campaign", "sale_date", "quantity")
 
@@ -48,7 +48,6 @@ def run_daily_tickets(spark: SparkSession, source: str, matched: DataFrame, cata
         rows = batch.join(ids, "campaign", "left")
         upsert_partitions(rows, table_path, ("campaign", "sale_date"), "sale_date")
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint_location), spark)
     return spark.read.parquet(table_path).select(*FEED_COLUMNS)
