@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rafflecast.functions.dates import parse_ymd
 from rafflecast.operators.search import SearchGrid
@@ -80,7 +81,7 @@ def test_stopped_publication_leaves_the_earlier_version(spark, scratch):
     with pytest.raises(Exception, match="stopped midway"):
         publish_table(broken, name, PUBLISHED_FORECAST, path=scratch)
     assert spark.table(name).collect() == df.collect()
-    wider = publish_table(df.withColumn("note", F.lit("x")), name, PUBLISHED_FORECAST.add("note", "string"), path=scratch)
+    wider = publish_table(df.withColumn("note", F.lit("x")), name, StructType([*PUBLISHED_FORECAST, StructField("note", StringType())]), path=scratch)
     assert wider.first().note == "x"
 
 

@@ -16,7 +16,7 @@ from rafflecast.schemas import (EXTRACT_PRODUCTS, LEDGER_TICKETS, ONLINE_PURCHAS
 from rafflecast.sources.tables import Tables
 from rafflecast.streaming.incremental import (Increments, merge_loaded_days, merge_tickets_and_receipts,
                                               refresh_curves)
-from rafflecast.streaming.purchases import run_daily_totals
+from rafflecast.streaming.purchases import run_daily_totals, run_hourly_windows
 from tests.compare import normalize
 from tests.tables import edition, sale
 
@@ -164,3 +164,11 @@ def test_merge_stores_neighbouring_draws_together(spark, scratch):
     merge_tickets_and_receipts(spark, tickets.repartition(8), receipts, "a", selected, scratch)
     folders = {draw // 16 for draw in draws}
     assert len(glob.glob(f"{scratch}/tickets/**/*.parquet", recursive=True)) == len(folders) < len(draws)
+
+
+def test_hours_close_two_days_after_their_end(spark, scratch):
+    lines(spark).coalesce(1).write.parquet(f"{scratch}/landing")
+    out = run_hourly_windows(spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/log").collect()
+    # A line every seven hours; those of the last two days are still open, and one line came twice.
+    assert len(out) == 53 and sum(r.lines for r in out) == 54
+    assert len(glob.glob(f"{scratch}/log/state/0/[0-9]*")) == 2
