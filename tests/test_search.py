@@ -106,6 +106,27 @@ def test_finalists_give_the_same_winner_and_top_three(spark):
         S.top_candidates(kept, grid).collect())
 
 
+def test_finalists_end_with_the_round_that_reaches_the_threshold(spark):
+    grid = S.SearchGrid(shares=(0.2, 0.17, 0.14), seeds=tuple(range(1, 10)), degrees=(1, 2, 3))
+    pool = make_pool(spark, n_per=(14, 11), noise=0.0)
+    kept = S.score_candidates(pool, grid, keep_top=grid.top_k)
+    assert {r["round"] for r in kept.select("round").distinct().collect()} == {1}
+    assert kept.select("spec_id", "seed").distinct().count() == 9 * pool.select("spec_id").distinct().count()
+
+
+@pytest.mark.parametrize("points, places", [(1, 5), (12, 5), (60, 59), (300, 100)])
+def test_holdout_errors_equal_single_fits(points, places):
+    rng = np.random.default_rng(points)
+    x = rng.integers(0, places + 1, points) / places
+    y = np.sqrt(x) + 0.01 * rng.standard_normal(points)
+    holdouts = PF.Holdouts(x, y, 49)
+    for _ in range(10):
+        test, train = np.split(rng.permutation(points), [math.ceil(0.2 * points)])
+        got = holdouts.squared_errors(train, test)
+        expected = PF.Fits(x[train], y[train], 49).squared_errors(x[test], y[test])
+        assert got == pytest.approx(expected, rel=1e-5, abs=1e-8)
+
+
 def extended_fit(x, y, degree, at):
     """The least-squares fit at other points, solved in extended precision.
 
