@@ -1,11 +1,14 @@
 """Every job with an SQL statement of its result returns the same rows as DuckDB running it."""
 
+import datetime as dt
 import os
+import re
 
 import pytest
 
 from rafflecast.plans import curves, editions, extracts, forecast, reconciliation, revenue
 from tests.compare import diff, duck
+from tests.tables import edition, write_tables
 
 CURVE_JOBS = ["conform_feeds", "days_to_close", "channel_split", "daily_sales", "fold_late_sales",
               "cumulative_sales", "progress_ratio", "time_fraction", "progress_curves",
@@ -49,6 +52,23 @@ def test_matches_sql_statement(spark, tables, module, name, scratch):
     assert diff(df, con, sql) is None
 
 
+def test_ticket_counts_take_more_tasks_for_more_tickets(spark, scratch, monkeypatch):
+    """Made-up ledgers with repeated tickets and a draw number that two editions share."""
+    monkeypatch.setattr("rafflecast.operators.extracts.TASK_TICKETS", 3)
+    tickets = [(i % 50, 7 + i % 2, "B", 1 + i % 4, None if i % 5 == 0 else i % 3) for i in range(120)]
+    receipts = [(i, "B", i % 40, 7, dt.datetime(2026, 1, 1)) for i in range(90)]
+    folder = write_tables(
+        spark, scratch, ledger_tickets=tickets, ticket_receipts=receipts,
+        raffle_editions=[edition(1, "one", "2026-03-01", 10, number=7), edition(2, "two", "2026-03-01", 10, 2, 7),
+                         edition(3, "one", "2026-04-01", 10, number=8, price="2.50")],
+        extract_products=[(1, 1, "a"), (2, 1, "b")])
+    got = extracts.ticket_revenue_by_ledger(spark, folder)
+    plan = got._jdf.queryExecution().toString()
+    tasks = {int(n) for n in re.findall(r"hashpartitioning\(ledger.*?, (\d+)\), REPARTITION_BY_NUM", plan)}
+    assert tasks == {90 // 3 + 1}
+    assert diff(got, duck(folder), extracts.TICKET_REVENUE_BY_LEDGER_SQL) is None
+
+
 def test_approx_distinct_within_error(spark, sf001):
     exact = {r.campaign: r.tickets for r in extracts.exact_distinct_tickets(spark, sf001).collect()}
     approx = {r.campaign: r.tickets for r in extracts.approx_distinct_tickets(spark, sf001).collect()}
