@@ -44,12 +44,13 @@ _IN_WORD = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 _FACTOR = np.uint64(0x9FB21C651E98DF25)
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit numbers with their bits mixed, one to one."""
     values = (values ^ values >> np.uint64(31)) * _FACTOR
     return values ^ values >> np.uint64(29)
 
 
-def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of a text that starts and ends with a blank, and where they start."""
     chars = np.frombuffer(data, np.uint8)
     inside = _IN_WORD[chars]
@@ -61,7 +62,7 @@ def _word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(sizes.sum()) - np.repeat(first, sizes)
     powers = np.cumprod(np.full(sizes.max(), _FACTOR))
     letters = (chars[inside].astype(np.uint64) + np.uint64(1)) * powers[place]
-    return _mixed(np.add.reduceat(letters, first)), starts
+    return mixed(np.add.reduceat(letters, first)), starts
 
 
 def shingle_hashes(texts) -> Iterator[np.ndarray]:
@@ -69,7 +70,7 @@ def shingle_hashes(texts) -> Iterator[np.ndarray]:
     factors = [np.uint64(pow(int(_FACTOR), k + 1, 1 << 64)) for k in range(WORDS)]
     for chunk in text_chunks(texts):
         encoded = [text.encode().translate(_LOWER) for text in chunk]
-        words, starts = _word_hashes(b" " + b" ".join(encoded) + b" ")
+        words, starts = word_hashes(b" " + b" ".join(encoded) + b" ")
         ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in encoded]) + 1)
         at = 0
         for end in ends:
@@ -81,7 +82,7 @@ def shingle_hashes(texts) -> Iterator[np.ndarray]:
             total = np.full(len(h) - span + 1, span, np.uint64)
             for k in range(span):
                 total += h[k:len(h) - span + 1 + k] * factors[k]
-            yield _mixed(total)
+            yield mixed(total)
 
 
 def shingle_sets(texts) -> Iterator[np.ndarray]:

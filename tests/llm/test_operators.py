@@ -306,11 +306,16 @@ def test_model_scores_prefer_the_target(spark):
     assert scores[200] is None and scores[201] is None
 
 
-def test_model_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("known", [1 << 18, 50])
+def test_model_scores_equal_brute_force(spark, monkeypatch, known):
+    monkeypatch.setattr(perplexity, "KNOWN_WORDS", known)
+    monkeypatch.setattr(perplexity, "KNOWN_PAIRS", known)
     rnd = random.Random(17)
     # More distinct words and pairs than a small table of counts could tell apart.
     texts = [" ".join(f"w{rnd.randrange(400_000)}" if rnd.random() < .7 else "The" for _ in range(900))
              for _ in range(300)] + ["\u2003One  two\n", "The", None, " "]
+    # Rare words and pairs that several texts share, at their beginnings and ends too.
+    texts += [" ".join(f"w{int(rnd.paretovariate(.5)) % 3_000}" for _ in range(rnd.randint(1, 60))) for _ in range(400)]
     docs = documents(spark, texts)
     half = [zlib.crc32((t or "").encode()) & 1 for t in texts]
     lists = [(t or "").lower().split() for t in texts]
