@@ -138,6 +138,8 @@ class KeySet:
         found = self._marks[keys >> np.uint64(42)]
         at = np.flatnonzero(found)
         if len(at):
+            # Keys in order are found several times faster, sorting included.
+            at = at[np.argsort(keys[at])]
             place = np.minimum(np.searchsorted(self._keys, keys[at]), len(self._keys) - 1)
             found[at] = self._keys[place] == keys[at]
         return found

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from rafflecast.llm import collocations, infill, line_dedup
@@ -127,6 +128,13 @@ def test_phrases_equal_brute_force(spark, monkeypatch, sample, pass_size):
     assert sorted(map(tuple, got)) == brute_phrases(rows, 6, 40)
 
 
+def test_key_sets_answer_in_the_order_asked():
+    rnd = np.random.default_rng(3)
+    keys = rnd.integers(0, 1 << 63, 5_000)
+    asked = rnd.permutation(np.concatenate([keys[::2], keys[::2], rnd.integers(0, 1 << 63, 5_000)]))
+    assert (collocations.KeySet(keys).holds(asked.view(np.uint64)) == np.isin(asked, keys)).all()
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert line_dedup.drop_repeated_lines(docs).count() == 0
