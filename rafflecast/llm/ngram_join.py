@@ -1,13 +1,13 @@
-"""Exact n-gram Jaccard join by grouped prefixes, reported as linked components.
+"""Exact n-gram Jaccard join by prefixes, reported as linked components.
 
 Two documents link when their sets of five-word shingles have a Jaccard similarity of at
 least 0.75. Such sets share a shingle among the first quarter of each, in any order common
-to all sets; here rare shingles come first. Documents whose size and prefix are equal form
-one group, which is joined once.
+to all sets; here rare shingles come first. Documents with equal sets are joined once.
 
 Only components are asked for, so members of a large family of copies are not paired with
 each other. In every group of documents that share a prefix shingle, all are first compared
-with one pivot. Only documents that this leaves outside the pivot's component are then
+with one pivot: the one with the fewest rare shingles, which is closest to what the family
+has in common. Only documents that this leaves outside the pivot's component are then
 compared with the rest, which finds every link between components that still exists.
 
 A document without words, or with null text, has no shingles and links with nothing. One
@@ -23,7 +23,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,12 +110,11 @@ def shingle_frequencies(docs: DataFrame, bits: int = FREQUENCY_BITS) -> np.ndarr
     return combined(docs.select("text").mapInArrow(count, "n binary"), 1 << bits, np.float32)
 
 
-_PREFIXES = """doc_id long, n_shingles long, set_a long, set_b long, prefix_key long,
-               prefix array<long>"""
+_PREFIXES = "doc_id long, n_shingles long, set_a long, set_b long, prefix array<long>"
 
 
 def prefixes(docs: DataFrame) -> DataFrame:
-    """Per document: set size, digest of the set, its rare-first prefix and a key for that."""
+    """Per document: set size, digest of the set and its rare-first prefix."""
     frequency = shingle_frequencies(docs)
     # Logarithmic classes: within one, the order is by hash.
     rank = docs.sparkSession.sparkContext.broadcast(
@@ -130,18 +128,18 @@ def prefixes(docs: DataFrame) -> DataFrame:
             size = n - (SIMILARITY * n + 99) // 100 + 1 if n else 0
             first = shingles[np.argsort(keys)[:size]]
             digest = np.frombuffer(hashlib.md5(shingles.tobytes()).digest(), np.int64)
-            yield n, *digest, xxhash.xxh64_intdigest(first.tobytes(), n), first
+            yield n, *digest, first
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(_texts(batch.column(1)))
-            n, a, b, key, first = zip(*describe(sets), strict=True)
+            n, a, b, first = zip(*describe(sets), strict=True)
             ends = pa.array(np.cumsum([0, *map(len, first)]).astype(np.int32))
             yield pa.record_batch(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(a, pa.int64()),
-                 pa.array(b, pa.int64()), pa.array(np.array(key, np.uint64).view(np.int64)),
+                 pa.array(b, pa.int64()),
                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(first).view(np.int64)))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "prefix_key", "prefix"])
+                ["doc_id", "n_shingles", "set_a", "set_b", "prefix"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _PREFIXES)
 
@@ -189,46 +187,56 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Rows whose bucket has other rows too. Only the buckets are shuffled to find them."""
+    common = materialize(rows.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return (rows.where(ValueFilter(common).column(F.col("bucket")))
+            .join(common, "bucket", "left_semi"))
+
+
+def _possible(rest: Column, n: Column, m: Column) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles can link that have at most ``rest`` in common."""
+    return (100 + SIMILARITY) * rest >= SIMILARITY * (n + m)
+
+
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """Documents of every bucket that may link with another one there, and the bucket's pivot.
+
+    A bucket holds the documents that have one shingle in their prefix.
+    When the first shingle that two sets share has a certain place in the order, all others
+    they share come later. So what is left of a set bounds the number of shared ones.
+    """
+    rows = stored(_shared(sets.select(
+        F.col("doc_id").alias("class"), F.col("n_shingles").alias("n"),
+        F.posexplode("prefix").alias("place", "bucket"))))
+    buckets = rows.groupBy("bucket").agg(
+        F.min(F.struct("place", "class", "n")).alias("pivot"), F.min("n").alias("least"))
+    return stored(rows.join(buckets, "bucket")
+                  .where(_possible(F.col("n") - F.col("place"), F.col("n"), F.col("least")))
+                  .select("bucket", "class", "n", "place", F.col("pivot.class").alias("pivot_class"),
+                          F.col("pivot.n").alias("pivot_n"), F.col("pivot.place").alias("pivot_place")))
+
+
 def linked_documents(docs: DataFrame) -> DataFrame:
     """Per document: ``n_shingles`` and ``component_id``, the smallest doc_id reachable by links."""
     prepare(docs.sparkSession)
     sets = stored(prefixes(docs))
     same_set = ["n_shingles", "set_a", "set_b"]
-    # One class per distinct set, named by its smallest document; groups share size and prefix.
+    # One class per distinct set, named by its smallest document.
     classes = materialize(sets.where("n_shingles > 0").groupBy(*same_set).agg(
-        F.min("doc_id").alias("class"), F.min("prefix_key").alias("prefix_key")))
-    in_group = classes.select("class", F.col("n_shingles").alias("n"), "prefix_key")
-
-    shingles = sets.select("prefix_key", F.posexplode("prefix").alias("place", "bucket"))
-    shared = materialize(shingles.groupBy("bucket").agg(
-        F.min("prefix_key").alias("pivot"), F.max("prefix_key").alias("other"))
-        .where("pivot <> other").drop("other"))
-    groups = (shingles.where(ValueFilter(shared).column(F.col("bucket")))
-              .join(shared, "bucket").distinct())
-    # Classes of one group share a bucket of their own.
-    several = in_group.groupBy("prefix_key").agg(
-        F.min("class").alias("first"), F.max("class").alias("last"), F.max("n").alias("pivot_n"))
-    pivots = several.select(F.col("prefix_key").alias("pivot"), F.col("first").alias("pivot_class"), "pivot_n")
-    own = several.where("first <> last").select(
-        "prefix_key", F.col("prefix_key").alias("bucket"), F.col("prefix_key").alias("pivot"),
-        F.lit(0).alias("place"))
-    members = stored(groups.select("prefix_key", "bucket", "pivot", "place").union(own)
-                     .join(in_group, "prefix_key").join(pivots, "pivot")
-                     .select("bucket", "class", "n", "place", "pivot_class", "pivot_n"))
-
-    def close(n: Column, place: Column, m: Column, other_place: Column) -> Column:
-        """Whether two sets can link whose first common shingle has these places in their order.
-
-        All other common ones come later, so what is left of the shorter rest bounds their number.
-        """
-        return (100 + SIMILARITY) * F.least(n - place, m - other_place) >= SIMILARITY * (n + m)
-
-    no_place = F.lit(0)
-    stars = materialize(members.where((F.col("class") != F.col("pivot_class")) & close(
-        F.col("n"), no_place, F.col("pivot_n"), no_place))
-        .select(F.col("class").alias("a"), F.col("pivot_class").alias("b")).distinct())
-    # Copies that differ a little meet many pivots of one family; mostly one of them is enough.
-    first = materialize(stars.groupBy("a").agg(F.min("b").alias("b")))
+        F.min("doc_id").alias("class")))
+    members = _bucket_members(sets.where("n_shingles > 0 and doc_id is not null")
+                              .where(ValueFilter(classes.select("class")).column(F.col("doc_id"))))
+
+    def close(n: str, place: str, m: str, other_place: str) -> Column:
+        rest = F.least(F.col(n) - F.col(place), F.col(m) - F.col(other_place))
+        return _possible(rest, F.col(n), F.col(m))
+
+    stars = materialize(members.where((F.col("class") != F.col("pivot_class"))
+                                      & close("n", "place", "pivot_n", "pivot_place"))
+                        .groupBy(F.col("class").alias("a"), F.col("pivot_class").alias("b")).count())
+    # Copies that differ a little meet many pivots of one family; mostly the one met most is enough.
+    first = materialize(stars.groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
     links = materialize(verified(first, docs))
     above = links.select(F.col("a").alias("b"), F.col("b").alias("top"))
     tops = materialize(links.join(above, "b", "left").select("a", F.coalesce("top", "b").alias("top")))
@@ -252,7 +260,7 @@ def linked_documents(docs: DataFrame) -> DataFrame:
         F.col("part").alias("a_part"))
     rest = (outside.join(placed.where("class <> pivot_class"), "bucket")
             .where((F.col("a_part") != F.col("part"))
-                   & close(F.col("n"), F.col("place"), F.col("m"), F.col("a_place"))
+                   & close("n", "place", "m", "a_place")
                    & ((F.col("part") == F.col("main")) | (F.col("a") < F.col("class"))))
             .select("a", F.col("class").alias("b")).distinct())
     more = materialize(verified(materialize(rest), docs))

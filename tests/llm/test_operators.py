@@ -75,6 +75,26 @@ def test_linked_documents_equal_brute_force(spark):
     assert got == brute_components(texts)
 
 
+def test_few_pairs_of_a_large_family_are_compared(spark, monkeypatch):
+    rnd = random.Random(4)
+    text, other = words(rnd, 150).split(), words(rnd, 40).split()
+    texts = []
+    for _ in range(500):  # many differ too much to link with any other
+        changed = set(rnd.sample(range(150), rnd.randrange(12)))
+        texts.append(" ".join(rnd.choice(other) if i in changed else word for i, word in enumerate(text)))
+    compared = []
+    verified = ngram_join.verified
+
+    def counted(pairs, docs):
+        compared.append(pairs.count())
+        return verified(pairs, docs)
+    monkeypatch.setattr(ngram_join, "verified", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in ngram_join.linked_documents(documents(spark, texts)).collect()}
+    assert got == brute_components(texts)
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_empty_tables(spark, scratch):
     docs = documents(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
